@@ -14,3 +14,19 @@ instead of from the physical order of a DataFrame.
 """
 
 __all__ = ["session", "sources", "functions", "operators", "streaming", "plans"]
+
+
+def _ship_by_value() -> None:
+    """Send the package's functions to Python workers by value.
+
+    Pandas UDFs and ``mapInPandas`` functions defined here are pickled with
+    their code, so executors run them without the package being installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
