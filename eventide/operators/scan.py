@@ -83,15 +83,21 @@ def add_slices(df: DataFrame, lead: str, n_slices: int | None = None) -> DataFra
     return bucketed.withColumn(SLICE_COL, F.col("_slice_d").cast("int")).drop("_lead_num", "_slice_d")
 
 
-def _frame(spec, frame: str):
+def _frame(forward, backward, frame: str):
+    """The window for ``frame``; suffix frames run as prefix frames over the reversed order.
+
+    Spark evaluates ``UNBOUNDED PRECEDING`` frames incrementally but
+    recomputes ``UNBOUNDED FOLLOWING`` frames for every row, so a suffix is
+    always computed as a prefix of the reversed order.
+    """
     if frame == BEFORE:
-        return spec.rowsBetween(Window.unboundedPreceding, -1)
+        return forward.rowsBetween(Window.unboundedPreceding, -1)
     if frame == UPTO:
-        return spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return forward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if frame == AFTER:
-        return spec.rowsBetween(1, Window.unboundedFollowing)
+        return backward.rowsBetween(Window.unboundedPreceding, -1)
     if frame == FROM:
-        return spec.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        return backward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     raise ValueError(frame)
 
 
@@ -106,23 +112,23 @@ def _combine(func: str, carry: Column, local: Column) -> Column:
     return F.when(carry.isNull(), local).when(local.isNull(), carry).otherwise(carry + local)
 
 
-def ordered_scan(df: DataFrame, order: Sequence[Column | str], aggs: Iterable[ScanAgg],
+def ordered_scan(df: DataFrame, order: Sequence[str], aggs: Iterable[ScanAgg],
                  keys: Sequence[str] = (), lead: str | None = None,
                  n_slices: int | None = None, sliced: bool = False) -> DataFrame:
     """Add running aggregates over ``order`` (optionally per ``keys``).
 
-    ``lead`` names the column the order starts with (by default the first
-    order column); slices are cut on it.  Pass ``sliced=True`` when ``df``
+    ``order`` names the columns of an ascending order (nulls first); slices
+    are cut on ``lead``, by default the first of them.  Pass ``sliced=True`` when ``df``
     already carries ``_slice`` from :func:`add_slices`, to reuse it across
     several scans.
     """
     aggs = list(aggs)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if not all(isinstance(c, str) for c in order):
+        raise TypeError("order must be column names")
+    forward_order = [F.col(c).asc_nulls_first() for c in order]
+    backward_order = [F.col(c).desc_nulls_last() for c in order]
     if not sliced:
-        lead = lead or (order[0] if isinstance(order[0], str) else None)
-        if lead is None:
-            raise ValueError("pass lead= when the first order column is an expression")
-        df = add_slices(df, lead, n_slices)
+        df = add_slices(df, lead or order[0], n_slices)
     keys = list(keys)
     part = keys + [SLICE_COL]
 
@@ -130,17 +136,19 @@ def ordered_scan(df: DataFrame, order: Sequence[Column | str], aggs: Iterable[Sc
     # per-slice totals read the same column.
     tmp = {a.name: f"_v_{a.name}" for a in aggs}
     df = df.withColumns({tmp[a.name]: a.value for a in aggs})
-    base = Window.partitionBy(*part).orderBy(*order_cols)
+    forward = Window.partitionBy(*part).orderBy(*forward_order)
+    backward = Window.partitionBy(*part).orderBy(*backward_order)
     local = df.withColumns({
-        f"_l_{a.name}": _AGGS[a.func](tmp[a.name]).over(_frame(base, a.frame)) for a in aggs})
+        f"_l_{a.name}": _AGGS[a.func](tmp[a.name]).over(_frame(forward, backward, a.frame))
+        for a in aggs})
 
     totals = df.groupBy(*part).agg(*[_AGGS[a.func](tmp[a.name]).alias(f"_t_{a.name}") for a in aggs])
-    across = Window.partitionBy(*keys).orderBy(SLICE_COL)
+    up = Window.partitionBy(*keys).orderBy(F.col(SLICE_COL).asc())
+    down = Window.partitionBy(*keys).orderBy(F.col(SLICE_COL).desc())
     carries = {}
     for a in aggs:
         carry_func = "sum" if a.func == "count" else a.func
-        frame = (across.rowsBetween(Window.unboundedPreceding, -1) if a.frame in (BEFORE, UPTO)
-                 else across.rowsBetween(1, Window.unboundedFollowing))
+        frame = (up if a.frame in (BEFORE, UPTO) else down).rowsBetween(Window.unboundedPreceding, -1)
         carries[f"_c_{a.name}"] = _AGGS[carry_func](f"_t_{a.name}").over(frame)
     carry = totals.withColumns(carries).select(*part, *carries.keys())
     if not keys:
