@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.lookup import successor
-from eventide.operators.scan import AFTER, ScanAgg, ordered_scan
+from eventide.operators.scan import AFTER, FROM, ScanAgg, ordered_scan
 from eventide.operators.watermarks import with_watermarks
 
 POS = ("arrived_at", "seq")
@@ -32,30 +32,40 @@ POS = ("arrived_at", "seq")
 def with_advances(df: DataFrame, ts: str = "ts", delay_ms: int = 0, extra_ms: int = 1,
                   order: Sequence[str] = POS) -> DataFrame:
     """Rows with ``wm_before``, ``wm_after``, ``_adv`` (the watermark grew after this
-    row) and ``_next_adv``: the position of the first advance row after it."""
+    row), ``_next_adv`` (position of the first advance row after it) and
+    ``_adv_from`` (the same, counting the row itself)."""
     marked = with_watermarks(df, ts, delay_ms=delay_ms, extra_ms=extra_ms, order=order)
     adv = F.col("wm_after").isNotNull() & (
         F.col("wm_before").isNull() | (F.col("wm_after") > F.col("wm_before")))
     marked = marked.withColumn("_adv", adv)
     pos = F.struct(*[F.col(c) for c in order])
     return ordered_scan(marked, list(order), [
-        ScanAgg("_next_adv", "min", F.when(F.col("_adv"), pos), AFTER)])
+        ScanAgg("_next_adv", "min", F.when(F.col("_adv"), pos), AFTER),
+        ScanAgg("_adv_from", "min", F.when(F.col("_adv"), pos), FROM)])
 
 
-def fire_positions(rows: DataFrame, timer: Column, order: Sequence[str] = POS) -> DataFrame:
+def fire_positions(rows: DataFrame, timer: Column, order: Sequence[str] = POS,
+                   inclusive: bool = False, stream: DataFrame | None = None) -> DataFrame:
     """Add ``_timer`` and ``_fire``: the position (struct of ``order``) of the row
     whose watermark advance fires the timer set by each row; null when the
-    input ends first.  ``rows`` must come from :func:`with_advances`."""
+    input ends first.  ``rows`` must come from :func:`with_advances`.
+
+    With ``inclusive`` the setting row's own advance can fire the timer (a
+    timer set while handling a row fires on the watermark that follows it).
+    ``stream`` is the full input from :func:`with_advances` when ``rows``
+    holds only the timer-setting rows.
+    """
     rows = rows.withColumn("_timer", timer)
     pos_fields = [F.col(c) for c in order]
-    advances = rows.where(F.col("_adv")).select(
+    advances = (rows if stream is None else stream).where(F.col("_adv")).select(
         F.col("wm_after"), *[F.col(c).alias(f"_p_{c}") for c in order])
     crossing = successor(rows.where(F.col("_timer").isNotNull()), "_timer", advances, "wm_after",
                          payload=[f"_p_{c}" for c in order], out="_cross")
     joined = rows.join(crossing, on="_timer", how="left")
     cross_pos = F.struct(*[F.col(f"_cross._p_{c}").alias(c) for c in order])
     own = F.struct(*pos_fields)
+    later = (cross_pos >= own) if inclusive else (cross_pos > own)
     fire = (F.when(F.col("_cross").isNull(), F.lit(None))
-            .when(cross_pos > own, cross_pos)
-            .otherwise(F.col("_next_adv")))
+            .when(later, cross_pos)
+            .otherwise(F.col("_adv_from" if inclusive else "_next_adv")))
     return joined.withColumn("_fire", fire).drop("_cross")

@@ -191,3 +191,26 @@ SELECT make_timestamp(ws * 1000) AS window_start,
   count(*) FILTER (WHERE wm >= ws + 3599999 AND wm < ws + 3599999 + 600000) AS late,
   count(*) FILTER (WHERE wm >= ws + 3599999 + 600000) AS dropped
 FROM r GROUP BY ws"""
+
+
+def source_watermark_inherit(spark: SparkSession, source: str,
+                             view: str = "scores_with_source_watermark") -> DataFrame:
+    """The score stream as a view whose event-time column keeps the source's watermark.
+
+    The source assigns the watermark (monotonic form: largest time so far
+    less 1 ms) and every row carries the value it saw on arrival,
+    ``source_watermark``; the view and any SQL over it read that column
+    instead of declaring a watermark of their own.  The streaming form is
+    :func:`eventide.streaming.sources.stream_with_source_watermark`.
+    """
+    scores = read_table(spark, source, "user_scores")
+    marked = with_watermarks(scores, "ts", delay_ms=0, extra_ms=1, after=None)
+    marked.select("seq", "user", "score", F.timestamp_millis("ts").alias("event_time"),
+                  F.col("wm_before").alias("source_watermark")).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT seq, user, score, event_time, source_watermark FROM {view}")
+
+
+SOURCE_WATERMARK_INHERIT_SQL = """
+SELECT seq, "user", score, make_timestamp(ts * 1000) AS event_time,
+  max(ts - 1) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS source_watermark
+FROM user_scores"""

@@ -72,3 +72,56 @@ WITH r AS (SELECT seq, "user", ts, max(ts) OVER (PARTITION BY "user" ORDER BY ar
 k AS (SELECT * FROM r WHERE pm IS NULL OR ts > pm)
 SELECT seq, "user", ts, count(*) OVER (PARTITION BY "user" ORDER BY ts RANGE BETWEEN 5000 PRECEDING AND CURRENT ROW) AS cnt
 FROM k"""
+
+
+def window_early_fire(spark: SparkSession, source: str, size_ms: int = 5000,
+                      every_ms: int = 1000) -> DataFrame:
+    """Per user, 5-second windows that fire at every second of event time and at the end.
+
+    The first row of a window registers a timer at each second of the window
+    and one at its last millisecond.  Each timer fires on the first
+    watermark advance that reaches it, and reports every row of the window
+    received up to that point (nothing is purged).  Rows arriving after the
+    window closed are dropped.  Output: one row per firing, with the timer
+    (``fire_ms``), the firing position (``fired_after_seq``, null at end of
+    input) and the count so far.
+    """
+    rows = with_advances(timed_clicks(spark, source), "ts", delay_ms=0, extra_ms=1)
+    rows = (rows.withColumn("_ws", F.col("ts") - F.pmod(F.col("ts"), F.lit(size_ms)))
+            .withColumn("_we", F.col("_ws") + F.lit(size_ms)))
+    kept = rows.where(F.col("wm_before").isNull() | (F.col("wm_before") < F.col("_we") - 1))
+    first = kept.groupBy("user", "_ws", "_we").agg(F.min_by(
+        F.struct("arrived_at", "seq", "_next_adv", "_adv_from", "wm_after", "_adv"),
+        F.struct("arrived_at", "seq")).alias("_f")).select("user", "_ws", "_we", "_f.*")
+    ticks = F.array(*[F.col("_ws") + F.lit(i) for i in range(0, size_ms, every_ms)],
+                    F.col("_we") - F.lit(1))
+    timers = first.withColumn("_tick", F.explode(ticks))
+    fired = fire_positions(timers, F.col("_tick"), inclusive=True, stream=rows)
+    counted = (fired.alias("f")
+               .join(kept.select("user", "_ws", F.struct("arrived_at", "seq").alias("_pos")).alias("k"),
+                     on=["user", "_ws"])
+               .where(F.col("_fire").isNull() | (F.col("k._pos") <= F.col("_fire")))
+               .groupBy("user", "_ws", "_we", "_timer", "_fire").agg(F.count(F.lit(1)).alias("cnt")))
+    return counted.select("user", F.timestamp_millis("_ws").alias("window_start"),
+                          F.timestamp_millis("_we").alias("window_end"),
+                          F.col("_timer").alias("fire_ms"), F.col("_fire.seq").alias("fired_after_seq"),
+                          "cnt")
+
+
+WINDOW_EARLY_FIRE_SQL = """
+WITH r AS (SELECT *, row_number() OVER (ORDER BY arrived_at, seq) AS pos,
+             max(ts - 1) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wb,
+             max(ts - 1) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wa,
+             ts - ((ts % 5000) + 5000) % 5000 AS ws
+           FROM click_events WHERE ts IS NOT NULL),
+a AS (SELECT pos AS apos, seq AS aseq, wa FROM r WHERE wa IS NOT NULL AND (wb IS NULL OR wa > wb)),
+k AS (SELECT * FROM r WHERE wb IS NULL OR wb < ws + 4999),
+f AS (SELECT "user", ws, min(pos) AS p0 FROM k GROUP BY "user", ws),
+t AS (SELECT f.*, unnest([ws, ws + 1000, ws + 2000, ws + 3000, ws + 4000, ws + 4999]) AS tm FROM f),
+x AS (SELECT t.*, a.apos AS cpos FROM t ASOF LEFT JOIN a ON a.wa >= t.tm),
+y AS (SELECT x.*, a.apos AS npos FROM x ASOF LEFT JOIN a ON a.apos >= x.p0),
+z AS (SELECT "user", ws, tm, CASE WHEN cpos IS NULL THEN NULL WHEN cpos >= p0 THEN cpos ELSE npos END AS fpos FROM y)
+SELECT z."user", make_timestamp(z.ws * 1000) AS window_start, make_timestamp((z.ws + 5000) * 1000) AS window_end,
+       tm AS fire_ms, (SELECT seq FROM r WHERE r.pos = z.fpos) AS fired_after_seq,
+       (SELECT count(*) FROM k WHERE k."user" = z."user" AND k.ws = z.ws AND (z.fpos IS NULL OR k.pos <= z.fpos)) AS cnt
+FROM z"""
