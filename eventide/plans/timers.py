@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import BEFORE, ScanAgg, ordered_scan
+from eventide.operators.chains import chain_members
+from eventide.operators.lookup import asof, successor
+from eventide.operators.scan import BEFORE, UPTO, ScanAgg, ordered_scan
 from eventide.operators.timers import fire_positions, with_advances
 from eventide.plans.windows import timed_clicks
 
@@ -125,3 +127,62 @@ SELECT z."user", make_timestamp(z.ws * 1000) AS window_start, make_timestamp((z.
        tm AS fire_ms, (SELECT seq FROM r WHERE r.pos = z.fpos) AS fired_after_seq,
        (SELECT count(*) FROM k WHERE k."user" = z."user" AND k.ws = z.ws AND (z.fpos IS NULL OR k.pos <= z.fpos)) AS cnt
 FROM z"""
+
+
+def periodic_count(spark: SparkSession, source: str, delay_ms: int = 3000) -> DataFrame:
+    """Per-user click count reported by a timer set 3 s after a row when none is pending.
+
+    The count never resets.  A row finding no pending timer for its user
+    sets one at its time + 3 s; the timer fires on the first watermark
+    advance that reaches it, after that row is counted, and reports the
+    user's count then.  Timers left at the end of the input fire then.
+
+    Which rows set timers is a chain per user (the next setter is the
+    user's first row after the previous timer fired), resolved with pointer
+    doubling (:func:`eventide.operators.chains.chain_members`).
+    """
+    clicks = timed_clicks(spark, source).select("seq", "user", "ts", "arrived_at")
+    numbered = ordered_scan(clicks, ["arrived_at", "seq"], [
+        ScanAgg("pos", "count", F.lit(1), UPTO)])
+    numbered = ordered_scan(numbered.drop("_slice"), ["pos"], [
+        ScanAgg("_user_count", "count", F.lit(1), UPTO)], keys=["user"])
+    rows = with_advances(numbered.drop("_slice"), "ts", delay_ms=0, extra_ms=1, order=("pos",))
+    fired = fire_positions(rows, F.col("ts") + F.lit(delay_ms), order=("pos",))
+    fired = fired.select("user", "pos", "ts", "_user_count",
+                         F.col("_fire.pos").alias("_fpos")).persist()
+    # the user's first row after the firing sets the next timer
+    asks = fired.where(F.col("_fpos").isNotNull()).withColumn("_after", F.col("_fpos") + 1)
+    following = successor(asks, "_after", fired, "pos", keys=["user"], out="_next")
+    pointers = (asks.join(following, on=["user", "_after"], how="left")
+                .select(F.col("pos").alias("node"), F.col("_next.pos").alias("nxt")))
+    heads = fired.groupBy("user").agg(F.min("pos").alias("node"))
+    setters = chain_members(pointers, heads)
+    timers = fired.join(setters.withColumnRenamed("node", "pos"), on="pos")
+    # the count at firing: the user's rows up to the firing position
+    counted = asof(timers.withColumn("_at", F.coalesce("_fpos", F.lit(2**62))), "_at",
+                   fired.select("user", "pos", "_user_count"), "pos", ["user"], ["_user_count"],
+                   out="_c")
+    out = counted.select("user", (F.col("ts") + F.lit(delay_ms)).alias("timer_ms"),
+                         F.col("_c._user_count").alias("cnt"))
+    return out
+
+
+PERIODIC_COUNT_SQL = """
+WITH RECURSIVE r AS (
+  SELECT *, row_number() OVER (ORDER BY arrived_at, seq) AS pos,
+         row_number() OVER (PARTITION BY "user" ORDER BY arrived_at, seq) AS ucnt,
+         max(ts - 1) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wb,
+         max(ts - 1) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wa
+  FROM click_events WHERE ts IS NOT NULL),
+a AS (SELECT pos AS apos, wa FROM r WHERE wa IS NOT NULL AND (wb IS NULL OR wa > wb)),
+q AS (SELECT "user", pos, ts, ucnt, ts + 3000 AS tm FROM r),
+x AS (SELECT q.*, a.apos AS cpos FROM q ASOF LEFT JOIN a ON a.wa >= q.tm),
+y AS (SELECT x.*, a.apos AS npos FROM x ASOF LEFT JOIN a ON a.apos > x.pos),
+f AS (SELECT *, CASE WHEN cpos IS NULL THEN NULL WHEN cpos > pos THEN cpos ELSE npos END AS fpos FROM y),
+n AS (SELECT f.*, (SELECT min(g.pos) FROM r g WHERE g."user" = f."user" AND g.pos > f.fpos) AS nxt FROM f),
+chain AS (SELECT n.* FROM n WHERE pos = (SELECT min(pos) FROM r WHERE r."user" = n."user")
+          UNION ALL SELECT n.* FROM chain c JOIN n ON n.pos = c.nxt)
+SELECT "user", tm AS timer_ms,
+       CASE WHEN fpos IS NULL THEN (SELECT max(ucnt) FROM r WHERE r."user" = chain."user")
+            ELSE (SELECT max(ucnt) FROM r WHERE r."user" = chain."user" AND r.pos <= chain.fpos) END AS cnt
+FROM chain"""
