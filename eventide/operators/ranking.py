@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,3 +35,62 @@ def top_values_per_group(df: DataFrame, group: Sequence[str], value: str, n: int
     ranked = (df.where(F.col(value).isNotNull())
               .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n))
     return ranked.select(*group, value, F.col("_rn").cast("int").alias(rank_col))
+
+
+def top_n_changelog(df: DataFrame, partition: str, rank_key: Sequence[Column], arrival: Sequence[str],
+                    n: int, columns: Sequence[str], n_slices: int | None = None) -> DataFrame:
+    """The ``+I`` / ``-D`` rows by which the top ``n`` of every group change as rows arrive.
+
+    ``rank_key`` orders rows best first (ascending; negate to rank by a
+    descending value) and must be total; ``arrival`` is the arrival order.
+    A row that enters the top ``n`` emits ``+I`` for itself and, when the
+    top was full, ``-D`` for the row it pushes out.  Replaying the changelog
+    gives the final top ``n``.
+
+    A top-``n`` list is a mergeable summary, so arrivals are cut into slices:
+    Spark computes each (group, slice)'s top ``n`` and the top ``n`` of all
+    earlier slices of the group, and a short pandas walk per (group, slice)
+    starts from that state.  No task sees more than one slice of one group.
+    """
+    from eventide.operators.scan import SLICE_COL, add_slices
+
+    keyed = add_slices(df.withColumn("_rk", F.struct(*rank_key)), arrival[0], n_slices)
+    summary = top_n(keyed, [partition, SLICE_COL], [F.col("_rk").asc()], n, rank_col="_r")
+    before = Window.partitionBy(partition).orderBy(SLICE_COL).rangeBetween(Window.unboundedPreceding, -1)
+    entry = F.struct(F.col("_rk").alias("rk"), *[F.col(c) for c in columns])
+    carry = (summary.withColumn("_prior", F.collect_list(entry).over(before))
+             .groupBy(partition, SLICE_COL)
+             .agg(F.first("_prior").alias("_prior"))
+             .withColumn("_prior", F.slice(F.sort_array("_prior"), 1, n)))
+    rows = keyed.join(carry, on=[partition, SLICE_COL], how="left")
+
+    out_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*columns).schema.fields)
+    schema = f"{partition} {dict(df.dtypes)[partition]}, op string, cause_no bigint, {out_fields}"
+    key_fields = list(columns)
+    arrival = list(arrival)
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(arrival, kind="stable")
+        prior = pdf["_prior"].iloc[0]
+        state = [] if prior is None else [(_rank(e["rk"]), {c: e[c] for c in key_fields}) for e in prior]
+        out = []
+        group = pdf[partition].iloc[0]
+        for i, row in enumerate(pdf.to_dict("records")):
+            item = (_rank(row["_rk"]), {c: row[c] for c in key_fields})
+            if len(state) == n and not item[0] < state[-1][0]:
+                continue
+            state.append(item)
+            state.sort(key=lambda x: x[0])
+            out.append({partition: group, "op": "+I", "cause_no": i, **item[1]})
+            if len(state) > n:
+                dropped = state.pop()
+                out.append({partition: group, "op": "-D", "cause_no": i, **dropped[1]})
+        return pd.DataFrame(out, columns=[partition, "op", "cause_no", *key_fields])
+
+    return rows.groupBy(partition, SLICE_COL).applyInPandas(walk, schema).drop("cause_no")
+
+
+def _rank(rk) -> tuple:
+    """A rank-key struct as a tuple that sorts like Spark (nulls first)."""
+    values = rk.values() if isinstance(rk, dict) else rk
+    return tuple((0, 0) if v is None else (1, v) for v in values)

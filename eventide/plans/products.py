@@ -28,3 +28,20 @@ SELECT category, product_id, product_name, sales, make_timestamp(epoch_us(report
   SELECT *, row_number() OVER (PARTITION BY category
                                ORDER BY sales DESC, reported_at, product_id, product_name NULLS FIRST) AS rn
   FROM product_reports WHERE sales IS NOT NULL) WHERE rn <= 3"""
+
+
+def streaming_top3_changelog(spark: SparkSession, source: str) -> DataFrame:
+    """The +I / -D rows by which the three best-selling reports per category change.
+
+    Reports arrive in report-time order (ties by product id, name, sales);
+    each competes on its own.  Replaying the changelog per category leaves
+    exactly :func:`top3_products_per_category`.
+    """
+    from eventide.operators.ranking import top_n_changelog
+    reports = read_table(spark, source, "product_reports").where(F.col("sales").isNotNull())
+    rank_key = [(-F.col("sales")).alias("neg_sales"), F.col("reported_at"), F.col("product_id"),
+                F.col("product_name")]
+    changes = top_n_changelog(reports, "category", rank_key,
+                              ["reported_at", "product_id", "product_name", "sales"], 3,
+                              ["product_id", "product_name", "sales", "reported_at"])
+    return changes.select("category", "op", "product_id", "product_name", "sales", "reported_at")
