@@ -77,6 +77,8 @@ def add_slices(df: DataFrame, lead: str, n_slices: int | None = None) -> DataFra
     probs = [i / n for i in range(1, n)]
     bounds = numeric.approxQuantile("_lead_num", probs, 1.0 / (4 * n)) if n > 1 else []
     splits = [float("-inf")] + sorted({b for b in bounds if b is not None}) + [float("inf")]
+    if len(splits) < 3:
+        return df.withColumn(SLICE_COL, F.lit(0))
     bucketed = (Bucketizer(splits=splits, inputCol="_lead_num", outputCol="_slice_d",
                            handleInvalid="keep")
                 .transform(numeric.fillna({"_lead_num": float("-inf")})))
