@@ -1,7 +1,9 @@
 """Every job that has SQL beside it returns exactly what that SQL returns in DuckDB.
 
-Jobs and their SQL are found by name: a function ``job`` in a module of
-``eventide.plans`` is checked against the module's ``JOB_SQL`` constant.
+Jobs and their SQL are found by name: a function ``job(spark, source)`` in a
+module of ``eventide.plans`` is checked against the module's ``JOB_SQL``
+constant.  Jobs that also need connection settings are checked in
+``test_jdbc.py``.
 Both the small scale and the odd tables (nulls, repeated rows and keys) are
 used.
 """
@@ -26,8 +28,10 @@ def _jobs_with_sql():
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
+            required = [p for p in inspect.signature(fn).parameters.values()
+                        if p.default is inspect.Parameter.empty]
             sql = getattr(module, f"{name.upper()}_SQL", None)
-            if isinstance(sql, str):
+            if isinstance(sql, str) and len(required) == 2:
                 pairs.append(pytest.param(fn, sql, id=f"{info.name}.{name}"))
     return pairs
 
