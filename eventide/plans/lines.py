@@ -77,6 +77,23 @@ def word_tokens(spark: SparkSession, source: str) -> DataFrame:
     return lines.select("seq", "arrived_at", F.explode(split_words(F.col("line"))).alias("word"))
 
 
+def word_count_updates(spark: SparkSession, source: str) -> DataFrame:
+    """The running count of every token, emitted at each of its occurrences in arrival order.
+
+    This is the per-row output of a streaming word count: one row per token
+    occurrence (line ``seq``, 1-based position ``pos``) with the token's
+    count so far.  A hot token is spread over slices of the arrival order.
+    """
+    from eventide.operators.scan import UPTO, ScanAgg, ordered_scan
+
+    lines = _lines(spark, source, "words")
+    tokens = lines.select("seq", "arrived_at", F.posexplode(split_words(F.col("line"))).alias("_p", "word"))
+    tokens = tokens.withColumn("pos", (F.col("_p") + 1).cast("int")).drop("_p")
+    counted = ordered_scan(tokens, ["arrived_at", "seq", "pos"],
+                           [ScanAgg("cnt", "count", F.lit(1), UPTO)], keys=["word"])
+    return counted.select("seq", "pos", "word", "cnt")
+
+
 def word_count(spark: SparkSession, source: str) -> DataFrame:
     """Occurrences of every token over all words lines (the empty token included)."""
     return word_tokens(spark, source).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
@@ -110,6 +127,16 @@ t AS (SELECT seq, arrived_at, unnest(CASE WHEN line = '' THEN [''] WHEN s = '' T
                                           ELSE regexp_split_to_array(s, '[ \\t\\n\\x0B\\f\\r]') END) AS word
       FROM l)"""
 
+WORD_COUNT_UPDATES_SQL = """
+WITH l AS (SELECT seq, arrived_at, line, regexp_replace(line, '[ \\t\\n\\x0B\\f\\r]+$', '') AS s
+           FROM raw_lines WHERE feed = 'words'),
+a AS (SELECT seq, arrived_at, CASE WHEN line = '' THEN [''] WHEN s = '' THEN []::VARCHAR[]
+                                   ELSE regexp_split_to_array(s, '[ \\t\\n\\x0B\\f\\r]') END AS p FROM l),
+t AS (SELECT seq, arrived_at, i::INTEGER AS pos, p[i] AS word FROM a, range(1, len(p) + 1) AS r(i))
+SELECT seq, pos, word, count(*) OVER (PARTITION BY word ORDER BY arrived_at, seq, pos
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cnt
+FROM t"""
+
 WORD_COUNT_SQL = _WORDS_SQL + """
 SELECT word, count(*) AS cnt FROM t GROUP BY word"""
 

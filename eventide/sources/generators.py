@@ -39,3 +39,33 @@ def generated_rows(spark: SparkSession, n: int, seed: int = 42, random_max: int
         F.col("id").cast("int").alias("f_sequence"),
         bounded_int(F.col("id"), seed, "f_random", random_min, random_max).alias("f_random"),
         random_string(F.col("id"), seed, "f_random_str", string_length).alias("f_random_str"))
+
+
+def choice(row_id: Column, seed: int, field: str, values: list[str]) -> Column:
+    """One of ``values``, picked by a seeded hash of the row."""
+    pick = F.pmod(F.xxhash64(row_id, F.lit(seed), F.lit(field)), F.lit(len(values))) + 1
+    return F.element_at(F.array(*[F.lit(v) for v in values]), pick.cast("int"))
+
+
+def generated_clicks(spark: SparkSession, n: int, users: list[str], urls: list[str], buckets: int = 4,
+                     seed: int = 42, start_ms: int = 0, step_ms: int = 1000) -> DataFrame:
+    """``n`` click rows (user, url, ts, bucket) drawn from the given users and urls.
+
+    Event times advance by ``step_ms`` per row from ``start_ms``; the bucket
+    is drawn from ``[0, buckets)``.
+    """
+    ids = spark.range(n)
+    return ids.select(
+        choice(F.col("id"), seed, "user", users).alias("user"),
+        choice(F.col("id"), seed, "url", urls).alias("url"),
+        (F.lit(start_ms) + F.col("id") * F.lit(step_ms)).alias("ts"),
+        bounded_int(F.col("id"), seed, "bucket", 0, buckets - 1).alias("bucket"))
+
+
+def sequence_strings(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """Rows of one string ``id,id,random 1-100,random 0-1`` per id 1..n."""
+    ids = spark.range(1, n + 1)
+    return ids.select(F.concat_ws(
+        ",", F.col("id").cast("string"), F.col("id").cast("string"),
+        bounded_int(F.col("id"), seed, "a", 1, 100).cast("string"),
+        bounded_int(F.col("id"), seed, "b", 0, 1).cast("string")).alias("value"))
