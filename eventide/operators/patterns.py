@@ -26,7 +26,8 @@ def v_shapes(df: DataFrame, key: str, time_col: str, price: str) -> DataFrame:
     starts = near.withColumn(
         "_is_start", F.col("_prev").isNull() | (F.col(price) >= F.col("_prev.p")))
     runs = ordered_scan(starts, [time_col], [
-        ScanAgg("_run", "max", F.when(F.col("_is_start"), F.col(time_col)), UPTO)], keys=[key])
+        ScanAgg("_run", "max", F.when(F.col("_is_start"), F.col(time_col)), UPTO)], keys=[key],
+        sliced=True)
     per_run = runs.groupBy(key, "_run").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(time_col).alias("bottom_tstamp"),

@@ -30,18 +30,18 @@ POS = ("arrived_at", "seq")
 
 
 def with_advances(df: DataFrame, ts: str = "ts", delay_ms: int = 0, extra_ms: int = 1,
-                  order: Sequence[str] = POS) -> DataFrame:
+                  order: Sequence[str] = POS, sliced: bool = False) -> DataFrame:
     """Rows with ``wm_before``, ``wm_after``, ``_adv`` (the watermark grew after this
     row), ``_next_adv`` (position of the first advance row after it) and
     ``_adv_from`` (the same, counting the row itself)."""
-    marked = with_watermarks(df, ts, delay_ms=delay_ms, extra_ms=extra_ms, order=order)
+    marked = with_watermarks(df, ts, delay_ms=delay_ms, extra_ms=extra_ms, order=order, sliced=sliced)
     adv = F.col("wm_after").isNotNull() & (
         F.col("wm_before").isNull() | (F.col("wm_after") > F.col("wm_before")))
     marked = marked.withColumn("_adv", adv)
     pos = F.struct(*[F.col(c) for c in order])
     return ordered_scan(marked, list(order), [
         ScanAgg("_next_adv", "min", F.when(F.col("_adv"), pos), AFTER),
-        ScanAgg("_adv_from", "min", F.when(F.col("_adv"), pos), FROM)])
+        ScanAgg("_adv_from", "min", F.when(F.col("_adv"), pos), FROM)], sliced=True)
 
 
 def fire_positions(rows: DataFrame, timer: Column, order: Sequence[str] = POS,

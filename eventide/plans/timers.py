@@ -142,11 +142,13 @@ def periodic_count(spark: SparkSession, source: str, delay_ms: int = 3000) -> Da
     doubling (:func:`eventide.operators.chains.chain_members`).
     """
     clicks = timed_clicks(spark, source).select("seq", "user", "ts", "arrived_at")
+    # positions in arrival order; the arrival slices stay valid for every later
+    # scan in position order, so they are cut once
     numbered = ordered_scan(clicks, ["arrived_at", "seq"], [
         ScanAgg("pos", "count", F.lit(1), UPTO)])
-    numbered = ordered_scan(numbered.drop("_slice"), ["pos"], [
-        ScanAgg("_user_count", "count", F.lit(1), UPTO)], keys=["user"])
-    rows = with_advances(numbered.drop("_slice"), "ts", delay_ms=0, extra_ms=1, order=("pos",))
+    numbered = ordered_scan(numbered, ["pos"], [
+        ScanAgg("_user_count", "count", F.lit(1), UPTO)], keys=["user"], sliced=True)
+    rows = with_advances(numbered, "ts", delay_ms=0, extra_ms=1, order=("pos",), sliced=True)
     fired = fire_positions(rows, F.col("ts") + F.lit(delay_ms), order=("pos",))
     fired = fired.select("user", "pos", "ts", "_user_count",
                          F.col("_fire.pos").alias("_fpos")).persist()
