@@ -49,8 +49,9 @@ def top_n_changelog(df: DataFrame, partition: str, rank_key: Sequence[Column], a
 
     A top-``n`` list is a mergeable summary, so arrivals are cut into slices:
     Spark computes each (group, slice)'s top ``n`` and the top ``n`` of all
-    earlier slices of the group, and a short pandas walk per (group, slice)
-    starts from that state.  No task sees more than one slice of one group.
+    earlier slices of the group, and one pandas pass over rows sorted by
+    (group, slice, arrival) walks each (group, slice) from that state.  A
+    group's slices are spread over tasks by the hash of (group, slice).
     """
     from eventide.operators.scan import SLICE_COL, add_slices
 
@@ -65,29 +66,35 @@ def top_n_changelog(df: DataFrame, partition: str, rank_key: Sequence[Column], a
     rows = keyed.join(carry, on=[partition, SLICE_COL], how="left")
 
     out_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*columns).schema.fields)
-    schema = f"{partition} {dict(df.dtypes)[partition]}, op string, cause_no bigint, {out_fields}"
+    schema = f"{partition} {dict(df.dtypes)[partition]}, op string, {out_fields}"
     key_fields = list(columns)
-    arrival = list(arrival)
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(arrival, kind="stable")
-        prior = pdf["_prior"].iloc[0]
-        state = [] if prior is None else [(_rank(e["rk"]), {c: e[c] for c in key_fields}) for e in prior]
-        out = []
-        group = pdf[partition].iloc[0]
-        for i, row in enumerate(pdf.to_dict("records")):
-            item = (_rank(row["_rk"]), {c: row[c] for c in key_fields})
-            if len(state) == n and not item[0] < state[-1][0]:
-                continue
-            state.append(item)
-            state.sort(key=lambda x: x[0])
-            out.append({partition: group, "op": "+I", "cause_no": i, **item[1]})
-            if len(state) > n:
-                dropped = state.pop()
-                out.append({partition: group, "op": "-D", "cause_no": i, **dropped[1]})
-        return pd.DataFrame(out, columns=[partition, "op", "cause_no", *key_fields])
-
-    return rows.groupBy(partition, SLICE_COL).applyInPandas(walk, schema).drop("cause_no")
+
+    def walk(batches):
+        # rows come sorted by (group, slice, arrival); state restarts at each
+        # (group, slice) from the carried-in top n of the group's earlier slices
+        current, state = None, []
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                group = (row[partition], row[SLICE_COL])
+                if group != current:
+                    current = group
+                    prior = row["_prior"]
+                    state = [] if prior is None else [(_rank(e["rk"]), {c: e[c] for c in key_fields})
+                                                      for e in prior]
+                item = (_rank(row["_rk"]), {c: row[c] for c in key_fields})
+                if len(state) == n and not item[0] < state[-1][0]:
+                    continue
+                state.append(item)
+                state.sort(key=lambda x: x[0])
+                out.append({partition: row[partition], "op": "+I", **item[1]})
+                if len(state) > n:
+                    out.append({partition: row[partition], "op": "-D", **state.pop()[1]})
+            yield pd.DataFrame(out, columns=[partition, "op", *key_fields])
+
+    ordered = (rows.repartition(partition, SLICE_COL)
+               .sortWithinPartitions(partition, SLICE_COL, *arrival))
+    return ordered.select(partition, SLICE_COL, "_rk", "_prior", *key_fields).mapInPandas(walk, schema)
 
 
 def _rank(rk) -> tuple:

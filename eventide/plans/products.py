@@ -33,7 +33,8 @@ SELECT category, product_id, product_name, sales, make_timestamp(epoch_us(report
 def streaming_top3_changelog(spark: SparkSession, source: str) -> DataFrame:
     """The +I / -D rows by which the three best-selling reports per category change.
 
-    Reports arrive in report-time order (ties by product id, name, sales);
+    Reports arrive in report-time order (ties by product id, name with nulls
+    first, then sales);
     each competes on its own.  Replaying the changelog per category leaves
     exactly :func:`top3_products_per_category`.
     """

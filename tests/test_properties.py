@@ -61,7 +61,7 @@ def _walk_top3(reports):
     return log
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_top3_changelog_matches_sequential_walk(spark, scale):
     from eventide.plans import products
     from eventide.sources.tables import read_table
