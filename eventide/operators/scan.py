@@ -51,9 +51,16 @@ class ScanAgg:
     frame: str = UPTO
 
 
+MAX_SLICES = 65_536
+
+
 def default_slices(spark) -> int:
-    """Slices per scan: a few per shuffle partition, so that tasks stay busy."""
-    return max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Slices per scan: a few per shuffle partition, so that tasks stay busy.
+
+    Capped so that the quantile sketch, the split points held by the driver
+    and the broadcast carry table of a global scan stay small on any cluster.
+    """
+    return min(MAX_SLICES, max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def _numeric(col: Column, dtype: str) -> Column:

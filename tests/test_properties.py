@@ -110,3 +110,22 @@ def test_v_shapes_match_brute_force(spark, prices):
                        for t in (r.start_tstamp, r.bottom_tstamp, r.end_tstamp))
                  for r in v_shapes(df, "symbol", "rowtime", "price").collect())
     assert got == _v_brute(prices)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("table,key,tie,columns", [
+    ("profile_versions", "user_id", ["version_id"], ["name", "sex", "age", "address"]),
+    ("rule_updates", "shape", ["rule_id"], ["rule_id", "color"]),
+])
+def test_lookup_strategies_agree(spark, scale, table, key, tie, columns):
+    from eventide.operators.joins import versioned_lookup
+    from eventide.sources.tables import read_table
+
+    folder = data_dir(scale)
+    facts = read_table(spark, folder, "click_events").withColumn("shape", F.col("user")).where(
+        F.col(key).isNotNull())
+    versions = read_table(spark, folder, table)
+    time_col = "changed_at" if table == "profile_versions" else "arrived_at"
+    results = [rows_of_spark(versioned_lookup(facts, "arrived_at", versions, key, time_col, tie, columns,
+                                              how="left", strategy=s)) for s in ("broadcast", "merge")]
+    assert sorted(results[0], key=repr) == sorted(results[1], key=repr)
