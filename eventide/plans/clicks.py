@@ -13,7 +13,7 @@ from eventide.sources.tables import read_table
 
 
 # Click columns in DuckDB, with arrival time as a UTC timestamp without zone.
-CLICK_COLUMNS_SQL = ('seq, user_id, "user", url, ts, bucket, '
+_CLICK_COLUMNS = ('seq, user_id, "user", url, ts, bucket, '
                      'make_timestamp(epoch_us(arrived_at)) AS arrived_at')
 
 
@@ -35,7 +35,7 @@ def filter_url_prefix(spark: SparkSession, source: str, prefix: str = "/product"
     return _clicks(spark, source).where(F.col("url").startswith(prefix))
 
 
-FILTER_URL_PREFIX_SQL = f"""SELECT {CLICK_COLUMNS_SQL} FROM click_events WHERE starts_with(url, '/product')"""
+FILTER_URL_PREFIX_SQL = f"""SELECT {_CLICK_COLUMNS} FROM click_events WHERE starts_with(url, '/product')"""
 
 
 def per_user_outputs(spark: SparkSession, source: str) -> dict[str, DataFrame]:
@@ -85,7 +85,7 @@ def first_n_clicks(spark: SparkSession, source: str, n: int = 1000) -> DataFrame
     return _clicks(spark, source).orderBy("arrived_at", "seq").limit(n)
 
 
-FIRST_N_CLICKS_SQL = f"""SELECT {CLICK_COLUMNS_SQL} FROM click_events ORDER BY click_events.arrived_at, seq LIMIT 1000"""
+FIRST_N_CLICKS_SQL = f"""SELECT {_CLICK_COLUMNS} FROM click_events ORDER BY click_events.arrived_at, seq LIMIT 1000"""
 
 
 def click_rowtime_view(spark: SparkSession, source: str, view: str = "click_rowtime") -> DataFrame:
@@ -179,7 +179,7 @@ def key_by_user(spark: SparkSession, source: str) -> DataFrame:
     return key_by(_clicks(spark, source), "user")
 
 
-KEY_BY_USER_SQL = f"""SELECT {CLICK_COLUMNS_SQL} FROM click_events"""
+KEY_BY_USER_SQL = f"""SELECT {_CLICK_COLUMNS} FROM click_events"""
 
 
 def rebalance_clicks(spark: SparkSession, source: str, n: int = 16, how: str = "round_robin") -> DataFrame:

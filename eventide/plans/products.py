@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.ranking import top_n
+from eventide.operators.ranking import top_n, top_n_changelog
 from eventide.sources.tables import read_table
 
 REPORT_COLUMNS = ["category", "product_id", "product_name", "sales", "reported_at"]
@@ -38,7 +38,6 @@ def streaming_top3_changelog(spark: SparkSession, source: str) -> DataFrame:
     each competes on its own.  Replaying the changelog per category leaves
     exactly :func:`top3_products_per_category`.
     """
-    from eventide.operators.ranking import top_n_changelog
     reports = read_table(spark, source, "product_reports").where(F.col("sales").isNotNull())
     rank_key = [(-F.col("sales")).alias("neg_sales"), F.col("reported_at"), F.col("product_id"),
                 F.col("product_name")]

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.ranking import top_n
 from eventide.operators.watermarks import is_kept, with_watermarks
 from eventide.operators.windows import (cumulate, expand_slices_to_cumulates,
-                                        expand_slices_to_hops, floor_to, hop, ms_to_ts,
-                                        tumble, window_columns)
+                                        expand_slices_to_hops, floor_to, hop, tumble,
+                                        window_columns)
 from eventide.sources.tables import read_table
 
 SECOND = 1000
@@ -53,7 +54,7 @@ def cumulate_assign(spark: SparkSession, source: str) -> DataFrame:
     return df.select("seq", "user", "url", "ts", *window_columns(F.col("_ws"), F.col("_we")))
 
 
-ASSIGN_COLUMNS_SQL = """
+_ASSIGN_COLUMNS = """
   seq, "user", url, ts,
   make_timestamp(ws * 1000) AS window_start,
   make_timestamp((we) * 1000) AS window_end,
@@ -62,18 +63,18 @@ ASSIGN_COLUMNS_SQL = """
 TUMBLE_ASSIGN_SQL = f"""
 WITH c AS (SELECT *, ts - ((ts % 5000) + 5000) % 5000 AS ws FROM click_events WHERE ts IS NOT NULL),
 w AS (SELECT *, ws + 5000 AS we FROM c)
-SELECT {ASSIGN_COLUMNS_SQL} FROM w"""
+SELECT {_ASSIGN_COLUMNS} FROM w"""
 
 HOP_ASSIGN_SQL = f"""
 WITH c AS (SELECT *, ts - ((ts % 1000) + 1000) % 1000 AS last_start FROM click_events WHERE ts IS NOT NULL),
 w AS (SELECT c.*, last_start - k * 1000 AS ws, last_start - k * 1000 + 5000 AS we
       FROM c, range(0, 5) AS r(k))
-SELECT {ASSIGN_COLUMNS_SQL} FROM w"""
+SELECT {_ASSIGN_COLUMNS} FROM w"""
 
 CUMULATE_ASSIGN_SQL = f"""
 WITH c AS (SELECT *, ts - ((ts % 5000) + 5000) % 5000 AS ws FROM click_events WHERE ts IS NOT NULL),
 w AS (SELECT c.*, ws + k * 1000 AS we FROM c, range(1, 6) AS r(k) WHERE ws + k * 1000 > ts)
-SELECT {ASSIGN_COLUMNS_SQL} FROM w"""
+SELECT {_ASSIGN_COLUMNS} FROM w"""
 
 
 # ------------------------------------------------------ counts with lateness
@@ -232,7 +233,6 @@ FROM k GROUP BY "user", ws"""
 
 def hourly_top_urls(spark: SparkSession, source: str) -> DataFrame:
     """The three most clicked urls of every hour of event time (ties by url)."""
-    from eventide.operators.ranking import top_n
     df = read_table(spark, source, "click_events").where(
         F.col("ts").isNotNull() & F.col("url").isNotNull())
     counts = (df.withColumn("_ws", floor_to(F.col("ts"), HOUR))
