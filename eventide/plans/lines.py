@@ -44,6 +44,30 @@ def click_csv_to_console(spark: SparkSession, source: str) -> DataFrame:
     return valid.select(valid.columns[:2]).toDF("user", "url")
 
 
+def click_csv_console_stream(spark: SparkSession, source: str, sink: str = "console",
+                             trigger: str | None = None, checkpoint: str | None = None):
+    """Continuously copy (user, url) of valid clicks lines to a two-column sink, by position.
+
+    Invalid lines give no row; their number is reported per micro-batch as
+    the observed metric ``skipped`` of the running query.  ``sink`` is a
+    streaming format (``console`` prints rows as they arrive).
+    """
+    from eventide.sources.files import insert_by_position
+    from eventide.sources.tables import stream_table
+
+    parsed = parse_click_lines(feed(stream_table(spark, source, "raw_lines"), "clicks"))
+    counted = parsed.observe("skipped_lines", F.count(F.when(F.col("reason").isNotNull(), 1)).alias("skipped"))
+    rows = insert_by_position(counted.where(F.col("reason").isNull()).select("user", "url", "ts"),
+                              ["user", "url"])
+    writer = rows.writeStream.format(sink).outputMode("append")
+    if sink == "memory":
+        writer = writer.queryName("click_csv_copy")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def flat_map_line_tokens(spark: SparkSession, source: str) -> DataFrame:
     """The comma-separated tokens of every clicks line with their 1-based positions."""
     lines = _lines(spark, source, "clicks")

@@ -104,3 +104,45 @@ def test_native_window_counts_never_exceed_exact_counts(spark, tmp_path):
              .groupBy(F.window(F.timestamp_millis("ts"), "1 hour").start.alias("ws"))
              .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert emitted and all(n <= batch[ws] for ws, n in emitted.items())
+
+
+def test_console_copy_counts_skipped_lines(spark, tmp_path):
+    from eventide.plans.lines import click_csv_console_stream, click_line_quarantine, click_csv_to_console
+
+    folder = data_dir("sf0.001")
+    q = click_csv_console_stream(spark, folder, sink="memory", checkpoint=str(tmp_path / "ck"))
+    q.awaitTermination()
+    skipped = sum(int(p["observedMetrics"]["skipped_lines"]["skipped"])
+                  for p in q.recentProgress if "skipped_lines" in p.get("observedMetrics", {}))
+    assert skipped == click_line_quarantine(spark, folder).count()
+    assert sorted(rows_of_spark(spark.table("click_csv_copy"))) == sorted(
+        rows_of_spark(click_csv_to_console(spark, folder)))
+
+
+def test_word_table_function_in_sql(spark):
+    from eventide.functions.text import register_word_table
+    from eventide.plans.joins import lateral_left_split_names, lateral_split_names
+
+    folder = data_dir("odd")
+    register_word_table(spark)
+    read_table(spark, folder, "product_reports").createOrReplaceTempView("reports_for_sql")
+    inner = spark.sql("SELECT product_id, product_name, w.word, w.len FROM reports_for_sql, "
+                      "LATERAL split_words_len(product_name) AS w")
+    assert sorted(rows_of_spark(inner), key=repr) == sorted(
+        rows_of_spark(lateral_split_names(spark, folder)), key=repr)
+    outer = spark.sql("SELECT product_id, product_name, w.word, w.len FROM reports_for_sql "
+                      "LEFT JOIN LATERAL split_words_len(product_name) AS w ON true")
+    assert sorted(rows_of_spark(outer), key=repr) == sorted(
+        rows_of_spark(lateral_left_split_names(spark, folder)), key=repr)
+
+
+def test_bucketed_table_streams_snapshot_then_appends(spark, tmp_path):
+    from eventide.plans.storage import bucketed_click_table_into, stream_bucketed_table
+
+    folder = data_dir("sf0.001")
+    loc = str(tmp_path / "t")
+    bucketed_click_table_into(spark, folder, "bucketed_stream_test", loc, str(tmp_path / "c"))
+    q = (stream_bucketed_table(spark, loc).writeStream.format("memory").queryName("lake_rows")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.table("lake_rows").count() == read_table(spark, folder, "click_events").count()
