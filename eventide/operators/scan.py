@@ -139,7 +139,13 @@ def ordered_scan(df: DataFrame, order: Sequence[str], aggs: Iterable[ScanAgg],
     if not sliced:
         df = add_slices(df, lead or order[0], n_slices)
     keys = list(keys)
-    part = keys + [SLICE_COL]
+    if keys:
+        # one struct key: never null itself, equal when all fields are equal
+        # (nulls included), so null keys form their own group and the join
+        # back is a plain equi-join on the window's own partitioning
+        df = df.withColumn("_key", F.struct(*[F.col(k) for k in keys]))
+    group = ["_key"] if keys else []
+    part = group + [SLICE_COL]
 
     # Values are materialised first so that the in-slice window and the
     # per-slice totals read the same column.
@@ -152,8 +158,8 @@ def ordered_scan(df: DataFrame, order: Sequence[str], aggs: Iterable[ScanAgg],
         for a in aggs})
 
     totals = df.groupBy(*part).agg(*[_AGGS[a.func](tmp[a.name]).alias(f"_t_{a.name}") for a in aggs])
-    up = Window.partitionBy(*keys).orderBy(F.col(SLICE_COL).asc())
-    down = Window.partitionBy(*keys).orderBy(F.col(SLICE_COL).desc())
+    up = Window.partitionBy(*group).orderBy(F.col(SLICE_COL).asc())
+    down = Window.partitionBy(*group).orderBy(F.col(SLICE_COL).desc())
     carries = {}
     for a in aggs:
         carry_func = "sum" if a.func == "count" else a.func
@@ -166,4 +172,4 @@ def ordered_scan(df: DataFrame, order: Sequence[str], aggs: Iterable[ScanAgg],
     out = joined.withColumns({
         a.name: _combine(a.func, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}")) for a in aggs})
     drop = [c for a in aggs for c in (tmp[a.name], f"_l_{a.name}", f"_c_{a.name}")]
-    return out.drop(*drop)
+    return out.drop(*drop, *group)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir, rows_of_spark
 from eventide.operators.scan import AFTER, BEFORE, FROM, UPTO, ScanAgg, ordered_scan
 
-ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 30),
+ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", "hot", None]), st.integers(0, 30),
                           st.one_of(st.none(), st.integers(-50, 50))), min_size=1, max_size=40)
 
 
@@ -32,7 +32,7 @@ def brute(rows, key_on):
     return out
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=ROWS, n_slices=st.sampled_from([1, 2, 3, 7]), keyed=st.booleans())
 def test_ordered_scan_matches_brute_force(spark, rows, n_slices, keyed):
     data = [(i, k, t, v) for i, (k, t, v) in enumerate(rows)]
