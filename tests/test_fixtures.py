@@ -14,8 +14,8 @@ import pytest
 from eventide.plans import (bids, joins, lateness, products, scores, ticks, timers, windows)
 from tables import BASE_MS, arrival, clicks, write_tables
 
-ORDERED = [("tan", "aaa", 0), ("tan", "bbb", 1000), ("tan", "ccc", 3000), ("tan", "ddd", 4000),
-           ("tan", "eee", 5000)]
+ORDERED = [("kiwi", "aaa", 0), ("kiwi", "bbb", 1000), ("kiwi", "ccc", 3000), ("kiwi", "ddd", 4000),
+           ("kiwi", "eee", 5000)]
 
 
 def ms(t) -> int:
@@ -50,7 +50,7 @@ def test_hop_and_cumulate_counts(spark, folder):
 
 
 def test_early_firing_trigger(spark, folder):
-    src = folder(click_events=clicks(ORDERED + [("tan", "fff", 6000)]))
+    src = folder(click_events=clicks(ORDERED + [("kiwi", "fff", 6000)]))
     fired = sorted((r.fire_ms - BASE_MS, r.cnt) for r in timers.window_early_fire(spark, src).collect())
     first = [(t, c) for t, c in fired if t < 5000]
     assert first == [(0, 2), (1000, 3), (2000, 3), (3000, 4), (4000, 4), (4999, 4)]
@@ -58,7 +58,7 @@ def test_early_firing_trigger(spark, folder):
 
 
 def test_keyed_timers(spark, folder):
-    src = folder(click_events=clicks([("tan", "aaa", 0), ("tan", "bbb", 1000), ("tan", "ccc", 2000)]))
+    src = folder(click_events=clicks([("kiwi", "aaa", 0), ("kiwi", "bbb", 1000), ("kiwi", "ccc", 2000)]))
     got = sorted((r.timer_ms - BASE_MS, r.fired_after_seq) for r in timers.keyed_timer_firings(spark, src).collect())
     assert got == [(1000, 3), (2000, None), (3000, None)]
 
@@ -75,11 +75,11 @@ def test_process_context_and_side_output(spark, folder):
     assert trace == [(1, None), (2, BASE_MS - 1)]
     from eventide.plans import clicks as click_jobs
     side = sorted(r.label for r in click_jobs.side_output_per_user(spark, src).collect())
-    assert side == ["SideOutput-tan", "SideOutput-tan"]
+    assert side == ["SideOutput-kiwi", "SideOutput-kiwi"]
 
 
 def _times(offsets):
-    return clicks([("tan", f"u{i}", t) for i, t in enumerate(offsets)])
+    return clicks([("kiwi", f"u{i}", t) for i, t in enumerate(offsets)])
 
 
 def test_late_drop_with_delay(spark, folder):
@@ -112,9 +112,9 @@ def test_declared_watermark_drops_late_rows(spark, folder):
 
 
 def test_trailing_count_drops_late_row(spark, folder):
-    events = [("tan", "a", 0), ("tan", "b", 1000), ("bing", "c", 3000), ("shi", "d", 4000),
-              ("tan", "e", 5000), ("tan", "f", 2000), ("tan", "g", 6000), ("tan", "h", 11000),
-              ("bing", "i", 13000)]
+    events = [("kiwi", "a", 0), ("kiwi", "b", 1000), ("lark", "c", 3000), ("moss", "d", 4000),
+              ("kiwi", "e", 5000), ("kiwi", "f", 2000), ("kiwi", "g", 6000), ("kiwi", "h", 11000),
+              ("lark", "i", 13000)]
     src = folder(click_events=clicks(events))
     got = sorted((r.seq, r.cnt) for r in timers.trailing_5s_click_count(spark, src).collect())
     assert got == [(1, 1), (2, 2), (3, 1), (4, 1), (5, 3), (7, 3), (8, 2), (9, 1)]
@@ -204,25 +204,25 @@ def F_op_order():
 
 def test_lookup_sees_dimension_changes(spark, folder):
     t0 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
-    versions = [(1, 1001, "tan", 0, 22, "A", t0), (2, 1002, "bing", 1, 23, "B", t0),
-                (3, 1003, "shi", 2, 24, "C", t0), (4, 1004, "test", 3, 25, "D", t0),
-                (5, 1005, "eee", 0, 24, "E", arrival(2) + dt.timedelta(milliseconds=500)),
-                (6, 1002, "update", 1, 23, "B", arrival(2) + dt.timedelta(milliseconds=500))]
+    versions = [(1, 1001, "kiwi", 0, 22, "A", t0), (2, 1002, "lark", 1, 23, "B", t0),
+                (3, 1003, "moss", 2, 24, "C", t0), (4, 1004, "fern", 3, 25, "D", t0),
+                (5, 1005, "wren", 0, 24, "E", arrival(2) + dt.timedelta(milliseconds=500)),
+                (6, 1002, "renamed", 1, 23, "B", arrival(2) + dt.timedelta(milliseconds=500))]
     facts = [(i + 1, uid, "x", url, BASE_MS + t, 0, arrival(i + 1))
              for i, (uid, url, t) in enumerate([(1001, "aaa", 0), (1002, "bbb", 1000), (1005, "ccc", 3000),
                                                 (1002, "ddd", 4000), (1003, "eee", 5000)])]
     src = folder(click_events=facts, profile_versions=versions)
     names = [r.name for r in joins.lookup_user_profile(spark, src).orderBy("seq").collect()]
-    assert names == ["tan", "bing", "eee", "update", "shi"]
+    assert names == ["kiwi", "lark", "wren", "renamed", "moss"]
 
 
 def test_rule_matching_emits_previous_item(spark, folder):
-    items = clicks([("tan", "aaa", 0), ("tan", "bbb", 1000), ("tan", "ccc", 3000),
-                    ("tan", "ddd", 4000), ("tan", "eee", 5000)])
+    items = clicks([("kiwi", "aaa", 0), ("kiwi", "bbb", 1000), ("kiwi", "ccc", 3000),
+                    ("kiwi", "ddd", 4000), ("kiwi", "eee", 5000)])
     # arrivals: aaa, red, bbb, ccc, green, ddd, eee
     order = {1: 0, 2: 2, 3: 3, 4: 5, 5: 6}
     items = [r[:6] + (arrival(order[r[0]]),) for r in items]
-    rules = [(1, "tan", "red", arrival(1)), (2, "tan", "green", arrival(4))]
+    rules = [(1, "kiwi", "red", arrival(1)), (2, "kiwi", "green", arrival(4))]
     src = folder(click_events=items, rule_updates=rules)
     got = [(r.name, r.color) for r in joins.broadcast_rule_match(spark, src).orderBy("item_seq").collect()]
     assert got == [("bbb", "red"), ("ccc", "green"), ("ddd", "green")]

@@ -60,8 +60,9 @@ def test_ingest_and_enrich_survive_restart(spark, tmp_path):
     assert out["quarantine"].count() == click_line_quarantine(spark, folder).count()
     enriched = storage.enriched_click_load_into(spark, source, *enriched_at, max_files_per_trigger=1)
     from eventide.plans.joins import lookup_user_profile
-    reference = lookup_user_profile(spark, folder)
-    assert enriched.exceptAll(reference).count() == 0 and reference.exceptAll(enriched).count() == 0
+    expected_enriched = lookup_user_profile(spark, folder)
+    assert enriched.exceptAll(expected_enriched).count() == 0
+    assert expected_enriched.exceptAll(enriched).count() == 0
 
 
 def test_bucketed_table_places_equal_keys_together(spark, tmp_path):
