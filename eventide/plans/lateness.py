@@ -23,10 +23,12 @@ def watermark_trace(spark: SparkSession, source: str) -> DataFrame:
     return df.select("seq", "ts", "wm_before", "wm_after")
 
 
-def watermark_punctuated_trace(spark: SparkSession, source: str) -> DataFrame:
-    """Watermark moved only by marker rows: the hot user's clicks with an event time."""
+def watermark_punctuated_trace(spark: SparkSession, source: str,
+                               marker_user: str = "orbit_cat") -> DataFrame:
+    """Watermark moved only by marker rows: clicks of ``marker_user`` (by default the
+    busiest handle of the click stream) that carry an event time."""
     clicks = read_table(spark, source, "click_events")
-    marker = (F.col("user") == F.lit("orbit_cat")) & F.col("ts").isNotNull()
+    marker = (F.col("user") == F.lit(marker_user)) & F.col("ts").isNotNull()
     df = with_watermarks(clicks, "ts", delay_ms=0, extra_ms=1, marker=marker)
     return df.select("seq", "ts", "wm_before", "wm_after")
 
