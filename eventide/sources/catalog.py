@@ -18,6 +18,13 @@ def _columns_ddl(schema: str) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
 
+def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create database ``name`` if absent (optionally at ``location``) and make it current."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
+    spark.catalog.setCurrentDatabase(name)
+
+
 def ensure_table(spark: SparkSession, table: str, schema: str, location: str, fmt: str = "parquet",
                  bucket_by: tuple[str, int] | None = None) -> None:
     """Create ``table`` with ``schema`` at ``location`` unless it already exists.

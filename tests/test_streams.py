@@ -114,3 +114,22 @@ def test_source_watermark_is_inherited_by_views(spark, tmp_path):
              .groupBy(F.window(F.timestamp_millis("ts"), "1 hour").start.alias("ws"))
              .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert all(batch[ws] >= n for ws, n in emitted.items())
+
+
+def test_orc_load_and_database(spark, tmp_path):
+    from eventide.sources.catalog import describe_table, ensure_database, ensure_table
+
+    folder = data_dir("sf0.001")
+    out = storage.resumable_click_load_into(spark, folder, str(tmp_path / "orc"), str(tmp_path / "ck"),
+                                            fmt="orc")
+    assert out.count() == read_table(spark, folder, "click_events").count()
+    assert any(f.endswith(".orc") for f in os.listdir(tmp_path / "orc"))
+    current = spark.catalog.currentDatabase()
+    try:
+        ensure_database(spark, "eventide_test_db", str(tmp_path / "db"))
+        ensure_table(spark, "t1", "a bigint, b string", str(tmp_path / "db" / "t1"))
+        meta = describe_table(spark, "t1")
+        assert [r.tableName for r in meta["tables"]] == ["t1"]
+        assert [r.col_name for r in meta["columns"]][:2] == ["a", "b"]
+    finally:
+        spark.catalog.setCurrentDatabase(current)
