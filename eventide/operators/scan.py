@@ -70,19 +70,30 @@ def _numeric(col: Column, dtype: str) -> Column:
     return col.cast("double")
 
 
-def add_slices(df: DataFrame, lead: str, n_slices: int | None = None) -> DataFrame:
+def add_slices(df: DataFrame, lead: str, n_slices: int | None = None,
+               bounds: DataFrame | None = None) -> DataFrame:
     """Add ``_slice``: a dense, order-preserving bucket of column ``lead``.
 
     Bucket bounds are approximate quantiles of ``lead``; rows with equal
     ``lead`` always share a slice, so every slice is a contiguous range of
     any order that starts with ``lead``.  Nulls go to the first slice.
+
+    ``bounds`` (a one-column DataFrame on the same scale as ``lead``) takes
+    the quantiles from a cheap stand-in instead, such as a raw table column,
+    when ``df`` itself is expensive to compute: any increasing bounds give
+    exact results, the stand-in only has to spread the rows well.
     """
     from pyspark.ml.feature import Bucketizer
 
     n = n_slices or default_slices(df.sparkSession)
     dtype = dict(df.dtypes)[lead]
     numeric = df.withColumn("_lead_num", _numeric(F.col(lead), dtype))
-    splits = _split_points(numeric, n)
+    if bounds is None:
+        splits = _split_points(numeric, n)
+    else:
+        proxy = bounds.columns[0]
+        splits = _split_points(bounds.select(
+            _numeric(F.col(proxy), dict(bounds.dtypes)[proxy]).alias("_lead_num")), n)
     if len(splits) < 3:
         return df.withColumn(SLICE_COL, F.lit(0))
     bucketed = (Bucketizer(splits=splits, inputCol="_lead_num", outputCol="_slice_d",
@@ -146,13 +157,15 @@ def _combine(func: str, carry: Column, local: Column) -> Column:
 
 def ordered_scan(df: DataFrame, order: Sequence[str], aggs: Iterable[ScanAgg],
                  keys: Sequence[str] = (), lead: str | None = None,
-                 n_slices: int | None = None, sliced: bool = False) -> DataFrame:
+                 n_slices: int | None = None, sliced: bool = False,
+                 bounds: DataFrame | None = None) -> DataFrame:
     """Add running aggregates over ``order`` (optionally per ``keys``).
 
     ``order`` names the columns of an ascending order (nulls first); slices
     are cut on ``lead``, by default the first of them.  Pass ``sliced=True`` when ``df``
     already carries ``_slice`` from :func:`add_slices`, to reuse it across
-    several scans.
+    several scans, or ``bounds`` to cut slices from a cheap stand-in column
+    (see :func:`add_slices`).
     """
     aggs = list(aggs)
     if not all(isinstance(c, str) for c in order):
@@ -160,7 +173,7 @@ def ordered_scan(df: DataFrame, order: Sequence[str], aggs: Iterable[ScanAgg],
     forward_order = [F.col(c).asc_nulls_first() for c in order]
     backward_order = [F.col(c).desc_nulls_last() for c in order]
     if not sliced:
-        df = add_slices(df, lead or order[0], n_slices)
+        df = add_slices(df, lead or order[0], n_slices, bounds)
     keys = list(keys)
     if keys:
         # one struct key: never null itself, equal when all fields are equal

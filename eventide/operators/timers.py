@@ -45,7 +45,8 @@ def with_advances(df: DataFrame, ts: str = "ts", delay_ms: int = 0, extra_ms: in
 
 
 def fire_positions(rows: DataFrame, timer: Column, order: Sequence[str] = POS,
-                   inclusive: bool = False, stream: DataFrame | None = None) -> DataFrame:
+                   inclusive: bool = False, stream: DataFrame | None = None,
+                   bounds: DataFrame | None = None) -> DataFrame:
     """Add ``_timer`` and ``_fire``: the position (struct of ``order``) of the row
     whose watermark advance fires the timer set by each row; null when the
     input ends first.  ``rows`` must come from :func:`with_advances`.
@@ -53,14 +54,16 @@ def fire_positions(rows: DataFrame, timer: Column, order: Sequence[str] = POS,
     With ``inclusive`` the setting row's own advance can fire the timer (a
     timer set while handling a row fires on the watermark that follows it).
     ``stream`` is the full input from :func:`with_advances` when ``rows``
-    holds only the timer-setting rows.
+    holds only the timer-setting rows.  ``bounds`` is a cheap stand-in for
+    timer and watermark values (such as the raw event-time column) used to
+    cut the lookup into slices without computing ``rows`` twice.
     """
     rows = rows.withColumn("_timer", timer)
     pos_fields = [F.col(c) for c in order]
     advances = (rows if stream is None else stream).where(F.col("_adv")).select(
         F.col("wm_after"), *[F.col(c).alias(f"_p_{c}") for c in order])
     crossing = successor(rows.where(F.col("_timer").isNotNull()), "_timer", advances, "wm_after",
-                         payload=[f"_p_{c}" for c in order], out="_cross")
+                         payload=[f"_p_{c}" for c in order], out="_cross", bounds=bounds)
     joined = rows.join(crossing, on="_timer", how="left")
     cross_pos = F.struct(*[F.col(f"_cross._p_{c}").alias(c) for c in order])
     own = F.struct(*pos_fields)

@@ -72,7 +72,10 @@ def late_drop_window_count(spark: SparkSession, source: str) -> DataFrame:
     counts = (df.where(F.col("_class") == "on_time")
               .groupBy("user", "_ws", "_we").agg(F.count(F.lit(1)).alias("cnt"))
               .withColumn("_last", F.col("_we") - F.lit(1)))
-    closing = successor(counts, "_last", df, "wm_after", out="_closing")
+    # slices of the watermark axis are cut on the raw event times, which the
+    # watermark follows, so the watermark scan is not computed twice
+    closing = successor(counts, "_last", df, "wm_after", out="_closing",
+                        bounds=timed_clicks(spark, source).select("ts"))
     out = counts.join(closing, on="_last", how="left")
     return out.select("user", *window_columns(F.col("_ws"), F.col("_we"), with_time=False),
                       "cnt", F.col("_closing.wm_after").alias("closing_wm"))

@@ -24,7 +24,8 @@ def keyed_timer_firings(spark: SparkSession, source: str) -> DataFrame:
     watermark never reaches fire at the end of the input (null row).
     """
     rows = with_advances(timed_clicks(spark, source), "ts", delay_ms=0, extra_ms=1)
-    fired = fire_positions(rows, F.col("ts") + F.lit(1000))
+    fired = fire_positions(rows, F.col("ts") + F.lit(1000),
+                           bounds=timed_clicks(spark, source).select("ts"))
     return (fired.select("user", F.col("_timer").alias("timer_ms"),
                          F.col("_fire.seq").alias("fired_after_seq"))
             .distinct())
@@ -98,7 +99,8 @@ def window_early_fire(spark: SparkSession, source: str, size_ms: int = 5000,
     ticks = F.array(*[F.col("_ws") + F.lit(i) for i in range(0, size_ms, every_ms)],
                     F.col("_we") - F.lit(1))
     timers = first.withColumn("_tick", F.explode(ticks))
-    fired = fire_positions(timers, F.col("_tick"), inclusive=True, stream=rows)
+    fired = fire_positions(timers, F.col("_tick"), inclusive=True, stream=rows,
+                           bounds=timed_clicks(spark, source).select("ts"))
     counted = (fired.alias("f")
                .join(kept.select("user", "_ws", F.struct("arrived_at", "seq").alias("_pos")).alias("k"),
                      on=["user", "_ws"])
@@ -149,7 +151,8 @@ def periodic_count(spark: SparkSession, source: str, delay_ms: int = 3000) -> Da
     numbered = ordered_scan(numbered, ["pos"], [
         ScanAgg("_user_count", "count", F.lit(1), UPTO)], keys=["user"], sliced=True)
     rows = with_advances(numbered, "ts", delay_ms=0, extra_ms=1, order=("pos",), sliced=True)
-    fired = fire_positions(rows, F.col("ts") + F.lit(delay_ms), order=("pos",))
+    fired = fire_positions(rows, F.col("ts") + F.lit(delay_ms), order=("pos",),
+                           bounds=clicks.select("ts"))
     fired = fired.select("user", "pos", "ts", "_user_count",
                          F.col("_fire.pos").alias("_fpos")).persist()
     # the user's first row after the firing sets the next timer

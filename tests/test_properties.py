@@ -129,3 +129,16 @@ def test_lookup_strategies_agree(spark, scale, table, key, tie, columns):
     results = [rows_of_spark(versioned_lookup(facts, "arrived_at", versions, key, time_col, tie, columns,
                                               how="left", strategy=s)) for s in ("broadcast", "merge")]
     assert sorted(results[0], key=repr) == sorted(results[1], key=repr)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, scale=st.sampled_from([0, 1, 7]), keyed=st.booleans())
+def test_stand_in_bounds_never_change_results(spark, rows, scale, keyed):
+    data = [(i, k, t, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, k string, t long, v long")
+    stand_in = df.select((F.col("t") * scale).alias("s"))   # skewed or constant on purpose
+    aggs = [ScanAgg("mx", "max", F.col("v"), BEFORE), ScanAgg("sm", "sum", F.col("v"), UPTO),
+            ScanAgg("mn", "min", F.col("v"), AFTER), ScanAgg("ct", "count", F.col("v"), FROM)]
+    out = ordered_scan(df, ["t", "id"], aggs, keys=["k"] if keyed else [], n_slices=4, bounds=stand_in)
+    got = {r.id: (r.mx, r.sm, r.mn, r.ct) for r in out.collect()}
+    assert got == brute(data, keyed)

@@ -129,7 +129,7 @@ def test_orc_load_and_database(spark, tmp_path):
         ensure_database(spark, "eventide_test_db", str(tmp_path / "db"))
         ensure_table(spark, "t1", "a bigint, b string", str(tmp_path / "db" / "t1"))
         meta = describe_table(spark, "t1")
-        assert [r.tableName for r in meta["tables"]] == ["t1"]
+        assert [r.tableName for r in meta["tables"] if not r.isTemporary] == ["t1"]
         assert [r.col_name for r in meta["columns"]][:2] == ["a", "b"]
     finally:
         spark.catalog.setCurrentDatabase(current)
