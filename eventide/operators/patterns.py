@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from eventide.operators.scan import AFTER, BEFORE, UPTO, ScanAgg, ordered_scan
 
 
-def v_shapes(df: DataFrame, key: str, time_col: str, price: str) -> DataFrame:
-    """``(key, start_tstamp, bottom_tstamp, end_tstamp)`` for every V-shaped move."""
+def v_shapes(df: DataFrame, key: str, time_col: str, price: str,
+             bounds: DataFrame | None = None) -> DataFrame:
+    """``(key, start_tstamp, bottom_tstamp, end_tstamp)`` for every V-shaped move.
+
+    ``bounds`` is a cheap stand-in time column (for example the times before
+    removing repeated rows) for cutting the series into slices.
+    """
     near = ordered_scan(df, [time_col], [
         ScanAgg("_prev", "max", F.struct(F.col(time_col).alias("t"), F.col(price).alias("p")), BEFORE),
         ScanAgg("_next", "min", F.struct(F.col(time_col).alias("t"), F.col(price).alias("p")), AFTER),
-    ], keys=[key])
+    ], keys=[key], bounds=bounds)
     starts = near.withColumn(
         "_is_start", F.col("_prev").isNull() | (F.col(price) >= F.col("_prev.p")))
     runs = ordered_scan(starts, [time_col], [

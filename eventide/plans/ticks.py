@@ -11,8 +11,9 @@ from eventide.sources.tables import read_table
 def ticker_v_shape(spark: SparkSession, source: str) -> DataFrame:
     """V-shaped moves per symbol: a start, at least two falls, then a rise above the
     second-to-last fall.  Repeated identical ticks count once; none is dropped as late."""
-    ticks = read_table(spark, source, "ticks").dropDuplicates(["symbol", "rowtime"])
-    return v_shapes(ticks, "symbol", "rowtime", "price")
+    raw = read_table(spark, source, "ticks")
+    ticks = raw.dropDuplicates(["symbol", "rowtime"])
+    return v_shapes(ticks, "symbol", "rowtime", "price", bounds=raw.select("rowtime"))
 
 
 TICKER_V_SHAPE_SQL = """

@@ -157,7 +157,9 @@ def periodic_count(spark: SparkSession, source: str, delay_ms: int = 3000) -> Da
                          F.col("_fire.pos").alias("_fpos")).persist()
     # the user's first row after the firing sets the next timer
     asks = fired.where(F.col("_fpos").isNotNull()).withColumn("_after", F.col("_fpos") + 1)
-    following = successor(asks, "_after", fired, "pos", keys=["user"], out="_next")
+    # positions run 1..n evenly, so a plain range stands in for cutting slices
+    positions = spark.range(1, clicks.count() + 1)
+    following = successor(asks, "_after", fired, "pos", keys=["user"], out="_next", bounds=positions)
     pointers = (asks.join(following, on=["user", "_after"], how="left")
                 .select(F.col("pos").alias("node"), F.col("_next.pos").alias("nxt")))
     heads = fired.groupBy("user").agg(F.min("pos").alias("node"))
@@ -166,7 +168,7 @@ def periodic_count(spark: SparkSession, source: str, delay_ms: int = 3000) -> Da
     # the count at firing: the user's rows up to the firing position
     counted = asof(timers.withColumn("_at", F.coalesce("_fpos", F.lit(2**62))), "_at",
                    fired.select("user", "pos", "_user_count"), "pos", ["user"], ["_user_count"],
-                   out="_c")
+                   out="_c", bounds=positions)
     out = counted.select("user", (F.col("ts") + F.lit(delay_ms)).alias("timer_ms"),
                          F.col("_c._user_count").alias("cnt"))
     return out
