@@ -64,6 +64,10 @@ def top_n_changelog(df: DataFrame, partition: str, rank_key: Sequence[Column], a
              .agg(F.first("_prior").alias("_prior"))
              .withColumn("_prior", F.slice(F.sort_array("_prior"), 1, n)))
     rows = keyed.join(carry, on=[partition, SLICE_COL], how="left")
+    # a row can only enter if it beats the n-th best of everything before its
+    # slice; all others are dropped in the JVM before the Python walk
+    full = F.col("_prior").isNotNull() & (F.size("_prior") == n)
+    rows = rows.where(~full | (F.col("_rk") < F.element_at("_prior", n)["rk"]))
 
     out_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*columns).schema.fields)
     schema = f"{partition} {dict(df.dtypes)[partition]}, op string, {out_fields}"
