@@ -173,3 +173,84 @@ def test_early_firing_windows(spark, tmp_path_factory, events):
     got = [(r.user, r.ws, r.fire_ms - BASE_MS, r.fired_after_seq, r.cnt) for r in
            timers.window_early_fire(spark, src).withColumn("ws", F.unix_millis("window_start") - BASE_MS).collect()]
     assert sorted(got, key=repr) == sorted(fired, key=repr)
+
+
+@SETTINGS
+@given(events=EVENTS)
+def test_trailing_count_literal_rule(spark, tmp_path_factory, events):
+    src = _folder(spark, tmp_path_factory, events)
+    wm, seen, kept = None, [], []
+    for seq, (user, t) in enumerate(events, start=1):
+        triggered = [pt for pu, pt in seen if pu == user and wm is not None and pt <= wm]
+        if not triggered or t > max(triggered):
+            kept.append((seq, user, t))
+        seen.append((user, t))
+        wm = t if wm is None else max(wm, t)
+    expected = sorted((seq, user, t, sum(1 for _, u, x in kept if u == user and t - 5000 <= x <= t))
+                      for seq, user, t in kept)
+    got = sorted((r.seq, r.user, r.ts - BASE_MS, r.cnt) for r in timers.trailing_5s_click_count(spark, src).collect())
+    assert got == expected
+
+
+RULES = st.lists(st.tuples(st.sampled_from(["u1", "u2"]), st.sampled_from(["red", "green", None]),
+                           st.integers(0, 26)), max_size=6)
+
+
+@SETTINGS
+@given(events=EVENTS, rules=RULES)
+def test_rule_matching_literal(spark, tmp_path_factory, events, rules):
+    from eventide.plans import joins
+    from tables import arrival
+
+    items = clicks([(u, f"/p{i}", t) for i, (u, t) in enumerate(events)])
+    rule_rows = [(i + 1, shape, color, arrival(slot)) for i, (shape, color, slot) in enumerate(rules)]
+    src = write_tables(spark, str(tmp_path_factory.mktemp("rules")), click_events=items,
+                       rule_updates=rule_rows)
+    merged = sorted([(r[3], 0, r[0], "rule", r) for r in rule_rows] +
+                    [(c[6], 1, c[0], "item", c) for c in items], key=lambda x: x[:3])
+    rule_now, stored, expected = {}, {}, []
+    for _, _, _, kind, row in merged:
+        if kind == "rule":
+            rule_now[row[1]] = row
+            continue
+        shape = row[2]
+        if shape not in rule_now:
+            continue
+        if shape in stored:
+            prev = stored[shape]
+            expected.append((prev[0], shape, prev[3], prev[4], rule_now[shape][0], rule_now[shape][2]))
+        stored[shape] = row
+    got = [tuple(r) for r in joins.broadcast_rule_match(spark, src).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+CHANGES = st.lists(st.tuples(st.sampled_from(["+I", "-U", "+U", "-D", "+u", None]),
+                             st.sampled_from(["a", "b", "a ", None]),
+                             st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=20)
+
+
+@SETTINGS
+@given(changes=CHANGES)
+def test_upsert_changelog_literal(spark, tmp_path_factory, changes):
+    from eventide.plans import scores
+    from tables import arrival
+
+    rows = [(i + 1, op, name, score, arrival(i)) for i, (op, name, score) in enumerate(changes)]
+    src = write_tables(spark, str(tmp_path_factory.mktemp("changes")), score_changes=rows)
+    current, expected = {}, []
+    for seq, op, name, score, _ in rows:
+        if op not in ("+I", "+U", "-D") or name is None:
+            continue
+        if op == "-D":
+            if name in current:
+                expected.append((seq, 1, "-D", name, current.pop(name)))
+        elif name in current:
+            expected += [(seq, 1, "-U", name, current[name]), (seq, 2, "+U", name, score)]
+            current[name] = score
+        else:
+            expected.append((seq, 1, "+I", name, score))
+            current[name] = score
+    got = [tuple(r) for r in scores.upsert_score_changelog(spark, src).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    snapshot = sorted((tuple(r) for r in scores.upsert_score_snapshot(spark, src).collect()), key=repr)
+    assert snapshot == sorted(current.items(), key=repr)
