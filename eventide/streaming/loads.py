@@ -7,9 +7,11 @@ Two ways to make a stream's output exactly-once across stops and restarts:
   committed files, so a batch that is re-run after a crash replaces its
   uncommitted files instead of adding rows.
 * :func:`load_batches` runs arbitrary batch code per micro-batch
-  (``foreachBatch``) and writes each batch to its own folder
-  ``batch_id=<n>`` with overwrite.  A re-run batch has the same id and the
-  same input offsets, so it overwrites its own output.
+  (``foreachBatch``).  Every attempt of a batch writes to a new folder
+  ``batch_id=<n>/attempt=<id>``; once all outputs of the attempt are written,
+  a commit record names it.  A batch that is started again after a commit
+  is skipped, and readers (:func:`read_batches`) only read committed
+  attempts, so a retried batch never counts twice and nothing is deleted.
 
 Both keep progress in a checkpoint folder; starting again with the same
 checkpoint continues after the last committed batch.
@@ -17,12 +19,15 @@ checkpoint continues after the last committed batch.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+COMMITS = "_commits"
+
 
 def _trigger(writer, trigger: str | None):
     if trigger is None or trigger == "availableNow":
@@ -48,28 +53,64 @@ def load_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parque
     return _trigger(writer, trigger).start()
 
 
+def committed_attempt(spark: SparkSession, commits: str, batch_id: int) -> str | None:
+    """The attempt recorded as committed for ``batch_id``, if any."""
+    try:
+        rows = spark.read.parquet(commits).where(f"batch_id = {int(batch_id)}").select("attempt").take(1)
+    except Exception:
+        return None
+    return rows[0]["attempt"] if rows else None
+
+
+def commit_attempt(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> None:
+    """Record ``attempt`` as the committed output of ``batch_id`` (one small row)."""
+    (spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
+     .coalesce(1).write.mode("append").parquet(commits))
+
+
 def load_batches(stream: DataFrame, checkpoint: str,
                  outputs: Callable[[DataFrame], dict[str, DataFrame]], paths: dict[str, str],
                  fmt: str = "parquet", trigger: str | None = None) -> StreamingQuery:
-    """Run ``outputs(batch)`` per micro-batch and write each result idempotently.
+    """Run ``outputs(batch)`` per micro-batch and write each result exactly once.
 
-    ``outputs`` maps a batch to named DataFrames; each is written to
-    ``paths[name]/batch_id=<id>`` with overwrite, so retries never duplicate.
-    The batch is persisted while its outputs are written and released after.
+    ``outputs`` maps a batch to named DataFrames; each is written to a new
+    attempt folder under ``paths[name]``, committed in ``checkpoint/_commits``
+    when all are written.  The batch is persisted while its outputs are
+    written and released after.
     """
+    commits = f"{checkpoint.rstrip('/')}/{COMMITS}"
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if committed_attempt(spark, commits, batch_id) is not None:
+            return
+        attempt = uuid.uuid4().hex
         batch.persist()
         try:
             for name, out in outputs(batch).items():
-                out.write.mode("overwrite").format(fmt).save(f"{paths[name]}/batch_id={batch_id}")
+                out.write.format(fmt).save(f"{paths[name]}/batch_id={batch_id}/attempt={attempt}")
         finally:
             batch.unpersist()
+        commit_attempt(spark, commits, batch_id, attempt)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table written by :func:`load_batches` (all batches, without the batch column)."""
-    full = StructType.fromDDL(schema).add("batch_id", "long")
-    return spark.read.format(fmt).schema(full).load(path).drop("batch_id")
+def read_batches(spark: SparkSession, path: str, schema: str, checkpoint: str,
+                 fmt: str = "parquet") -> DataFrame:
+    """Read the committed attempts of a table written by :func:`load_batches`.
+
+    The commit records hold one row per micro-batch, so listing them on the
+    driver is bounded by the number of batches, not by the data.
+    """
+    full = StructType.fromDDL(schema)
+    commits = f"{checkpoint.rstrip('/')}/{COMMITS}"
+    try:
+        done = spark.read.parquet(commits).collect()
+    except Exception:
+        done = []
+    folders = [f"{path}/batch_id={r['batch_id']}/attempt={r['attempt']}" for r in done]
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.format(fmt).schema(full).load(folders)

@@ -82,9 +82,12 @@ def test_stream_watermark_trace_is_exact(spark, tmp_path):
     folder = data_dir("sf0.001")
     src = split_by_arrival(spark, folder, "click_events", str(tmp_path / "src"), parts=4)
     stream = stream_table(spark, src, "click_events", max_files_per_trigger=1)
-    out = str(tmp_path / "out")
-    trace_batches(stream, out, str(tmp_path / "state"), str(tmp_path / "ck"), delay_ms=2000).awaitTermination()
-    got = spark.read.parquet(out).select("seq", "ts", "wm_before", "wm_after")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ck")
+    trace_batches(stream, out, str(tmp_path / "state"), ckpt, delay_ms=2000).awaitTermination()
+    from eventide.sources.tables import SCHEMAS
+    from eventide.streaming.loads import read_batches
+    got = read_batches(spark, out, SCHEMAS["click_events"] + ", wm_before bigint, wm_after bigint",
+                       ckpt).select("seq", "ts", "wm_before", "wm_after")
     assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(watermark_trace(spark, folder)))
 
 

@@ -133,3 +133,16 @@ def test_orc_load_and_database(spark, tmp_path):
         assert [r.col_name for r in meta["columns"]][:2] == ["a", "b"]
     finally:
         spark.catalog.setCurrentDatabase(current)
+
+
+def test_only_committed_attempts_are_read(spark, tmp_path):
+    from eventide.streaming.loads import commit_attempt, committed_attempt, read_batches
+
+    table, ckpt = str(tmp_path / "t"), str(tmp_path / "ck")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    rows.write.parquet(f"{table}/batch_id=0/attempt=first")
+    rows.write.parquet(f"{table}/batch_id=0/attempt=second")     # a retried attempt
+    assert read_batches(spark, table, "k bigint, v string", ckpt).count() == 0
+    commit_attempt(spark, f"{ckpt}/_commits", 0, "second")
+    assert committed_attempt(spark, f"{ckpt}/_commits", 0) == "second"
+    assert sorted(r.k for r in read_batches(spark, table, "k bigint, v string", ckpt).collect()) == [1, 2]
