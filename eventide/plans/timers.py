@@ -14,6 +14,7 @@ from eventide.operators.lookup import asof, successor
 from eventide.operators.scan import BEFORE, UPTO, ScanAgg, ordered_scan
 from eventide.operators.timers import fire_positions, with_advances
 from eventide.plans.windows import timed_clicks
+from eventide.session import shared_dir
 
 
 def keyed_timer_firings(spark: SparkSession, source: str) -> DataFrame:
@@ -153,8 +154,10 @@ def periodic_count(spark: SparkSession, source: str, delay_ms: int = 3000) -> Da
     rows = with_advances(numbered, "ts", delay_ms=0, extra_ms=1, order=("pos",), sliced=True)
     fired = fire_positions(rows, F.col("ts") + F.lit(delay_ms), order=("pos",),
                            bounds=clicks.select("ts"))
+    # read several times below: computed once and kept in the shared folder
+    shared_dir(spark)
     fired = fired.select("user", "pos", "ts", "_user_count",
-                         F.col("_fire.pos").alias("_fpos")).persist()
+                         F.col("_fire.pos").alias("_fpos")).checkpoint(eager=True)
     # the user's first row after the firing sets the next timer
     asks = fired.where(F.col("_fpos").isNotNull()).withColumn("_after", F.col("_fpos") + 1)
     # positions run 1..n evenly, so a plain range stands in for cutting slices
