@@ -13,7 +13,9 @@ from eventide.operators.lookup import successor
 from eventide.operators.watermarks import lateness_class, with_watermarks
 from eventide.operators.windows import tumble, window_columns
 from eventide.plans.windows import HOUR, SECOND, timed_clicks
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.loads import read_batches
+from eventide.streaming.watermarks import trace_batches
 
 
 def watermark_trace(spark: SparkSession, source: str) -> DataFrame:
@@ -218,3 +220,24 @@ SOURCE_WATERMARK_INHERIT_SQL = """
 SELECT seq, "user", score, make_timestamp(ts * 1000) AS event_time,
   max(ts - 1) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS source_watermark
 FROM user_scores"""
+
+
+def late_data_audit_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """:func:`late_data_audit` on a stream of clicks, with the exact per-row watermark.
+
+    Every micro-batch classifies its rows with the watermark carried over
+    from the previous batch and appends per-hour counts; the audit is the
+    sum of those counts.  Clicks must arrive in arrival order.
+    """
+    def classify(marked: DataFrame) -> DataFrame:
+        framed = tumble(marked, "ts", HOUR).withColumn(
+            "_class", lateness_class(F.col("wm_before"), F.col("_we"), 10 * 60 * SECOND))
+        return framed.groupBy("_ws").agg(
+            *[F.count(F.when(F.col("_class") == c, 1)).alias(c) for c in ("on_time", "late", "dropped")])
+
+    stream = stream_table(spark, source, "click_events", max_files_per_trigger).where(F.col("ts").isNotNull())
+    trace_batches(stream, out, f"{checkpoint}/state", checkpoint, shape=classify).awaitTermination()
+    parts = read_batches(spark, out, "_ws bigint, on_time bigint, late bigint, dropped bigint", checkpoint)
+    totals = parts.groupBy("_ws").agg(*[F.sum(c).alias(c) for c in ("on_time", "late", "dropped")])
+    return totals.select(F.timestamp_millis("_ws").alias("window_start"), "on_time", "late", "dropped")

@@ -12,6 +12,7 @@ order).
 from __future__ import annotations
 
 import uuid
+from typing import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,14 @@ def _carry(spark, state: str, commits: str, batch_id: int):
 
 def trace_batches(stream: DataFrame, out: str, state: str, checkpoint: str, ts: str = "ts",
                   delay_ms: int = 0, extra_ms: int = 1, order: tuple[str, ...] = ("arrived_at", "seq"),
-                  trigger_available_now: bool = True):
+                  trigger_available_now: bool = True,
+                  shape: Callable[[DataFrame], DataFrame] | None = None):
     """Write every row of ``stream`` with its exact ``wm_before`` / ``wm_after`` under ``out``.
 
-    Read the result with :func:`eventide.streaming.loads.read_batches`
-    (``out``, the stream's schema plus the two watermark columns,
-    ``checkpoint``).
+    ``shape`` turns each marked micro-batch into what is written (for
+    example lateness classes counted per window); by default the rows
+    themselves are written.  Read the result with
+    :func:`eventide.streaming.loads.read_batches`.
     """
     commits = f"{checkpoint.rstrip('/')}/_commits"
 
@@ -53,7 +56,7 @@ def trace_batches(stream: DataFrame, out: str, state: str, checkpoint: str, ts:
         marked = marked.drop("_slice").persist()
         attempt = uuid.uuid4().hex
         try:
-            marked.write.parquet(f"{out}/batch_id={batch_id}/attempt={attempt}")
+            (shape(marked) if shape else marked).write.parquet(f"{out}/batch_id={batch_id}/attempt={attempt}")
             top = marked.agg(F.max("wm_after").alias("wm")).first()["wm"]
             ended = carried if top is None else (top if carried is None else max(top, carried))
             spark.createDataFrame([(ended,)], "wm bigint").coalesce(1).write.parquet(

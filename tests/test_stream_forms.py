@@ -149,3 +149,12 @@ def test_bucketed_table_streams_snapshot_then_appends(spark, tmp_path):
          .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.table("lake_rows").count() == read_table(spark, folder, "click_events").count()
+
+
+def test_stream_late_data_audit_is_exact(spark, tmp_path):
+    from eventide.plans.lateness import late_data_audit, late_data_audit_stream
+
+    folder = data_dir("sf0.001")
+    src = split_by_arrival(spark, folder, "click_events", str(tmp_path / "src"), parts=4)
+    got = late_data_audit_stream(spark, src, str(tmp_path / "out"), str(tmp_path / "ck"), max_files_per_trigger=1)
+    assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(late_data_audit(spark, folder)))
