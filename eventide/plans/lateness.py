@@ -241,3 +241,30 @@ def late_data_audit_stream(spark: SparkSession, source: str, out: str, checkpoin
     parts = read_batches(spark, out, "_ws bigint, on_time bigint, late bigint, dropped bigint", checkpoint)
     totals = parts.groupBy("_ws").agg(*[F.sum(c).alias(c) for c in ("on_time", "late", "dropped")])
     return totals.select(F.timestamp_millis("_ws").alias("window_start"), "on_time", "late", "dropped")
+
+
+def event_time_lag_by_hour(spark: SparkSession, source: str) -> DataFrame:
+    """Per hour of arrival: how far event time trails arrival, to choose a watermark delay.
+
+    ``clicks`` and ``timed`` (with an event time) per arrival hour, the
+    largest lag (arrival minus event time, ms) and how many clicks lag by
+    more than 2 s, 1 min and 1 h.  One aggregation, combined per task before
+    the shuffle.
+    """
+    clicks = read_table(spark, source, "click_events")
+    lag = F.unix_millis("arrived_at") - F.col("ts")
+    hour = F.unix_millis("arrived_at") - F.pmod(F.unix_millis("arrived_at"), F.lit(HOUR))
+    agg = clicks.groupBy(hour.alias("_h")).agg(
+        F.count(F.lit(1)).alias("clicks"), F.count("ts").alias("timed"), F.max(lag).alias("max_lag_ms"),
+        *[F.count(F.when(lag > limit, 1)).alias(name)
+          for name, limit in (("over_2s", 2 * SECOND), ("over_1min", 60 * SECOND), ("over_1h", HOUR))])
+    return agg.select(F.timestamp_millis("_h").alias("arrival_hour"), "clicks", "timed", "max_lag_ms",
+                      "over_2s", "over_1min", "over_1h")
+
+
+EVENT_TIME_LAG_BY_HOUR_SQL = """
+WITH c AS (SELECT epoch_us(arrived_at) // 1000 AS a, ts FROM click_events)
+SELECT make_timestamp((a - a % 3600000) * 1000) AS arrival_hour, count(*) AS clicks, count(ts) AS timed,
+       max(a - ts) AS max_lag_ms, count(*) FILTER (WHERE a - ts > 2000) AS over_2s,
+       count(*) FILTER (WHERE a - ts > 60000) AS over_1min, count(*) FILTER (WHERE a - ts > 3600000) AS over_1h
+FROM c GROUP BY a - a % 3600000"""
