@@ -226,3 +226,25 @@ def test_rule_matching_emits_previous_item(spark, folder):
     src = folder(click_events=items, rule_updates=rules)
     got = [(r.name, r.color) for r in joins.broadcast_rule_match(spark, src).orderBy("item_seq").collect()]
     assert got == [("bbb", "red"), ("ccc", "green"), ("ddd", "green")]
+
+
+def test_declared_watermark_next_window(spark, folder):
+    src = folder(click_events=_times([0, 1000, 3000, 4000, 5000, 2000, 6000, 11000]))
+    got = {ms(r.window_start): r.cnt for r in windows.tumble_click_count(spark, src).collect()}
+    assert got[0] == 5 and got[5000] == 2
+
+
+def test_schemas_rename_reorder_and_upper(spark):
+    from pyspark.sql import functions as F
+
+    from eventide.sources.files import apply_schema, insert_by_position
+
+    pairs = spark.createDataFrame([(12, "Alice"), (0, "Bob")], "f0 bigint, f1 string")
+    assert [tuple(r) for r in insert_by_position(pairs, ["id", "name"]).collect()] == [(12, "Alice"), (0, "Bob")]
+    scores = spark.createDataFrame([("Alice", 4, 1000), ("Bob", 6, 1001), ("Alice", 10, 1002)],
+                                   "name string, score int, event_time bigint")
+    typed = apply_schema(scores.select("event_time", "score", "name"), "name string, score bigint, event_time bigint")
+    assert typed.dtypes == [("name", "string"), ("score", "bigint"), ("event_time", "bigint")]
+    assert [r.name for r in typed.collect()] == ["Alice", "Bob", "Alice"]
+    names = spark.createDataFrame([("Alice",), ("Bob",), ("John",)], "f0 string")
+    assert [r[0] for r in names.select(F.upper("f0")).collect()] == ["ALICE", "BOB", "JOHN"]
