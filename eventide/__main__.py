@@ -48,7 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     available = jobs()
     if args.list:
-        print("\n".join(sorted(available)))
+        width = max(len(name) for name in available)
+        for name in sorted(available):
+            summary = (available[name].__doc__ or "").strip().splitlines()[:1]
+            print(f"{name:<{width}}  {summary[0] if summary else ''}")
         return 0
     if args.job not in available or not args.folder:
         parser.error(f"give a job ({', '.join(sorted(available)[:5])}, ...) and a folder")
