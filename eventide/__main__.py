@@ -17,12 +17,14 @@ import inspect
 import pkgutil
 import sys
 
+from pyspark.sql import DataFrame
+
 import eventide.plans
 from eventide.session import build_session
 
 
 def jobs() -> dict[str, object]:
-    """Every job of :mod:`eventide.plans` callable as ``job(spark, folder)``."""
+    """Every job of :mod:`eventide.plans` callable as ``job(spark, folder)`` returning a DataFrame."""
     found = {}
     for info in pkgutil.iter_modules(eventide.plans.__path__):
         module = importlib.import_module(f"eventide.plans.{info.name}")
@@ -31,7 +33,8 @@ def jobs() -> dict[str, object]:
                 continue
             params = list(inspect.signature(fn).parameters.values())
             required = [p for p in params if p.default is inspect.Parameter.empty]
-            if [p.name for p in required] == ["spark", "source"]:
+            returns = inspect.signature(fn).return_annotation
+            if [p.name for p in required] == ["spark", "source"] and returns in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 
