@@ -30,9 +30,11 @@ CIRCLE = 1 << 20
 ROWS, BANDS = 4, 32
 SHINGLE_WORDS = 5
 SIMILARITY = (75, 100)
-#: Least share of equal signature coordinates at which two nodes are compared in
-#: full: 3.4 standard deviations below the similarity that makes a link.
-CLOSE = 0.62
+#: Candidates still apart are compared by longer signatures first. They are read in
+#: full from this share of equal coordinates on: 3.4 standard deviations below the
+#: similarity that makes a link.
+LONG = 512
+CLOSE = 0.685
 #: Nodes of one band that are paired within one task at a time.
 BLOCK = 2048
 _SLICE = 256
@@ -42,13 +44,14 @@ _SLICE = 256
 def _ranks() -> np.ndarray:
     """Row ``p`` holds the ranks met from position ``p`` on as the circle turns."""
     ranks = np.random.default_rng(20).permutation(CIRCLE).astype(np.uint32)
-    return np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[:ROWS * BANDS]]), ROWS * BANDS)
+    return np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[:LONG]]), LONG)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, coordinates: int = ROWS * BANDS) -> np.ndarray:
     """Circulant MinHash signature of a non-empty set of shingle hashes."""
+    ranks = _ranks()[:, :coordinates]
     positions = ((shingles >> np.uint64(20)) & np.uint64(CIRCLE - 1)).astype(np.int64)
-    least = [_ranks()[positions[i:i + _SLICE]].min(axis=0) for i in range(0, len(positions), _SLICE)]
+    least = [ranks[positions[i:i + _SLICE]].min(axis=0) for i in range(0, len(positions), _SLICE)]
     return least[0] if len(least) == 1 else np.minimum.reduce(least)
 
 
@@ -72,7 +75,7 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
 
 
 def _sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per document: size and identity of its shingle set, band keys and a short signature."""
+    """Per document: size and identity of its shingle set, and band keys."""
 
     def sketch(batches):
         for batch in batches:
@@ -80,19 +83,29 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             sums = [int(s.sum().view(np.int64)) if len(s) else 0 for s in sets]
             others = [int(np.bitwise_xor.reduce(mix(s)).view(np.int64)) if len(s) else 0 for s in sets]
             filled = [i for i, s in enumerate(sets) if len(s)]
-            bands, short = [None] * len(sets), [None] * len(sets)
+            bands = [None] * len(sets)
             if filled:
-                signatures = np.stack([signature(sets[i]) for i in filled])
-                for i, keys, own in zip(filled, band_keys(signatures), signatures.astype(np.uint16), strict=True):
-                    bands[i], short[i] = keys, own.tobytes()
+                for i, keys in zip(filled, band_keys(np.stack([signature(sets[i]) for i in filled])), strict=True):
+                    bands[i] = keys
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums, pa.int64()),
-                 pa.array(others, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(short, pa.binary())],
-                names=["doc", "n_shingles", "set_sum", "set_mix", "bands", "signature"])
+                 pa.array(others, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc", "n_shingles", "set_sum", "set_mix", "bands"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
-        sketch, f"doc {kind}, n_shingles bigint, set_sum bigint, set_mix bigint, bands array<bigint>, signature binary")
+        sketch, f"doc {kind}, n_shingles bigint, set_sum bigint, set_mix bigint, bands array<bigint>")
+
+
+def _signatures(texts: DataFrame) -> DataFrame:
+    """The long signatures of texts with words, two bytes a coordinate."""
+
+    def sign(batches):
+        for batch in batches:
+            signed = [signature(s, LONG).astype(np.uint16).tobytes() for s in shingle_sets(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signed, pa.binary())], names=["doc", "signature"])
+
+    return texts.select("doc", "text").mapInArrow(sign, f"doc {texts.schema['doc'].dataType.simpleString()}, signature binary")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -114,17 +127,17 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         confirm, f"a {kind}, b {kind}").distinct()
 
 
-def _apart(members: DataFrame) -> DataFrame:
+def _apart(members: DataFrame, signatures: DataFrame) -> DataFrame:
     """Pairs of close nodes that share a band but not yet a label.
 
-    ``members`` holds ``key``, ``band``, ``doc``, ``label`` and ``signature``.
+    ``members`` holds ``key``, ``band``, ``doc`` and ``label``.
     A large band is dealt to cells of two blocks each, so no task holds all of
     it.  A pair comes from the first band that it shares.
     """
     mixed = members.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("least"),
                                        F.max("label").alias("most")).where("least <> most").select("key", "n")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = members.join(mixed, "key").withColumn("block", F.pmod(F.xxhash64("doc"), blocks).cast("int")).withColumn(
+    dealt = members.join(mixed, "key").join(signatures, "doc").withColumn("block", F.pmod(F.xxhash64("doc"), blocks).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     cells = dealt.groupBy("key", "band", F.least("block", "other").alias("low"),
                           F.greatest("block", "other").alias("high")).agg(
@@ -137,7 +150,7 @@ def _apart(members: DataFrame) -> DataFrame:
             within = (batch.column(1).to_numpy() == batch.column(2).to_numpy())
             fields = lists.flatten().flatten()
             labels, blocks = fields[1].to_numpy(zero_copy_only=False), fields[3].to_numpy()
-            signatures = np.frombuffer(b"".join(fields[2].to_pylist()), dtype=np.uint16).reshape(-1, ROWS * BANDS)
+            signatures = np.frombuffer(b"".join(fields[2].to_pylist()), dtype=np.uint16).reshape(-1, LONG)
             cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
             left, right = [], []
             for cell, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
@@ -146,10 +159,10 @@ def _apart(members: DataFrame) -> DataFrame:
                     others = i + 1 + np.flatnonzero((label[i + 1:] != label[i])
                                                     & (within[cell] | (block[i + 1:] != block[i])))
                     if len(others):
-                        equal = own[others] == own[i]
-                        near = np.flatnonzero(equal.mean(axis=1) >= CLOSE)
-                        shared = equal[near].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
-                        near = others[near[shared == bands[cell]]]
+                        banded = own[others, :ROWS * BANDS] == own[i, :ROWS * BANDS]
+                        shared = banded.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+                        near = others[shared == bands[cell]]
+                        near = near[(own[near] == own[i]).mean(axis=1) >= CLOSE]
                         left.append(np.full(len(near), a + i))
                         right.append(a + near)
             left, right = (np.concatenate([np.zeros(0, dtype=np.int64), *x]) for x in (left, right))
@@ -187,8 +200,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = smallest_reachable(links)
     label = F.coalesce("label", "doc").alias("label")
     members = bands.join(labels, F.col("doc") == F.col("node"), "left").select("key", "band", "doc", label)
-    members = members.join(nodes.select("doc", "signature"), "doc")
-    more = staged(_confirmed(_apart(members), texts), "links")
+    signatures = _signatures(texts).dropDuplicates(["doc"])
+    more = staged(_confirmed(_apart(members, signatures), texts), "links")
     if more.take(1):
         labels = smallest_reachable(links.union(more))
 
