@@ -18,6 +18,9 @@ import pyarrow as pa
 RUN_BYTES = 1 << 20
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes of words made of letters only: ASCII letters and all bytes of other characters.
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -86,13 +89,17 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def words_of(texts: Texts) -> Words:
-    """Hash, position and text of every word of a run."""
+def words_of(texts: Texts, inside: np.ndarray = ~_SPACES, stem: int | None = None) -> Words:
+    """Hash, position and text of every word of a run.
+
+    ``inside`` tells which bytes words are made of.  With ``stem``, only so
+    many bytes from the start of a word count for its hash.
+    """
     data, offsets = texts.data, texts.offsets
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return Words(none.astype(np.uint64), none, none, np.zeros(len(offsets), dtype=np.int64))
-    inside = ~_SPACES[data]
+    inside = inside[data]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     before = np.empty_like(inside)
     before[0], before[1:] = False, inside[:-1]
@@ -107,7 +114,8 @@ def words_of(texts: Texts) -> Words:
     total = np.empty(len(data) + 1, dtype=np.uint64)
     total[0] = 0
     np.cumsum(_byte_values()[data] * powers[:len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    last = ends if stem is None else np.minimum(ends, starts + stem)
+    hashes = mix((total[last] - total[starts]) * inverse[starts] + (last - starts).astype(np.uint64))
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
