@@ -24,7 +24,6 @@ slice, so broadcasting it is bounded by the slice count, not by the data.
 
 from __future__ import annotations
 
-from collections import OrderedDict
 from dataclasses import dataclass
 from typing import Iterable, Sequence
 
@@ -102,28 +101,14 @@ def add_slices(df: DataFrame, lead: str, n_slices: int | None = None,
     return bucketed.withColumn(SLICE_COL, F.col("_slice_d").cast("int")).drop("_lead_num", "_slice_d")
 
 
-_SPLITS: OrderedDict = OrderedDict()
-_SPLITS_KEPT = 256
-
-
 def _split_points(numeric: DataFrame, n: int) -> list[float]:
     """Bucket bounds for ``n`` slices of ``_lead_num``, from approximate quantiles.
 
-    Bounds only balance the slices; any increasing bounds give exact
-    results.  They are therefore remembered per input plan for the session,
-    so repeated jobs over the same data skip the quantile pass.
+    Bounds only balance the slices; any increasing bounds give exact results.
     """
-    key = (numeric.select("_lead_num").semanticHash(), n)
-    if key in _SPLITS:
-        _SPLITS.move_to_end(key)
-        return _SPLITS[key]
     probs = [i / n for i in range(1, n)]
     bounds = numeric.approxQuantile("_lead_num", probs, 1.0 / (4 * n)) if n > 1 else []
-    splits = [float("-inf")] + sorted({b for b in bounds if b is not None}) + [float("inf")]
-    _SPLITS[key] = splits
-    if len(_SPLITS) > _SPLITS_KEPT:
-        _SPLITS.popitem(last=False)
-    return splits
+    return [float("-inf")] + sorted({b for b in bounds if b is not None}) + [float("inf")]
 
 
 def _frame(forward, backward, frame: str):

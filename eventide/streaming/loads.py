@@ -22,6 +22,7 @@ from __future__ import annotations
 import uuid
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -53,13 +54,21 @@ def load_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parque
     return _trigger(writer, trigger).start()
 
 
-def committed_attempt(spark: SparkSession, commits: str, batch_id: int) -> str | None:
-    """The attempt recorded as committed for ``batch_id``, if any."""
+def recorded(spark: SparkSession, commits: str) -> DataFrame | None:
+    """The commit records, or None before the first one; records that cannot be read are an error."""
     try:
-        rows = spark.read.parquet(commits).where(f"batch_id = {int(batch_id)}").select("attempt").take(1)
-    except Exception:
+        return spark.read.schema("batch_id bigint, attempt string").parquet(commits)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return rows[0]["attempt"] if rows else None
+
+
+def committed_attempt(spark: SparkSession, commits: str, batch_id: int) -> str | None:
+    """The attempt recorded as committed for ``batch_id``, if any."""
+    done = recorded(spark, commits)
+    row = done.where(f"batch_id = {int(batch_id)}").first() if done else None
+    return row["attempt"] if row else None
 
 
 def commit_attempt(spark: SparkSession, commits: str, batch_id: int, attempt: str) -> None:
@@ -106,11 +115,8 @@ def read_batches(spark: SparkSession, path: str, schema: str, checkpoint: str,
     """
     full = StructType.fromDDL(schema)
     commits = f"{checkpoint.rstrip('/')}/{COMMITS}"
-    try:
-        done = spark.read.parquet(commits).collect()
-    except Exception:
-        done = []
-    folders = [f"{path}/batch_id={r['batch_id']}/attempt={r['attempt']}" for r in done]
+    done = recorded(spark, commits)
+    folders = [f"{path}/batch_id={r['batch_id']}/attempt={r['attempt']}" for r in (done.collect() if done else [])]
     if not folders:
         return spark.createDataFrame([], full)
     return spark.read.format(fmt).schema(full).load(folders)

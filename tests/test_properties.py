@@ -117,7 +117,7 @@ def test_v_shapes_match_brute_force(spark, prices):
     ("profile_versions", "user_id", ["version_id"], ["name", "sex", "age", "address"]),
     ("rule_updates", "shape", ["rule_id"], ["rule_id", "color"]),
 ])
-def test_lookup_strategies_agree(spark, scale, table, key, tie, columns):
+def test_lookup_finds_the_version_in_force(spark, scale, table, key, tie, columns):
     from eventide.operators.joins import versioned_lookup
     from eventide.sources.tables import read_table
 
@@ -126,9 +126,14 @@ def test_lookup_strategies_agree(spark, scale, table, key, tie, columns):
         F.col(key).isNotNull())
     versions = read_table(spark, folder, table)
     time_col = "changed_at" if table == "profile_versions" else "arrived_at"
-    results = [rows_of_spark(versioned_lookup(facts, "arrived_at", versions, key, time_col, tie, columns,
-                                              how="left", strategy=s)) for s in ("broadcast", "merge")]
-    assert sorted(results[0], key=repr) == sorted(results[1], key=repr)
+    found = versioned_lookup(facts.select("seq", key, "arrived_at"), "arrived_at", versions, key, time_col, tie,
+                             [*tie, *(c for c in columns if c not in tie)], how="left")
+    history = {}
+    for v in versions.select(key, time_col, *tie).collect():
+        history.setdefault(v[0], []).append((v[1], v[2]))
+    expected = {f["seq"]: max((v for v in history.get(f[key], []) if v[0] <= f["arrived_at"]), default=(None, None))[1]
+                for f in facts.select("seq", key, "arrived_at").collect()}
+    assert {r["seq"]: r[tie[0]] for r in found.collect()} == expected
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
