@@ -13,14 +13,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import read_corpus, staged
-from eventide.llm.text import LETTERS, text_runs, words_of
+from eventide.llm.text import LETTERS, Texts, Words, text_runs, words_of
 
 KINDS = ("email", "ip", "card", "phone")
 #: What masked passages are generalised to.
@@ -114,39 +116,66 @@ def _surroundings(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(look, "entity bigint, context bigint, terms array<bigint>")
 
 
-def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where texts hold one of the terms: ``row``, ``id``, ``term``, ``start``, ``end``.
-
-    Tasks know the terms by a filter of fixed size; the join then drops what
-    only looked alike.
-    """
+def _slots(terms: DataFrame) -> Broadcast:
+    """A filter of fixed size by which tasks know the terms."""
     slot = F.pmod(F.col("term"), F.lit(_FILTER)).cast("int").alias("slot")
     filled = np.zeros(_FILTER, dtype=bool)
     filled[terms.select(slot).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    filled = docs.sparkSession.sparkContext.broadcast(np.packbits(filled))
+    return terms.sparkSession.sparkContext.broadcast(np.packbits(filled))
+
+
+def _known_words(column: pa.Array, slots: Broadcast) -> Iterator[tuple[Texts, Words, np.ndarray, np.ndarray]]:
+    """Run by run: the texts, their words, which of these pass the filter, and the text of each of those.
+
+    Words inside personal data do not count.
+    """
+    known = np.unpackbits(slots.value).astype(bool)
+    texts = [_blanked(t, find_personal_data(t)) if t else "" for t in column.to_pylist()]
+    for run in text_runs(pa.array(texts, pa.string())):
+        words = words_of(run, LETTERS)
+        at = np.flatnonzero(known[words.hashes.view(np.int64) % _FILTER])
+        yield run, words, at, np.searchsorted(words.bounds, at, side="right") - 1
+
+
+def _text_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """How many texts hold each of the terms, summed up within tasks first: ``term``, ``term_texts``."""
+    slots = _slots(terms)
+
+    def count(batches):
+        for batch in batches:
+            for _, words, at, owner in _known_words(batch.column(0), slots):
+                found, number = np.unique(words.hashes[at], return_inverse=True)
+                width = max(len(found), 1)
+                once = np.unique(owner * width + number) % width
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(np.bincount(once, minlength=len(found)))], names=["term", "n"])
+
+    found = docs.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("term_texts"))
+    return found.join(terms, "term", "left_semi")
+
+
+def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where texts hold one of the terms: ``id``, ``term``, ``start``, ``end``.
+
+    The join drops what only passed the filter.
+    """
+    slots = _slots(terms)
     kind = docs.schema["id"].dataType.simpleString()
 
     def find(batches):
-        known = np.unpackbits(filled.value).astype(bool)
         for batch in batches:
-            texts = [_blanked(t, find_personal_data(t)) if t else "" for t in batch.column(2).to_pylist()]
             parts = [[np.zeros(0, dtype=np.int64)] for _ in range(4)]
-            for run in text_runs(pa.array(texts, pa.string())):
-                words = words_of(run, LETTERS)
-                at = np.flatnonzero(known[words.hashes.view(np.int64) % _FILTER])
-                owner = np.searchsorted(words.bounds, at, side="right") - 1
+            for run, words, at, owner in _known_words(batch.column(1), slots):
                 points = np.concatenate([[0], np.cumsum((run.data & 0xC0) != 0x80)])
                 begin = points[run.offsets[owner]]
                 for part, values in zip(parts, (run.first + owner, words.hashes[at].view(np.int64),
                                                 points[words.starts[at]] - begin, points[words.ends[at]] - begin), strict=True):
                     part.append(values)
             owner, *values = (pa.array(np.concatenate(p)) for p in parts)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), batch.column(1).take(owner), *values],
-                                             names=["row", "id", "term", "start", "end"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), *values], names=["id", "term", "start", "end"])
 
-    found = docs.withColumn("row", F.monotonically_increasing_id()).select("row", "id", "text").mapInArrow(
-        find, f"row bigint, id {kind}, term bigint, start bigint, end bigint")
-    return found.join(terms.select("term"), "term")
+    found = docs.select("id", "text").mapInArrow(find, f"id {kind}, term bigint, start bigint, end bigint")
+    return found.join(terms, "term", "left_semi")
 
 
 def revealing_terms(docs: DataFrame) -> DataFrame:
@@ -157,13 +186,12 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
         F.count("*").alias("together"), F.count_distinct("context").alias("contexts")).where(
         F.col("contexts") >= CONTEXTS)
     pairs = staged(pairs.join(entities, "entity"), "term-pairs")
-    found = staged(_occurrences(docs, pairs.select("term").distinct()), "term-places")
+    spread = _text_counts(docs, pairs.select("term").distinct())
     texts = docs.count()
-    spread = found.groupBy("term").agg(F.count_distinct("row").alias("term_texts"))
     told = F.log(F.col("together") / F.col("term_texts")) - F.log(F.col("entity_texts") / texts)
     telling = pairs.join(spread, "term").where(told >= -DISCLOSED * F.log(F.col("entity_texts") / texts)).where(
         F.col("entity_texts") < texts).select("term").distinct()
-    return found.join(telling, "term").select("id", "start", "end").distinct()
+    return _occurrences(docs, staged(telling, "terms")).select("id", "start", "end").distinct()
 
 
 def _term_spans(docs: DataFrame) -> DataFrame:

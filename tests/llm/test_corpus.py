@@ -116,6 +116,23 @@ def test_personal_data_is_found_and_masked(spark):
     assert mask(text, None) == "é mail <EMAIL> or 10.0.0.256 <IP>, <CARD> call <PHONE>."
 
 
+def test_patterns_equal_plain_regular_expressions():
+    plain = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), ("phone", r"\+[0-9][\x20().0-9-]+[0-9]")]
+
+    def holds(kind: str, text: str) -> bool:
+        if kind == "ip":
+            return all(int(part) <= 255 for part in text.split("."))
+        return kind == "email" or 9 <= len(re.findall("[0-9]", text)) <= 15
+
+    rng = random.Random(11)
+    for alphabet in ("a@.b-1", "12.30", "+12 (3)-", "a@.1+2 é"):
+        for _ in range(4000):
+            text = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40)))
+            expected = [(k, *m.span()) for k, p in plain for m in re.finditer(p, text) if holds(k, m[0])]
+            assert [s for s in find_personal_data(text) if s[0] != "card"] == expected, text
+
+
 def test_terms_that_reveal_an_entity(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, 12) + (" zorblatt ann@site.example " if i < 5 else " ") + sentence(rng, 12)) for i in range(200)]
