@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import SLICE_COL, add_slices
+from eventide.operators.scan import SLICE_COL, UPTO, ScanAgg, add_slices, ordered_scan
 
 
 def top_n(df: DataFrame, partition: Sequence[str | Column], order: Sequence[Column],
@@ -46,8 +46,10 @@ def top_n_changelog(df: DataFrame, partition: str, rank_key: Sequence[Column], a
     ``rank_key`` orders rows best first (ascending; negate to rank by a
     descending value) and must be total; ``arrival`` is the arrival order.
     A row that enters the top ``n`` emits ``+I`` for itself and, when the
-    top was full, ``-D`` for the row it pushes out.  Replaying the changelog
-    gives the final top ``n``.
+    top was full, ``-D`` for the row it pushes out.  ``position`` is the
+    causing row's place in the arrivals of its group and ``step`` (1 or 2) the
+    order of its changes; replayed in this order, the changelog gives the top
+    ``n`` after every row.
 
     A top-``n`` list is a mergeable summary, so arrivals are cut into slices:
     Spark computes each (group, slice)'s top ``n`` and the top ``n`` of all
@@ -56,6 +58,7 @@ def top_n_changelog(df: DataFrame, partition: str, rank_key: Sequence[Column], a
     group's slices are spread over tasks by the hash of (group, slice).
     """
     keyed = add_slices(df.withColumn("_rk", F.struct(*rank_key)), arrival[0], n_slices)
+    keyed = ordered_scan(keyed, arrival, [ScanAgg("position", "count", F.lit(1), UPTO)], keys=[partition], sliced=True)
     summary = top_n(keyed, [partition, SLICE_COL], [F.col("_rk").asc()], n, rank_col="_r")
     before = Window.partitionBy(partition).orderBy(SLICE_COL).rangeBetween(Window.unboundedPreceding, -1)
     entry = F.struct(F.col("_rk").alias("rk"), *[F.col(c) for c in columns])
@@ -70,7 +73,7 @@ def top_n_changelog(df: DataFrame, partition: str, rank_key: Sequence[Column], a
     rows = rows.where(~full | (F.col("_rk") < F.element_at("_prior", n)["rk"]))
 
     out_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*columns).schema.fields)
-    schema = f"{partition} {dict(df.dtypes)[partition]}, op string, {out_fields}"
+    schema = f"{partition} {dict(df.dtypes)[partition]}, position bigint, step int, op string, {out_fields}"
     key_fields = list(columns)
 
     def walk(batches):
@@ -91,14 +94,15 @@ def top_n_changelog(df: DataFrame, partition: str, rank_key: Sequence[Column], a
                     continue
                 state.append(item)
                 state.sort(key=lambda x: x[0])
-                out.append({partition: row[partition], "op": "+I", **item[1]})
+                cause = {partition: row[partition], "position": row["position"]}
+                out.append({**cause, "step": 1, "op": "+I", **item[1]})
                 if len(state) > n:
-                    out.append({partition: row[partition], "op": "-D", **state.pop()[1]})
-            yield pd.DataFrame(out, columns=[partition, "op", *key_fields])
+                    out.append({**cause, "step": 2, "op": "-D", **state.pop()[1]})
+            yield pd.DataFrame(out, columns=[partition, "position", "step", "op", *key_fields])
 
     ordered = (rows.repartition(partition, SLICE_COL)
                .sortWithinPartitions(partition, SLICE_COL, *arrival))
-    return ordered.select(partition, SLICE_COL, "_rk", "_prior", *key_fields).mapInPandas(walk, schema)
+    return ordered.select(partition, SLICE_COL, "position", "_rk", "_prior", *key_fields).mapInPandas(walk, schema)
 
 
 def _rank(rk) -> tuple:

@@ -18,8 +18,8 @@ slice holds about the same number of rows.  It then
 3. joins that carry back and combines it with the in-slice result.
 
 Only decomposable aggregates are allowed (max, min, sum, count), which is
-what makes step 2 exact.  The carry table of a global scan has one row per
-slice, so broadcasting it is bounded by the slice count, not by the data.
+what makes step 2 exact.  The windows have already placed the rows by key and
+slice, so the carry joins them where they are.
 """
 
 from __future__ import annotations
@@ -51,16 +51,9 @@ class ScanAgg:
     frame: str = UPTO
 
 
-MAX_SLICES = 65_536
-
-
 def default_slices(spark) -> int:
-    """Slices per scan: a few per shuffle partition, so that tasks stay busy.
-
-    Capped so that the quantile sketch, the split points held by the driver
-    and the broadcast carry table of a global scan stay small on any cluster.
-    """
-    return min(MAX_SLICES, max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    """Slices per scan: a few per shuffle partition, so that tasks stay busy."""
+    return max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _numeric(col: Column, dtype: str) -> Column:
@@ -187,8 +180,6 @@ def ordered_scan(df: DataFrame, order: Sequence[str], aggs: Iterable[ScanAgg],
         frame = (up if a.frame in (BEFORE, UPTO) else down).rowsBetween(Window.unboundedPreceding, -1)
         carries[f"_c_{a.name}"] = _AGGS[carry_func](f"_t_{a.name}").over(frame)
     carry = totals.withColumns(carries).select(*part, *carries.keys())
-    if not keys:
-        carry = F.broadcast(carry)   # one row per slice: bounded by n_slices
     joined = local.join(carry, on=part, how="left")
     out = joined.withColumns({
         a.name: _combine(a.func, F.col(f"_c_{a.name}"), F.col(f"_l_{a.name}")) for a in aggs})

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import split_tokens, split_words
-from eventide.operators.changelog import retract_sum
+from eventide.operators.changelog import retract_sum, retract_sum_changelog
 from eventide.operators.scan import UPTO, ScanAgg, ordered_scan
 from eventide.operators.transforms import connect, flat_map_tokens, map_partitions_with_lifecycle
 from eventide.operators.window_functions import window_apply as apply_per_window
 from eventide.operators.window_functions import window_reduce_all
+from eventide.plans.scores import TOTAL_CHANGES_SQL
 from eventide.sources.files import insert_by_position
 from eventide.sources.lines import feed, parse_click_lines, parse_score_lines
 from eventide.sources.tables import read_table, stream_table
@@ -185,6 +186,19 @@ def score_lines_to_totals(spark: SparkSession, source: str) -> DataFrame:
     return retract_sum(parsed.where(F.col("reason").isNull()), ["name"], "score")
 
 
+def score_lines_changelog(spark: SparkSession, source: str) -> DataFrame:
+    """Every change of the totals of :func:`score_lines_to_totals` as lines arrive."""
+    parsed = parse_score_lines(_lines(spark, source, "scores"))
+    return retract_sum_changelog(parsed.where(F.col("reason").isNull()), ["name"],
+                                 ["arrived_at", "seq", "op", "score"], "score")
+
+
+SCORE_LINES_CHANGELOG_SQL = """
+WITH f AS (SELECT seq, arrived_at, string_split(line, '|') AS p FROM raw_lines WHERE feed = 'scores'),
+s AS (SELECT seq, arrived_at, p[1] AS op, p[2] AS name, TRY_CAST(p[3] AS INTEGER) AS score FROM f
+      WHERE len(p) = 3 AND regexp_full_match(p[3], '[+-]?[0-9]+') AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL)""" + TOTAL_CHANGES_SQL
+
+
 def score_line_quarantine(spark: SparkSession, source: str) -> DataFrame:
     parsed = parse_score_lines(_lines(spark, source, "scores"))
     return parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason")

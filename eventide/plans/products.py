@@ -35,7 +35,8 @@ def streaming_top3_changelog(spark: SparkSession, source: str) -> DataFrame:
 
     Reports arrive in report-time order (ties by product id, name with nulls
     first, then sales);
-    each competes on its own.  Replaying the changelog per category leaves
+    each competes on its own.  ``position`` counts the reports of the category
+    and ``step`` the changes of one report.  Replaying the changelog leaves
     exactly :func:`top3_products_per_category`.
     """
     reports = read_table(spark, source, "product_reports").where(F.col("sales").isNotNull())
@@ -44,4 +45,4 @@ def streaming_top3_changelog(spark: SparkSession, source: str) -> DataFrame:
     changes = top_n_changelog(reports, "category", rank_key,
                               ["reported_at", "product_id", "product_name", "sales"], 3,
                               ["product_id", "product_name", "sales", "reported_at"])
-    return changes.select("category", "op", "product_id", "product_name", "sales", "reported_at")
+    return changes.select("category", "position", "step", "op", "product_id", "product_name", "sales", "reported_at")

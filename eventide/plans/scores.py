@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.aggregates import integer_weighted_mean
-from eventide.operators.changelog import (retract_sum, running_sum, running_sum_changelog,
+from eventide.operators.changelog import (retract_sum, retract_sum_changelog, running_sum, running_sum_changelog,
                                           upsert_changelog, upsert_latest)
 from eventide.operators.ranking import top_values_per_group
+from eventide.operators.scan import UPTO, ScanAgg, ordered_scan
 from eventide.sources.tables import read_table
 
 ARRIVAL = ["arrived_at", "seq"]
@@ -65,6 +66,20 @@ SCORE_GROUP_TOTALS_SQL = """
 SELECT "user", count(*) AS cnt, sum(score)::BIGINT AS total FROM user_scores GROUP BY "user\""""
 
 
+def score_group_updates(spark: SparkSession, source: str) -> DataFrame:
+    """Row count and score sum of the user of every row, as updated when the row arrives."""
+    scores = read_table(spark, source, "user_scores")
+    return ordered_scan(scores, [*ARRIVAL, "score"], [
+        ScanAgg("cnt", "count", F.lit(1), UPTO), ScanAgg("total", "sum", F.col("score"), UPTO)],
+        keys=["user"]).select("seq", "user", "cnt", "total")
+
+
+SCORE_GROUP_UPDATES_SQL = """
+SELECT seq, "user", count(*) OVER w AS cnt, (sum(score) OVER w)::BIGINT AS total FROM user_scores
+WINDOW w AS (PARTITION BY "user" ORDER BY arrived_at NULLS FIRST, seq NULLS FIRST, score NULLS FIRST
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
 def running_score_changelog(spark: SparkSession, source: str) -> DataFrame:
     """SUM(score) per user as a changelog: +I for a user's first row, -U/+U on change."""
     scores = read_table(spark, source, "user_scores")
@@ -98,6 +113,31 @@ a AS (SELECT name, sum(sg) AS n, sum(CASE WHEN score IS NOT NULL THEN sg END) AS
 SELECT name, CASE WHEN nv <> 0 THEN t END::BIGINT AS total FROM a WHERE n > 0"""
 
 
+def retract_score_changelog(spark: SparkSession, source: str) -> DataFrame:
+    """Every change of the totals of :func:`retract_score_totals` as score_changes arrive."""
+    changes = read_table(spark, source, "score_changes")
+    return retract_sum_changelog(changes, ["name"], [*ARRIVAL, "op", "score"], "score")
+
+
+#: Follows a table ``s`` of ``seq``, ``arrived_at``, ``op``, ``name`` and ``score``.
+TOTAL_CHANGES_SQL = """,
+g AS (SELECT *, CASE WHEN op IN ('+I', '+U') THEN 1 ELSE -1 END AS sg FROM s WHERE op IN ('+I', '-U', '+U', '-D')),
+r AS (SELECT seq, name, coalesce(sum(sg) OVER b, 0) > 0 AS was, sum(sg) OVER a > 0 AS is_,
+             CASE WHEN sum(CASE WHEN score IS NOT NULL THEN sg END) OVER b <> 0 THEN sum(sg * score) OVER b END AS old,
+             CASE WHEN sum(CASE WHEN score IS NOT NULL THEN sg END) OVER a <> 0 THEN sum(sg * score) OVER a END AS new
+      FROM g
+      WINDOW a AS (PARTITION BY name ORDER BY arrived_at NULLS FIRST, seq NULLS FIRST, op, score NULLS FIRST
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             b AS (PARTITION BY name ORDER BY arrived_at NULLS FIRST, seq NULLS FIRST, op, score NULLS FIRST
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT seq, 1 AS pos, '+I' AS op, name, new::BIGINT AS total FROM r WHERE is_ AND NOT was
+UNION ALL SELECT seq, 1, '-D', name, old::BIGINT FROM r WHERE was AND NOT is_
+UNION ALL SELECT seq, 1, '-U', name, old::BIGINT FROM r WHERE was AND is_ AND old IS DISTINCT FROM new
+UNION ALL SELECT seq, 2, '+U', name, new::BIGINT FROM r WHERE was AND is_ AND old IS DISTINCT FROM new"""
+
+RETRACT_SCORE_CHANGELOG_SQL = "WITH s AS (SELECT * FROM score_changes)" + TOTAL_CHANGES_SQL
+
+
 def upsert_score_snapshot(spark: SparkSession, source: str) -> DataFrame:
     """score_changes read as an upsert stream keyed by name: the current row per name."""
     changes = read_table(spark, source, "score_changes")

@@ -9,7 +9,7 @@ import uuid
 from eventide.sources.tables import SCHEMAS
 
 # Event times in the small cases are offsets from this instant (epoch ms).
-BASE_MS = 1_668_670_200_000
+BASE_MS = 1_750_000_200_000
 ARRIVAL0 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
 

@@ -120,16 +120,16 @@ def test_trailing_count_drops_late_row(spark, folder):
     assert got == [(1, 1), (2, 2), (3, 1), (4, 1), (5, 3), (7, 3), (8, 2), (9, 1)]
 
 
-def _ticks(prices, symbol="ACME"):
-    start = dt.datetime(2022, 11, 22, 10, tzinfo=dt.timezone.utc)
+def _ticks(prices, symbol="QRT"):
+    start = dt.datetime(2025, 3, 9, 9, tzinfo=dt.timezone.utc)
     return [(symbol, p, 1, start + dt.timedelta(seconds=i)) for i, p in enumerate(prices)]
 
 
 @pytest.mark.parametrize("prices,expected", [
-    ([12, 17, 19, 21, 25, 18, 15, 14, 24, 25, 19, 12, 11, 14], [(4, 7, 8), (9, 12, 13)]),
-    ([10, 5, 20], []),
-    ([10, 8, 5, 6], []),
-    ([10, 8, 5, 9, 7, 4, 8], [(0, 2, 3), (3, 5, 6)]),
+    ([30, 28, 33, 29, 26, 31, 40, 37, 32, 27, 25, 28, 29], [(2, 4, 5), (6, 10, 11)]),
+    ([9, 4, 15], []),
+    ([9, 7, 3, 6], []),
+    ([9, 7, 3, 8, 6, 2, 7], [(0, 2, 3), (3, 5, 6)]),
 ])
 def test_v_shapes(spark, folder, prices, expected):
     rows = _ticks(prices)
@@ -142,27 +142,24 @@ def test_v_shapes(spark, folder, prices, expected):
 
 def test_top3_sales(spark, folder):
     t = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
-    reports = [("aaa", "a1001", name, sales, t + dt.timedelta(seconds=i))
-               for i, (name, sales) in enumerate([("A", 100), ("B", 99), ("C", 101), ("D", 102)])]
+    reports = [(f"p{i}", "toys", name, sales, t + dt.timedelta(seconds=i))
+               for i, (name, sales) in enumerate([("kite", 40), ("ball", 70), ("drum", 55), ("yoyo", 35), ("robot", 60)])]
     src = folder(product_reports=reports)
     top = [r.product_name for r in products.top3_products_per_category(spark, src).orderBy("sales", ascending=False).collect()]
-    assert top == ["D", "C", "A"]
-    changes = [(r.op, r.product_name) for r in products.streaming_top3_changelog(spark, src).collect()]
-    assert ("-D", "B") in changes and changes.count(("+I", "D")) == 1
+    assert top == ["ball", "robot", "drum"]
+    changes = products.streaming_top3_changelog(spark, src).orderBy("position", "step").collect()
+    assert [(r.position, r.op, r.product_name) for r in changes] == [
+        (1, "+I", "kite"), (2, "+I", "ball"), (3, "+I", "drum"), (5, "+I", "robot"), (5, "-D", "kite")]
 
 
 def _bids():
-    day = dt.datetime(2020, 4, 15, tzinfo=dt.timezone.utc)
-    table = [("08:05", "4.00", "A", "supplier1"), ("08:06", "4.00", "C", "supplier2"),
-             ("08:07", "2.00", "G", "supplier1"), ("08:08", "2.00", "B", "supplier3"),
-             ("08:09", "5.00", "D", "supplier4"), ("08:11", "2.00", "B", "supplier3"),
-             ("08:13", "1.00", "E", "supplier1"), ("08:15", "3.00", "H", "supplier2"),
-             ("08:17", "6.00", "F", "supplier5")]
+    table = [(21, "7.50", "lamp", "north"), (22, "3.25", "desk", "south"), (24, "9.00", "sofa", "north"),
+             (27, "1.10", "vase", "east"), (29, "3.00", "rug", "east"), (30, "2.40", "mug", "south"),
+             (33, "8.00", "bed", "west"), (38, "5.60", "pan", "east"), (39, "2.10", "jar", "south")]
     rows = []
-    for i, (hm, price, item, sup) in enumerate(table):
-        h, m = map(int, hm.split(":"))
-        bt = day + dt.timedelta(hours=h, minutes=m)
-        rows.append((i + 1, bt, Decimal(price), item, sup, bt + dt.timedelta(seconds=1)))
+    for i, (minute, price, item, supplier) in enumerate(table, 1):
+        at = dt.datetime(2025, 3, 9, 14, minute, tzinfo=dt.timezone.utc)
+        rows.append((i, at, Decimal(price), item, supplier, at + dt.timedelta(seconds=1)))
     return rows
 
 
@@ -170,11 +167,11 @@ def test_window_top_bids_and_suppliers(spark, folder):
     src = folder(bids=_bids())
     top = [(r.window_start.minute, r.rownum, r.item) for r in
            bids.window_top_bids(spark, src).orderBy("window_start", "rownum").collect()]
-    assert top == [(0, 1, "D"), (0, 2, "A"), (0, 3, "C"), (10, 1, "F"), (10, 2, "H"), (10, 3, "B")]
-    sup = [(r.window_start.minute, r.supplier_id, float(r.total_price), r.cnt) for r in
+    assert top == [(20, 1, "sofa"), (20, 2, "lamp"), (20, 3, "desk"), (30, 1, "bed"), (30, 2, "pan"), (30, 3, "mug")]
+    sup = [(r.window_start.minute, r.supplier_id, r.total_price, r.cnt) for r in
            bids.window_top_suppliers(spark, src).orderBy("window_start", "rownum").collect()]
-    assert sup == [(0, "supplier1", 6.0, 2), (0, "supplier4", 5.0, 1), (0, "supplier2", 4.0, 1),
-                   (10, "supplier5", 6.0, 1), (10, "supplier2", 3.0, 1), (10, "supplier3", 2.0, 1)]
+    assert sup == [(20, "north", Decimal("16.50"), 2), (20, "east", Decimal("4.10"), 2), (20, "south", Decimal("3.25"), 1),
+                   (30, "west", Decimal("8.00"), 1), (30, "east", Decimal("5.60"), 1), (30, "south", Decimal("4.50"), 2)]
 
 
 def _changes(ops):
@@ -186,6 +183,9 @@ def test_recorded_changelogs(spark, folder):
                                              ("-U", "Alice", 12), ("+U", "Alice", 100)]))
     assert sorted(tuple(r) for r in scores.retract_score_totals(spark, retract).collect()) == [
         ("Alice", 100), ("Bob", 5)]
+    log = [(r.seq, r.op, r.name, r.total) for r in
+           scores.retract_score_changelog(spark, retract).orderBy("seq", "pos").collect()]
+    assert log == [(1, "+I", "Alice", 12), (2, "+I", "Bob", 5), (3, "-D", "Alice", 12), (4, "+I", "Alice", 100)]
     upsert = folder(score_changes=_changes([("+I", "Alice", 12), ("+I", "Bob", 5), ("+U", "Alice", 100)]))
     log = [(r.op, r.name, r.score) for r in
            scores.upsert_score_changelog(spark, upsert).orderBy("seq", "pos").collect()]
@@ -203,17 +203,13 @@ def F_op_order():
 
 
 def test_lookup_sees_dimension_changes(spark, folder):
-    t0 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
-    versions = [(1, 1001, "kiwi", 0, 22, "A", t0), (2, 1002, "lark", 1, 23, "B", t0),
-                (3, 1003, "moss", 2, 24, "C", t0), (4, 1004, "fern", 3, 25, "D", t0),
-                (5, 1005, "wren", 0, 24, "E", arrival(2) + dt.timedelta(milliseconds=500)),
-                (6, 1002, "renamed", 1, 23, "B", arrival(2) + dt.timedelta(milliseconds=500))]
-    facts = [(i + 1, uid, "x", url, BASE_MS + t, 0, arrival(i + 1))
-             for i, (uid, url, t) in enumerate([(1001, "aaa", 0), (1002, "bbb", 1000), (1005, "ccc", 3000),
-                                                (1002, "ddd", 4000), (1003, "eee", 5000)])]
+    half = dt.timedelta(milliseconds=500)
+    versions = [(1, 71, "oslo", 1, 31, "north road", arrival(0)), (2, 72, "bern", 0, 45, "mill lane", arrival(0)),
+                (3, 72, "lima", 0, 45, "mill lane", arrival(1) + half), (4, 73, "cairo", 1, 27, "quay", arrival(3) + half)]
+    facts = [(i, user, "x", f"page{i}", BASE_MS + 700 * i, 0, arrival(i)) for i, user in enumerate([72, 72, 71, 73], 1)]
     src = folder(click_events=facts, profile_versions=versions)
     names = [r.name for r in joins.lookup_user_profile(spark, src).orderBy("seq").collect()]
-    assert names == ["kiwi", "lark", "wren", "renamed", "moss"]
+    assert names == ["bern", "lima", "oslo", "cairo"]
 
 
 def test_rule_matching_emits_previous_item(spark, folder):
