@@ -38,3 +38,9 @@ def rescale(df: DataFrame, n: int) -> DataFrame:
 def partition_custom(df: DataFrame, n: int, partition: Column) -> DataFrame:
     """Place every row in the partition the caller computes (an int in ``[0, n)``)."""
     return df.repartitionById(n, partition.cast("int"))
+
+
+def copy_to_partitions(df: DataFrame, n: int, number: str) -> DataFrame:
+    """A full copy of ``df`` in each of ``n`` partitions; column ``number`` tells which."""
+    copies = df.withColumn(number, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    return partition_custom(copies, n, F.col(number))

@@ -3,14 +3,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.aggregates import integer_weighted_mean
 from eventide.operators.changelog import (retract_sum, retract_sum_changelog, running_sum, running_sum_changelog,
                                           upsert_changelog, upsert_latest)
 from eventide.operators.ranking import top_values_per_group
-from eventide.operators.scan import UPTO, ScanAgg, ordered_scan
+from eventide.operators.scan import BEFORE, UPTO, ScanAgg, ordered_scan
+from eventide.sources.files import apply_schema
 from eventide.sources.tables import read_table
 
 ARRIVAL = ["arrived_at", "seq"]
@@ -80,6 +81,51 @@ WINDOW w AS (PARTITION BY "user" ORDER BY arrived_at NULLS FIRST, seq NULLS FIRS
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
 
+def score_group_changelog(spark: SparkSession, source: str) -> DataFrame:
+    """Row count and score sum per user as a changelog: +I for a user's first row, then -U and +U."""
+    rows = ordered_scan(read_table(spark, source, "user_scores"), ARRIVAL, [
+        ScanAgg("cnt", "count", F.lit(1), UPTO), ScanAgg("total", "sum", F.col("score"), UPTO),
+        ScanAgg("total_before", "sum", F.col("score"), BEFORE)], keys=["user"])
+
+    def change(op: str, cnt: Column, total: str) -> Column:
+        return F.struct(F.lit(op).alias("op"), cnt.alias("cnt"), F.col(total).alias("total"))
+
+    first = F.array(change("+I", F.col("cnt"), "total"))
+    later = F.array(change("-U", F.col("cnt") - 1, "total_before"), change("+U", F.col("cnt"), "total"))
+    return rows.select("seq", "user", F.explode(F.when(F.col("cnt") == 1, first).otherwise(later)).alias("change")).select(
+        "seq", "change.op", "user", "change.cnt", "change.total")
+
+
+SCORE_GROUP_CHANGELOG_SQL = """
+WITH r AS (SELECT seq, "user", count(*) OVER w AS cnt, (sum(score) OVER w)::BIGINT AS total FROM user_scores
+           WINDOW w AS (PARTITION BY "user" ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT seq, CASE WHEN cnt = 1 THEN '+I' ELSE '+U' END AS op, "user", cnt, total FROM r
+UNION ALL
+SELECT seq, '-U', "user", cnt - 1, before FROM (
+  SELECT *, lag(total) OVER (PARTITION BY "user" ORDER BY cnt) AS before FROM r) WHERE cnt > 1"""
+
+
+SCORE_RECORD = "name string, score int, event_time timestamp"
+
+
+def score_records(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """Scores as records of the type ``SCORE_RECORD``, and the rows (``seq``, ``score``) that do not fit it."""
+    rows = read_table(spark, source, "user_scores").select(
+        "seq", F.timestamp_millis("ts").alias("event_time"), "score", F.col("user").alias("name"))
+    fits = F.col("score").isNull() | F.col("score").between(-(1 << 31), (1 << 31) - 1)
+    return apply_schema(rows.where(fits), SCORE_RECORD), rows.where(~fits).select("seq", "score")
+
+
+def typed_score_records(spark: SparkSession, source: str) -> DataFrame:
+    """Every score that fits the declared record type, fields matched by name."""
+    return score_records(spark, source)[0]
+
+
+TYPED_SCORE_RECORDS_SQL = """
+SELECT "user" AS name, score::INT AS score, make_timestamp(ts * 1000) AS event_time FROM user_scores
+WHERE score IS NULL OR score BETWEEN -2147483648 AND 2147483647"""
+
+
 def running_score_changelog(spark: SparkSession, source: str) -> DataFrame:
     """SUM(score) per user as a changelog: +I for a user's first row, -U/+U on change."""
     scores = read_table(spark, source, "user_scores")

@@ -1,8 +1,9 @@
-"""Ticker jobs: V-shaped price moves per symbol."""
+"""Ticker jobs: V-shaped price moves and price bars per symbol."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.operators.patterns import v_shapes
 from eventide.sources.tables import read_table
@@ -27,3 +28,22 @@ g AS (SELECT symbol, run, count(*) AS n, max(rowtime) AS bottom, arg_max(pp, row
 SELECT symbol, make_timestamp(epoch_us(run)) AS start_tstamp, make_timestamp(epoch_us(bottom)) AS bottom_tstamp,
        make_timestamp(epoch_us(after_t)) AS end_tstamp
 FROM g WHERE n >= 3 AND after_p IS NOT NULL AND after_p > second_last"""
+
+
+def ticker_minute_bars(spark: SparkSession, source: str) -> DataFrame:
+    """First, highest, lowest and last price of each symbol and minute; a tick sent twice counts once."""
+    ticks = read_table(spark, source, "ticks")
+    return ticks.groupBy("symbol", F.window("rowtime", "1 minute").alias("minute")).agg(
+        F.min_by("price", "rowtime").alias("open_price"), F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"), F.max_by("price", "rowtime").alias("close_price"),
+        F.countDistinct("rowtime").alias("ticks"),
+    ).select("symbol", F.col("minute.start").alias("window_start"), F.col("minute.end").alias("window_end"),
+             "open_price", "high_price", "low_price", "close_price", "ticks")
+
+
+TICKER_MINUTE_BARS_SQL = """
+WITH t AS (SELECT DISTINCT symbol, price, epoch_us(rowtime) AS us FROM ticks)
+SELECT symbol, make_timestamp(us // 60000000 * 60000000) AS window_start,
+       make_timestamp((us // 60000000 + 1) * 60000000) AS window_end, arg_min(price, us) AS open_price,
+       max(price) AS high_price, min(price) AS low_price, arg_max(price, us) AS close_price, count(*) AS ticks
+FROM t GROUP BY symbol, us // 60000000"""

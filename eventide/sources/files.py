@@ -38,9 +38,9 @@ def insert_by_position(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(df.columns[: len(columns)]).toDF(*columns)
 
 
-def preview(df: DataFrame, n: int = 20) -> list:
-    """Up to ``n`` rows brought to the driver for a look; never the whole result."""
-    return df.take(n)
+def show_rows(df: DataFrame, n: int = 20) -> None:
+    """Print up to ``n`` rows for a look; never the whole result."""
+    df.show(n, truncate=False)
 
 
 def console_stream(stream: DataFrame, mode: str = "append", trigger: str | None = None):

@@ -49,23 +49,20 @@ def choice(row_id: Column, seed: int, field: str, values: list[str]) -> Column:
 
 def generated_clicks(spark: SparkSession, n: int, users: list[str], urls: list[str], buckets: int = 4,
                      seed: int = 42, start_ms: int = 0, step_ms: int = 1000) -> DataFrame:
-    """``n`` click rows (user, url, ts, bucket) drawn from the given users and urls.
+    """Click rows 1 to ``n`` (seq, user, url, ts, bucket) drawn from the given users and urls.
 
     Event times advance by ``step_ms`` per row from ``start_ms``; the bucket
     is drawn from ``[0, buckets)``.
     """
-    ids = spark.range(n)
-    return ids.select(
-        choice(F.col("id"), seed, "user", users).alias("user"),
-        choice(F.col("id"), seed, "url", urls).alias("url"),
-        (F.lit(start_ms) + F.col("id") * F.lit(step_ms)).alias("ts"),
-        bounded_int(F.col("id"), seed, "bucket", 0, buckets - 1).alias("bucket"))
-
-
-def sequence_strings(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
-    """Rows of one string ``id,id,random 1-100,random 0-1`` per id 1..n."""
-    ids = spark.range(1, n + 1)
-    return ids.select(F.concat_ws(
-        ",", F.col("id").cast("string"), F.col("id").cast("string"),
-        bounded_int(F.col("id"), seed, "a", 1, 100).cast("string"),
-        bounded_int(F.col("id"), seed, "b", 0, 1).cast("string")).alias("value"))
+    seq = F.col("id")
+    return spark.range(1, n + 1).select(
+        seq.alias("seq"), choice(seq, seed, "user", users).alias("user"), choice(seq, seed, "url", urls).alias("url"),
+        (F.lit(start_ms) + (seq - 1) * F.lit(step_ms)).cast("long").alias("ts"),
+        bounded_int(seq, seed, "bucket", 0, buckets - 1).alias("bucket"))
+
+
+def sequence_texts(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """Rows 1 to ``n`` (seq, text); the text joins seq twice, a number of 1 to 100 and one of 0 to 1."""
+    seq = F.col("id")
+    return spark.range(1, n + 1).select(seq.alias("seq"), F.concat(*[part.cast("string") for part in (
+        seq, seq, bounded_int(seq, seed, "hundred", 1, 100), bounded_int(seq, seed, "two", 0, 1))]).alias("text"))
