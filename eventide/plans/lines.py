@@ -17,9 +17,11 @@ from eventide.operators.transforms import connect, flat_map_tokens, map_partitio
 from eventide.operators.window_functions import window_apply as apply_per_window
 from eventide.operators.window_functions import window_reduce_all
 from eventide.plans.scores import TOTAL_CHANGES_SQL
-from eventide.sources.files import insert_by_position
+from eventide.session import run_dir
+from eventide.sources.files import insert_by_position, show_rows
 from eventide.sources.lines import feed, parse_click_lines, parse_score_lines
 from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.loads import load_batches, read_batches
 
 
 def _lines(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -40,10 +42,28 @@ def click_line_quarantine(spark: SparkSession, source: str) -> DataFrame:
 
 # ------------------------------------------------------------------ clicks
 
+def click_csv_to_console_into(spark: SparkSession, source: str, table: str, checkpoint: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream valid clicks lines into a two-column table, matched by position; a restart continues.
+
+    Every micro-batch prints its first rows and the number of invalid lines.
+    """
+    def copy(batch: DataFrame) -> dict[str, DataFrame]:
+        parsed = parse_click_lines(feed(batch, "clicks"))
+        rows = insert_by_position(parsed.where("reason is null").select("user", "url", "ts"), ["user", "url"])
+        show_rows(rows)
+        print(f"skipped {parsed.where('reason is not null').count()} invalid lines")
+        return {"rows": rows}
+
+    stream = stream_table(spark, source, "raw_lines", max_files_per_trigger)
+    load_batches(stream, checkpoint, copy, {"rows": table}).awaitTermination()
+    return read_batches(spark, table, "user string, url string", checkpoint)
+
+
 def click_csv_to_console(spark: SparkSession, source: str) -> DataFrame:
-    """User and url of every valid clicks line, matched to a two-column sink by position."""
-    valid = valid_click_lines(spark, source).select("user", "url", "ts")
-    return valid.select(valid.columns[:2]).toDF("user", "url")
+    """User and url of every valid clicks line, printed as they arrive and kept in a two-column table."""
+    base = run_dir(spark, "click_csv_to_console")
+    return click_csv_to_console_into(spark, source, f"{base}/table", f"{base}/checkpoint")
 
 
 def click_csv_console_stream(spark: SparkSession, source: str, sink: str = "console",

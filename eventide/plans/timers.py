@@ -17,8 +17,8 @@ from eventide.plans.windows import timed_clicks
 from eventide.session import shared_dir
 
 
-def keyed_timer_firings(spark: SparkSession, source: str) -> DataFrame:
-    """When each per-user timer (set one second after every click) fires.
+def keyed_timers(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """Every click as it arrives (``main``), and when each per-user timer set one second after it fires.
 
     A timer equal to one still pending for the user is not added again, so
     every distinct (user, timer, firing row) is one firing; timers the
@@ -27,9 +27,14 @@ def keyed_timer_firings(spark: SparkSession, source: str) -> DataFrame:
     rows = with_advances(timed_clicks(spark, source), "ts", delay_ms=0, extra_ms=1)
     fired = fire_positions(rows, F.col("ts") + F.lit(1000),
                            bounds=timed_clicks(spark, source).select("ts"))
-    return (fired.select("user", F.col("_timer").alias("timer_ms"),
-                         F.col("_fire.seq").alias("fired_after_seq"))
-            .distinct())
+    return {"main": timed_clicks(spark, source),
+            "firings": fired.select("user", F.col("_timer").alias("timer_ms"),
+                                    F.col("_fire.seq").alias("fired_after_seq")).distinct()}
+
+
+def keyed_timer_firings(spark: SparkSession, source: str) -> DataFrame:
+    """When each per-user timer (set one second after every click) fires."""
+    return keyed_timers(spark, source)["firings"]
 
 
 KEYED_TIMER_FIRINGS_SQL = """
@@ -97,16 +102,20 @@ def window_early_fire(spark: SparkSession, source: str, size_ms: int = 5000,
     first = kept.groupBy("user", "_ws", "_we").agg(F.min_by(
         F.struct("arrived_at", "seq", "_next_adv", "_adv_from", "wm_after", "_adv"),
         F.struct("arrived_at", "seq")).alias("_f")).select("user", "_ws", "_we", "_f.*")
-    ticks = F.array(*[F.col("_ws") + F.lit(i) for i in range(0, size_ms, every_ms)],
-                    F.col("_we") - F.lit(1))
-    timers = first.withColumn("_tick", F.explode(ticks))
+    ticks = [*[F.col("_ws") + F.lit(i) for i in range(0, size_ms, every_ms)], F.col("_we") - F.lit(1)]
+    timers = first.withColumn("_tick", F.explode(F.array(*ticks)))
     fired = fire_positions(timers, F.col("_tick"), inclusive=True, stream=rows,
                            bounds=timed_clicks(spark, source).select("ts"))
-    counted = (fired.alias("f")
-               .join(kept.select("user", "_ws", F.struct("arrived_at", "seq").alias("_pos")).alias("k"),
-                     on=["user", "_ws"])
-               .where(F.col("_fire").isNull() | (F.col("k._pos") <= F.col("_fire")))
-               .groupBy("user", "_ws", "_we", "_timer", "_fire").agg(F.count(F.lit(1)).alias("cnt")))
+    # the few firings of a window meet each of its rows once, and all are counted in one pass
+    firings = fired.groupBy("user", "_ws", "_we").agg(F.collect_set(F.struct("_timer", "_fire")).alias("_firings"))
+    firing = [F.get("_firings", F.lit(i)) for i in range(len(ticks))]
+    counts = (kept.select("user", "_ws", F.struct("arrived_at", "seq").alias("_pos")).join(firings, ["user", "_ws"])
+              .groupBy("user", "_ws", "_we", "_firings").agg(*[
+                  F.count_if(f["_fire"].isNull() | (F.col("_pos") <= f["_fire"])).alias(f"_n{i}")
+                  for i, f in enumerate(firing)]))
+    counted = counts.select("user", "_ws", "_we", F.explode(F.arrays_zip(
+        "_firings", F.array(*[f"_n{i}" for i in range(len(ticks))]).alias("cnt"))).alias("_f")).where(
+        "_f._firings is not null").select("user", "_ws", "_we", "_f._firings.*", "_f.cnt")
     return counted.select("user", F.timestamp_millis("_ws").alias("window_start"),
                           F.timestamp_millis("_we").alias("window_end"),
                           F.col("_timer").alias("fire_ms"), F.col("_fire.seq").alias("fired_after_seq"),

@@ -25,6 +25,13 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.catalog.setCurrentDatabase(name)
 
 
+def new_database(spark: SparkSession, folder: str) -> str:
+    """Create a database for one run in the run's own ``folder``, named after it; the current one stays."""
+    name = "run_" + folder.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}/database'")
+    return name
+
+
 def ensure_table(spark: SparkSession, table: str, schema: str, location: str, fmt: str = "parquet",
                  bucket_by: tuple[str, int] | None = None) -> None:
     """Create ``table`` with ``schema`` at ``location`` unless it already exists.
@@ -41,8 +48,9 @@ def ensure_table(spark: SparkSession, table: str, schema: str, location: str, fm
 
 
 def describe_table(spark: SparkSession, table: str) -> dict[str, list[Row]]:
-    """List the tables of the current database and describe ``table`` (metadata only)."""
+    """List the tables beside ``table`` and describe it (metadata only)."""
+    database = f" IN {table.rsplit('.', 1)[0]}" if "." in table else ""
     return {
-        "tables": spark.sql("SHOW TABLES").collect(),
+        "tables": spark.sql(f"SHOW TABLES{database}").collect(),
         "columns": spark.sql(f"DESCRIBE TABLE {table}").collect(),
     }

@@ -32,9 +32,9 @@ def random_string(row_id: Column, seed: int, field: str, length: int) -> Column:
 
 
 def generated_rows(spark: SparkSession, n: int, seed: int = 42, random_max: int = 100_000,
-                   string_length: int = 10, random_min: int = 1) -> DataFrame:
-    """Rows ``f_sequence`` 1..n, ``f_random`` in [random_min, random_max], ``f_random_str``."""
-    ids = spark.range(1, n + 1)
+                   string_length: int = 10, random_min: int = 1, first: int = 1) -> DataFrame:
+    """Rows ``f_sequence`` ``first``..n, ``f_random`` in [random_min, random_max], ``f_random_str``."""
+    ids = spark.range(first, n + 1)
     return ids.select(
         F.col("id").cast("int").alias("f_sequence"),
         bounded_int(F.col("id"), seed, "f_random", random_min, random_max).alias("f_random"),

@@ -77,15 +77,26 @@ def commit_attempt(spark: SparkSession, commits: str, batch_id: int, attempt: st
      .coalesce(1).write.mode("append").parquet(commits))
 
 
+def write_once(spark: SparkSession, checkpoint: str, number: int, outputs: dict[str, DataFrame],
+               paths: dict[str, str], fmt: str = "parquet", max_records_per_file: int = 0) -> None:
+    """Write the outputs of batch ``number`` to a new attempt and commit it."""
+    attempt = uuid.uuid4().hex
+    for name, out in outputs.items():
+        (out.write.format(fmt).option("maxRecordsPerFile", max_records_per_file)
+         .save(f"{paths[name]}/batch_id={number}/attempt={attempt}"))
+    commit_attempt(spark, f"{checkpoint.rstrip('/')}/{COMMITS}", number, attempt)
+
+
 def load_batches(stream: DataFrame, checkpoint: str,
                  outputs: Callable[[DataFrame], dict[str, DataFrame]], paths: dict[str, str],
-                 fmt: str = "parquet", trigger: str | None = None) -> StreamingQuery:
+                 fmt: str = "parquet", trigger: str | None = None, max_records_per_file: int = 0) -> StreamingQuery:
     """Run ``outputs(batch)`` per micro-batch and write each result exactly once.
 
     ``outputs`` maps a batch to named DataFrames; each is written to a new
     attempt folder under ``paths[name]``, committed in ``checkpoint/_commits``
     when all are written.  The batch is persisted while its outputs are
-    written and released after.
+    written and released after.  Files roll at ``max_records_per_file`` rows
+    (0: no limit) and at every micro-batch.
     """
     commits = f"{checkpoint.rstrip('/')}/{COMMITS}"
 
@@ -93,14 +104,11 @@ def load_batches(stream: DataFrame, checkpoint: str,
         spark = batch.sparkSession
         if committed_attempt(spark, commits, batch_id) is not None:
             return
-        attempt = uuid.uuid4().hex
         batch.persist()
         try:
-            for name, out in outputs(batch).items():
-                out.write.format(fmt).save(f"{paths[name]}/batch_id={batch_id}/attempt={attempt}")
+            write_once(spark, checkpoint, batch_id, outputs(batch), paths, fmt, max_records_per_file)
         finally:
             batch.unpersist()
-        commit_attempt(spark, commits, batch_id, attempt)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()

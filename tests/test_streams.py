@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -95,6 +96,25 @@ def test_generated_rows_are_repeatable(spark, tmp_path):
     assert bad.count() == 0
 
 
+def test_generation_continues_after_an_interruption(spark, tmp_path, monkeypatch):
+    folder, path = data_dir("sf0.001"), str(tmp_path / "rows")
+    generate, calls = storage.generated_rows, []
+
+    def interrupted(*args, first, **kwargs):
+        calls.append(first)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return generate(*args, first=first, **kwargs)
+
+    monkeypatch.setattr(storage, "generated_rows", interrupted)
+    with pytest.raises(RuntimeError, match="stopped"):
+        storage.generate_sequence_rows_into(spark, folder, path, rows_per_step=1000)
+    rows = storage.generate_sequence_rows_into(spark, folder, path, rows_per_step=1000)
+    assert calls[:4] == [1, 1001, 2001, 2001]
+    assert rows.exceptAll(storage.generate_sequence_rows_into(spark, folder, str(tmp_path / "whole"))).count() == 0
+    assert rows.count() == read_table(spark, folder, "click_events").count()
+
+
 def test_source_watermark_is_inherited_by_views(spark, tmp_path):
     from eventide.streaming.sources import stream_with_source_watermark
 
