@@ -24,6 +24,10 @@ from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.loads import load_batches, read_batches
 
 
+#: Times beyond this do not fit a timestamp, which counts microseconds.
+MAX_TIME_MS = 9 * 10**15
+
+
 def _lines(spark: SparkSession, source: str, name: str) -> DataFrame:
     return feed(read_table(spark, source, "raw_lines"), name)
 
@@ -282,16 +286,17 @@ def _window_summary(rows):
 
 
 def window_apply(spark: SparkSession, source: str, fn: Callable = _window_summary) -> DataFrame:
-    """Comma-separated words of the clicks lines, keyed by word, per 5-second window.
+    """Comma-separated words of the clicks lines, keyed by word, per 5-second window of event time.
 
     Each (word, window) group's rows, in arrival order, go to ``fn`` as an
-    array column; raw lines carry no event time of their own, so a line's
-    time is when it arrived.  The default reports the word's occurrences
-    and distinct lines.
+    array column.  Invalid lines have no event time and so no window, nor
+    have times that no timestamp can hold.  The default reports the word's
+    occurrences and distinct lines.
     """
-    lines = _lines(spark, source, "clicks")
-    words = lines.select("seq", "arrived_at", F.explode(split_tokens(F.col("line"), ",")).alias("word"))
-    return apply_per_window(words, ["word"], "arrived_at", 5_000_000, fn, fields=["seq"])
+    lines = valid_click_lines(spark, source).where(F.col("ts").between(-MAX_TIME_MS, MAX_TIME_MS))
+    words = lines.select("seq", "arrived_at", F.timestamp_millis("ts").alias("event_time"),
+                         F.explode(split_tokens(F.col("line"), ",")).alias("word"))
+    return apply_per_window(words, ["word"], "event_time", 5_000_000, fn, fields=["seq"])
 
 
 def _longest_line(a: dict, b: dict) -> dict:

@@ -59,10 +59,11 @@ def _window_us(ts_iso: str) -> int:
 @pytest.mark.parametrize("scale", SCALES)
 def test_window_apply(spark, scale):
     groups = defaultdict(list)
-    for seq, feed, arrived, line in raw(spark, scale):
-        if feed == "clicks":
+    for seq, feed, _, line in raw(spark, scale):
+        fields = line.split(",")
+        if feed == "clicks" and len(fields) >= 3 and re.fullmatch("[+-]?[0-9]+", fields[2]) and abs(int(fields[2])) <= 9 * 10**15:
             for word in java_split(line, ","):
-                groups[(word, _window_us(arrived))].append(seq)
+                groups[(word, int(fields[2]) // 5000 * 5_000_000)].append(seq)
     expected = sorted((w, ws, len(seqs), len(set(seqs))) for (w, ws), seqs in groups.items())
     df = lines.window_apply(spark, data_dir(scale)).select(
         "word", F.unix_micros("window_start").alias("ws"), "cnt", "lines")
