@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.llm.decontamination import benchmark_leaks
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.personal_data import masked
-from eventide.llm.source_mix import mix_sources
+from eventide.llm.source_mix import mixed
 from eventide.llm.tables import read_corpus, staged
 from eventide.llm.toxicity import toxicity
 
@@ -25,6 +25,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """Documents with the length that their text has now."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the toxicity classifiers reject."""
     return _without(docs, toxicity(docs, read_corpus(spark, folder, "labels")).where("toxic"))
@@ -42,12 +47,12 @@ def reject_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Generalise personal data and the terms that reveal it."""
-    return masked(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _measured(masked(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Decide how many words of each document the training mix takes, and keep its text beside that."""
-    return mix_sources(docs, keep=("text", "lang", "source"))
+    """Repeat, cut and drop documents so that every source has its share of the training mix."""
+    return _measured(mixed(docs))
 
 
 STAGES = [

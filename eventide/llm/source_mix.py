@@ -113,6 +113,29 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
         *[F.col("_row")[c].alias(c) for c in keep])
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to the end of its ``n``-th word, white space as it stands."""
+    return F.array_join(F.slice(F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), F.lit(1), n.cast("int")), "")
+
+
+def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, max_epochs: int = 2,
+          seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mix itself, with the columns of ``docs``.
+
+    A document stands in it as often as ``mix_sources`` takes it, and not at
+    all if that takes none of its words.  Where only some words are taken, the
+    text ends after them.
+    """
+    rest = [c for c in docs.columns if c != text_col]
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"),
+                        F.struct(*rest).alias("rest"))
+    plan = mix_sources(named, weights, share, max_epochs, seed, "id", keep=("text", "rest")).where("taken > 0")
+    copies = plan.withColumn("before", F.explode(F.expr("sequence(0L, taken - 1, size)")))
+    left = F.col("taken") - F.col("before")
+    text = F.when(left >= F.col("size"), F.col("text")).otherwise(first_words(F.col("text"), left))
+    return copies.select(*[text.alias(c) if c == text_col else F.col("rest")[c].alias(c) for c in docs.columns])
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 150% of all documents' words takes from each document."""
     return mix_sources(read_corpus(spark, folder, "documents"))

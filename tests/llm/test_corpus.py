@@ -11,7 +11,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventide.llm.decontamination import benchmark_leaks
 from eventide.llm.language_model import language_scores
 from eventide.llm.license_scan import license_notices
@@ -68,6 +70,26 @@ def test_mix_meets_targets(docs):
     assert sorted(map(repr, rows)) == sorted(map(repr, mix_sources(docs, keep=("text",)).collect()))
 
 
+def test_mix_holds_the_words_taken(spark, docs):
+    # without the text that is longer than all others together, some documents are left out
+    docs = docs.where("text is null or length(text) < 100000").dropDuplicates(["doc_id"]).withColumn("n_chars", F.length("text"))
+    taken = mix_sources(docs, keep=("text", "source")).collect()
+    mix = corpus_pipeline.mix(spark, docs, "")
+    assert mix.columns == docs.columns
+    texts: dict[int, list[str]] = {}
+    for r in mix.collect():
+        assert r["n_chars"] == len(r["text"]) and r["size"] == "clash"
+        texts.setdefault(r["doc_id"], []).append(r["text"])
+    cut = 0
+    for r in taken:
+        own = sorted(texts.pop(r["doc_id"], []), key=len, reverse=True)
+        assert sum(len(t.split()) for t in own) == r["taken"]
+        assert all(t == r["text"] for t in own[:-1]) and all(r["text"].startswith(t) for t in own)
+        cut += any(t != r["text"] for t in own)
+    assert not texts and 0 < cut <= len({r["source"] for r in taken})
+    assert {0, 1, 2} <= {r["taken"] // r["size"] for r in taken if r["size"]}
+
+
 def test_token_counts_equal_those_of_whole_texts(docs):
     from tokenizers import Tokenizer
 
