@@ -28,7 +28,8 @@ from eventide.llm.text import mix, text_runs, words_of
 #: Steps of a walk. A walk moves by at most a word a step, so it stays inside
 #: an item with that many words; shorter items are read with fewer steps.
 STEPS = (16, 8, 4, 2, 1)
-SAMPLED = 6
+#: Notes that make a key, by the number of steps.
+SAMPLED = {16: 9, 8: 6, 4: 4, 2: 2, 1: 1}
 WALKS = 4
 #: Edits allowed per word of an item.
 EDITS = 0.15
@@ -46,22 +47,27 @@ def walk_keys(hashes: np.ndarray, walk: int, steps: set[int]) -> dict[int, np.nd
     longest = max(steps)
     moves = np.concatenate([mix(hashes + np.uint64(rng.integers(1 << 62))), np.zeros(longest, dtype=np.uint64)])
     at, seen, bit = np.arange(len(hashes)), np.empty_like(hashes), np.empty_like(hashes)
-    key, keys = np.zeros(len(hashes), dtype=np.uint64), {}
-    sampled = set()
-    for few, many in zip((0, *sorted(STEPS)), sorted(STEPS), strict=False):
-        wanted = min(many, SAMPLED) - min(few, SAMPLED) if many < max(STEPS) else SAMPLED // 2
-        sampled |= set(few + rng.permutation(many - few)[:max(wanted, 1)])
+    # notes are drawn from the whole walk, so an edit near its start harms no more keys than one elsewhere
+    sampled = {many: set(rng.permutation(many)[:SAMPLED[many]].tolist()) for many in sorted(STEPS)}
+    keys = {many: np.zeros(len(hashes), dtype=np.uint64) for many in steps}
     for step in range(longest):
         np.take(moves, at, out=seen, mode="clip")
-        if step in sampled:
-            key += seen
-            key *= np.uint64(0x9E3779B97F4A7C15)
-        if step + 1 in steps:
-            keys[step + 1] = mix(key)[:max(len(hashes) - step, 0)]
+        for many, key in keys.items():
+            if step in sampled[many]:
+                key += seen
+                key *= np.uint64(0x9E3779B97F4A7C15)
         np.right_shift(seen, np.uint64(step), out=bit)
         bit &= np.uint64(1)
         at += bit.view(np.int64)
-    return keys
+    return {many: mix(key)[:max(len(hashes) - many + 1, 0)] for many, key in keys.items()}
+
+
+def steps_for(words: int) -> int:
+    """Steps of the walks through an item: at most about half its words if it may be edited.
+
+    So walks begin at many of its words, and some of them miss the edits.
+    """
+    return next(s for s in STEPS if s <= (words if EDITS * words < 1 else (words + 1) // 2))
 
 
 def best_alignment(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
@@ -98,7 +104,7 @@ def index_items(ids: list, texts: list[str]) -> Items:
         found = words_of(run)
         words += [found.hashes[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
     ids, words = [i for i, w in zip(ids, words, strict=True) if len(w)], [w for w in words if len(w)]
-    lengths = [next(s for s in STEPS if s <= len(w)) for w in words]
+    lengths = [steps_for(len(w)) for w in words]
     keys = {}
     for steps in set(lengths):
         for walk in range(WALKS):

@@ -116,6 +116,22 @@ def test_leaks_are_found_after_edits(spark, docs):
     assert all(r["edits"] == 2 for r in found)
 
 
+def test_leaks_are_found_wherever_the_edits_are(spark):
+    rng = random.Random(21)
+    items = {n: [f"{w}{n}x{i}" for i, w in enumerate(sentence(rng, n).split())] for n in (7, 8, 10, 14, 16, 17, 20, 32)}
+    rows, expected = [], set()
+    for n, words in items.items():
+        edits = n * 15 // 100
+        for at in range(n - edits + 1):
+            for new in ([], [f"new{at}"] * edits):
+                edited = words[:at] + new + words[at + edits:]
+                expected.add((len(rows), n))
+                rows.append((len(rows), f"{sentence(rng, 20)} {' '.join(edited)} {sentence(rng, 20)}"))
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
+        [(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected
+
+
 def test_vector_search_is_exact(spark):
     rng = np.random.default_rng(5)
     values = np.round(rng.normal(0, 0.2, (700, 12)), 2)
