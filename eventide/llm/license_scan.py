@@ -1,11 +1,13 @@
 """Finding licence notices in documents.
 
-Texts are normalised (lower case, only letters, digits and line breaks) and
-cut into lines and into paragraphs.  Each of these is compared with licence
-templates by the Dice coefficient over its set of word pairs.  Two sets can
-only be similar if their sizes are close, so most lines and paragraphs are
-dropped by their number of words alone.  Everything is built-in column
-functions on a single row: no Python workers, no shuffle.
+Texts are compared with licence templates by the Dice coefficient over sets of
+word pairs.  A notice may fill a line, a sentence or a paragraph, or stand
+amid other words.  So besides whole passages, the words from each place on
+where a template's opening words occur are compared, as many as the template
+has.  Whatever is similar enough to a template has a good part of its word
+pairs, so one search for a few pairs of each template passes over most texts
+and passages.  Everything is built-in column functions on a single row: no
+Python workers, no shuffle.
 """
 
 from __future__ import annotations
@@ -52,72 +54,107 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
 LEAST = 0.8
-_NOISE = r"[^\p{L}\p{N}\n]+"
+#: Words of a template that open a window.
+OPENING = 2
+_NOISE = r"[^\p{L}\p{N}]+"
+
+
+def template_words(text: str) -> list[str]:
+    """The words of a template, normalised as documents are."""
+    return re.sub(r"[\W_]+", " ", text.lower()).split()
 
 
 def template_pairs(text: str) -> list[str]:
-    """The distinct word pairs of a template, normalised as documents are."""
-    words = re.sub(r"[\W_]+", " ", text.lower()).split()
+    """The distinct word pairs of a template."""
+    words = template_words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
 
 
-def size_bounds(pairs: int, least: float) -> tuple[int, int]:
-    """Sizes of a set whose Dice coefficient with one of ``pairs`` elements can reach ``least``."""
-    return math.ceil(pairs * least / (2 - least) - 1e-9), math.floor(pairs * (2 - least) / least + 1e-9)
+def needed_pairs(pairs: list[str], least: float) -> list[str]:
+    """Pairs of a template of which every passage that is similar enough has at least one.
+
+    Such a passage lacks fewer pairs than these.  The longest are taken, as
+    other texts seldom have them.
+    """
+    shared = math.ceil(len(pairs) * least / (2 - least) - 1e-9)
+    return sorted(pairs, key=lambda p: (-len(p), p))[:len(pairs) - shared + 1]
 
 
-def _words(passage: Column) -> Column:
-    """Number of words of a normalised passage."""
-    return F.length(passage) - F.length(F.translate(passage, " ", "")) + 1
+def any_start(texts: set[str]) -> str:
+    """A regular expression for texts that begin with one of ``texts``, each letter read once."""
+    if "" in texts:
+        return ""
+    tails: dict[str, set[str]] = {}
+    for text in texts:
+        tails.setdefault(text[0], set()).add(text[1:])
+    found = [(_NOISE if first == " " else first) + any_start(rest) for first, rest in sorted(tails.items())]
+    return found[0] if len(found) == 1 else f"(?:{'|'.join(found)})"
 
 
-def _pairs(passage: Column) -> Column:
-    words = F.split(passage, " ")
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1),
-                                       F.slice(words, F.lit(2), F.size(words) - 1),
+def _pairs(words: Column) -> Column:
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n),
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _passages(text: Column, openings: set[str], longest: int) -> Column:
+    """Lines, paragraphs, sentences and the words from every opening on."""
+    flat = F.regexp_replace(text, _NOISE, " ")
+    window = rf"(?<![^ ])(?=((?:{'|'.join(sorted(openings))})(?: [^ ]++){{0,{longest}}}+))"
+    whole = F.flatten(F.array(F.split(text, "\n"), F.split(text, r"\n\s*\n"), F.split(text, r"[.!?;:]+\s+")))
+    return F.array_union(F.transform(whole, lambda p: F.trim(F.regexp_replace(p, _NOISE, " "))),
+                         F.regexp_extract_all(flat, F.lit(window), F.lit(1)))
+
+
 def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = LEAST,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licences whose notices a document holds.
 
-    Returns one row per input row: the id, ``license`` (most similar
-    template's licence, ties to the greater name; null if none reaches
-    ``least``), ``similarity`` (its Dice coefficient) and ``licenses`` (all
-    that reach it, sorted).  Null and empty texts hold none.
+    Each passage counts for its most similar template; among equally similar
+    ones for that with more word pairs, then for the greater name.  Returns
+    one row per input row: the id, ``license`` (that of the most similar
+    passage; null if none reaches ``least``), ``similarity`` (its Dice
+    coefficient) and ``licenses`` (those of all passages that reach it,
+    sorted).  A licence without a version or variant (``GPL``) is left out
+    beside one that has it (``GPL-2.0``).  Null and empty texts hold none.
     """
-    known = [(name, template_pairs(text)) for name, text in templates]
-    bounds = [size_bounds(len(pairs), least) for _, pairs in known]
-    table = F.array(*[F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, pairs)).alias("pairs"))
-                      for name, pairs in known])
-    fits = [(low, high) for low, high in sorted(set(bounds))]
-
-    def can_match(passage: Column) -> Column:
-        # repeated pairs shrink the set, so only the lower bound holds for the number of words
-        return _words(passage) > min(low for low, _ in fits)
-
-    def near(pairs: Column, template: Column) -> Column:
-        a, b = F.size(pairs), F.size(template["pairs"])
-        return (a * (2 - least) >= b * least - 1e-9) & (b * (2 - least) >= a * least - 1e-9)
-
-    def found(pairs: Column) -> Column:
-        scored = F.transform(F.filter(table, lambda t: near(pairs, t)), lambda t: F.struct(
+    known = [(name, template_words(text), template_pairs(text)) for name, text in templates]
+    by_size: dict[int, list[Column]] = {}
+    for name, words, pairs in known:
+        by_size.setdefault(len(words), []).append(
+            F.struct(F.lit(name).alias("name"), F.split(F.lit("|".join(pairs)), r"\|").alias("pairs")))
+    table = F.array(*[F.struct(F.lit(n).alias("n"), F.array(*own).alias("templates")) for n, own in sorted(by_size.items())])
+    needed = rf"(?:^|[^\p{{L}}\p{{N}}]){any_start({p for _, _, pairs in known for p in needed_pairs(pairs, least)})}"
+    openings = {" ".join(words[:OPENING]) for _, words, _ in known}
+
+    def compared(pairs: Column, templates: Column) -> Column:
+        return F.transform(templates, lambda t: F.struct(
             (2 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + F.size(t["pairs"]))).alias("dice"),
-            t["name"].alias("name")))
-        return F.filter(scored, lambda m: m["dice"] >= least)
-
-    clean = F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), _NOISE, " ")
-    passages = docs.select(F.col(id_col), clean.alias("_clean")).select(id_col, F.array_union(
-        F.split("_clean", "\n"),
-        F.transform(F.split("_clean", r"\n *\n"), lambda p: F.regexp_replace(p, " *\n *", " "))).alias("_passages"))
-    sized = passages.select(id_col, F.filter(
-        F.transform("_passages", lambda p: F.trim(p)), can_match).alias("_passages"))
-    matches = sized.select(id_col, F.flatten(F.transform(
-        F.transform("_passages", _pairs), found)).alias("_matches"))
-    best = F.array_max("_matches")
-    return matches.select(id_col, best["name"].alias("license"), best["dice"].alias("similarity"),
-                          F.array_sort(F.array_distinct(F.transform("_matches", lambda m: m["name"]))).alias("licenses"))
+            F.size(t["pairs"]).alias("size"), t["name"].alias("name")))
+
+    def near(pairs: Column, templates: Column) -> Column:
+        # sets can only be similar if their sizes are close
+        return F.filter(templates, lambda t: (F.size(pairs) * (2 - least) >= F.size(t["pairs"]) * least - 1e-9)
+                        & (F.size(t["pairs"]) * (2 - least) >= F.size(pairs) * least - 1e-9))
+
+    def best(passage: Column) -> Column:
+        # the whole passage, and as many of its words as the templates have
+        return F.array_max(F.flatten(F.transform(table, lambda group: F.concat(
+            compared(passage["pairs"], near(passage["pairs"], group["templates"])),
+            compared(_pairs(F.slice(passage["words"], F.lit(1), group["n"])), group["templates"])))))
+
+    text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
+    passages = F.filter(_passages(text, openings, max(by_size) - OPENING), lambda p: p.rlike(needed))
+    words = F.transform(passages, lambda p: F.split(p, " "))
+    paired = F.transform(words, lambda w: F.struct(w.alias("words"), _pairs(w).alias("pairs")))
+    matches = docs.select(F.col(id_col), F.when(text.rlike(needed), F.filter(
+        F.transform(paired, best), lambda m: m["dice"] >= least)).otherwise(F.array()).alias("_all"))
+    named = matches.select(id_col, "_all", F.array_distinct(F.transform("_all", lambda m: m["name"])).alias("_names"))
+    own = named.select(id_col, F.filter("_all", lambda m: ~F.exists(
+        F.col("_names"), lambda other: F.startswith(other, F.concat(m["name"], F.lit("-"))))).alias("_matches"))
+    top = F.array_max("_matches")
+    return own.select(id_col, top["name"].alias("license"), top["dice"].alias("similarity"),
+                      F.array_sort(F.array_distinct(F.transform("_matches", lambda m: m["name"]))).alias("licenses"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from eventide.llm.decontamination import benchmark_leaks
 from eventide.llm.language_model import language_scores
-from eventide.llm.license_scan import license_notices
+from eventide.llm.license_scan import TEMPLATES, license_notices
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.personal_data import find_personal_data, mask, personal_data
 from eventide.llm.quality import quality_scores
@@ -187,6 +187,17 @@ def test_licenses(spark):
     assert {r["doc_id"]: r["license"] for r in found} == {1: "MIT", 2: "CC-BY-NC-4.0", 3: None, 4: None, 5: None}
 
 
+def test_licenses_amid_other_words(spark):
+    mit = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 200)
+    rows = [(1, "The parser was written in 2019 and is released under the MIT License."),
+            (2, f"{'some words before ' * 20}{mit} {'and many more after it ' * 40}"),
+            (3, "Mail us. Released under\nthe MIT License. Have fun with it and tell others"),
+            (4, "He was released under the condition that the license of the house stays")]
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["license"], r["licenses"]) for r in found} == {
+        1: ("MIT", ["MIT"]), 2: ("MIT", ["MIT"]), 3: ("MIT", ["MIT"]), 4: (None, [])}
+
+
 def test_classifiers_on_unseen_documents(spark):
     rng = random.Random(6)
     rows, labels = [], []
