@@ -198,6 +198,27 @@ def test_licenses_amid_other_words(spark):
         1: ("MIT", ["MIT"]), 2: ("MIT", ["MIT"]), 3: ("MIT", ["MIT"]), 4: (None, [])}
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} as "
+           "published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    notices = [
+        ("GPL-2.0", gnu.format("General Public License", 2)), ("GPL-3.0", gnu.format("General Public License", 3)),
+        ("LGPL-2.1", gnu.format("Lesser General Public License", 2.1)), ("LGPL-3.0", gnu.format("Lesser General Public License", 3)),
+        ("AGPL-3.0", gnu.format("Affero General Public License", 3)),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+        ("LGPL-2.1", "Distributed under the LGPL v2.1"), ("GPL", "It is free under the GNU General Public License."),
+        ("BSD", "Released under the BSD License."), ("BSD-3-Clause", "Released under the 3-Clause BSD License."),
+        ("MIT", "This project is licensed under the MIT License."), ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+        ("MPL-2.0", "Available under the MPL 2.0."), ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+        ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+        *((name, text) for name, text in TEMPLATES if len(text) > 100)]
+    rows = [(i, f"some words\n{text}\nmore words") for i, (_, text) in enumerate(notices)]
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["license"], r["licenses"]) for r in found} == {
+        i: (name, [name]) for i, (name, _) in enumerate(notices)}
+
+
 def test_classifiers_on_unseen_documents(spark):
     rng = random.Random(6)
     rows, labels = [], []
