@@ -31,10 +31,10 @@ ROWS, BANDS = 4, 32
 SHINGLE_WORDS = 5
 SIMILARITY = (75, 100)
 #: Candidates still apart are compared by longer signatures first. They are read in
-#: full from this share of equal coordinates on: 3.4 standard deviations below the
-#: similarity that makes a link.
+#: full from this share of equal coordinates on: 4.7 standard deviations below the
+#: similarity that makes a link, so that this loses fewer links than the bands do.
 LONG = 512
-CLOSE = 0.685
+CLOSE = 0.66
 #: Nodes of one band that are paired within one task at a time.
 BLOCK = 2048
 _SLICE = 256

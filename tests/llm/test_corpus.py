@@ -5,6 +5,7 @@ All texts, addresses and numbers are made up for these tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -17,7 +18,7 @@ import corpus_pipeline
 from eventide.llm.decontamination import benchmark_leaks
 from eventide.llm.language_model import language_scores
 from eventide.llm.license_scan import TEMPLATES, license_notices
-from eventide.llm.near_duplicates import near_duplicates
+from eventide.llm.near_duplicates import BANDS, CLOSE, LONG, ROWS, SIMILARITY, near_duplicates
 from eventide.llm.personal_data import find_personal_data, mask, personal_data
 from eventide.llm.quality import quality_scores
 from eventide.llm.source_mix import mix_sources
@@ -60,6 +61,12 @@ def test_near_duplicates(docs):
     assert {(r[0], r[1], r[2], r[3]) for r in got} == {(i, len(s), label[i], label[i] == i) for i, s in sets.items()}
 
 
+def test_long_signatures_lose_fewer_links_than_bands():
+    alike = SIMILARITY[0] / SIMILARITY[1]
+    lost = sum(math.comb(LONG, k) * alike ** k * (1 - alike) ** (LONG - k) for k in range(math.ceil(CLOSE * LONG)))
+    assert lost <= (1 - alike ** ROWS) ** BANDS
+
+
 def test_mix_meets_targets(docs):
     rows = mix_sources(docs, keep=("text",)).collect()
     assert len(rows) == docs.count()
