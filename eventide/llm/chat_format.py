@@ -159,22 +159,23 @@ def format_turns(turns: DataFrame, id_col: str, learned: str = "assistant") -> D
     ``learned`` alone and is null elsewhere.
 
     Turns are ordered by ``turn``, then ``part``; those without a number come
-    last, and ties are ordered by role and text.  Repeated rows stay.  Missing
+    last, and ties are ordered by their formatted text.  Repeated rows stay.  Missing
     roles and texts count as empty, rows without ``part`` hold no turn, and
     turns without an id form a conversation of their own.
     """
     role = F.replace(F.replace(_escaped(F.col("role")), F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
-    opening = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"))
     parts = turns.where(F.col("part").isNotNull()).select(
-        id_col, "turn", "part", "role", "text", opening.alias("_opening"), _escaped(F.col("text")).alias("_text"))
-    whole = parts.select("*", F.concat("_opening", "_text", F.lit("<|im_end|>\n")).alias("formatted"))
-    order = Window.partitionBy(id_col).orderBy(
-        F.asc_nulls_last("turn"), "part", F.asc_nulls_first("role"), F.asc_nulls_first("text"))
+        id_col, "turn", "part", F.concat(F.lit("<|im_start|>"), role, F.lit("\n")).alias("_opening"),
+        _escaped(F.col("text")).alias("_text"), (F.col("role") == learned).alias("_learned"))
+    # only the formatted text is shuffled, with the place of the text in it
+    whole = parts.select(
+        id_col, "turn", "part", F.concat("_opening", "_text", F.lit("<|im_end|>\n")).alias("formatted"),
+        F.when(F.col("_learned"), F.length("_opening")).alias("_from"), F.length("_text").alias("_size"))
+    order = Window.partitionBy(id_col).orderBy(F.asc_nulls_last("turn"), "part", "formatted")
     before = F.sum(F.length("formatted").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     placed = whole.select("*", (F.row_number().over(order) - 1).alias("position"), F.coalesce(before, F.lit(0)).alias("starts_at"))
-    start = F.when(F.col("role") == learned, F.col("starts_at") + F.length("_opening"))
-    return placed.select(id_col, "position", "formatted", "starts_at", start.alias("loss_start"),
-                         (start + F.length("_text")).alias("loss_end"))
+    start = F.col("starts_at") + F.col("_from")
+    return placed.select(id_col, "position", "formatted", "starts_at", start.alias("loss_start"), (start + F.col("_size")).alias("loss_end"))
 
 
 def conversation_digests(formatted: DataFrame, id_col: str) -> DataFrame:
