@@ -1,10 +1,13 @@
-"""Ticker jobs: V-shaped price moves and price bars per symbol."""
+"""Ticker jobs: V-shaped price moves, price bars and the risk of each symbol."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.fold import States, ordered_fold
 from eventide.operators.patterns import v_shapes
 from eventide.sources.tables import read_table
 
@@ -47,3 +50,48 @@ SELECT symbol, make_timestamp(us // 60000000 * 60000000) AS window_start,
        make_timestamp((us // 60000000 + 1) * 60000000) AS window_end, arg_min(price, us) AS open_price,
        max(price) AS high_price, min(price) AS low_price, arg_max(price, us) AS close_price, count(*) AS ticks
 FROM t GROUP BY symbol, us // 60000000"""
+
+
+def price_states(ticks: pd.DataFrame) -> States:
+    """One tick: its price is the high and the low, and it has neither fallen nor risen."""
+    price = ticks["price"].to_numpy()
+    none = np.zeros_like(price)
+    return {"high": price, "low": price, "fall": none, "first": price, "last": price, "steps": none,
+            "head": none, "tail": none, "rise": none}
+
+
+def joined_prices(a: States, b: States) -> States:
+    """A stretch of prices followed by another one.
+
+    ``head`` and ``tail`` count the rising steps that a stretch begins and ends
+    with, ``rise`` the longest row of them and ``steps`` all its steps.
+    """
+    up = b["first"] > a["last"]
+    middle = np.where(up, a["tail"] + 1 + b["head"], 0)
+    return {"high": np.maximum(a["high"], b["high"]), "low": np.minimum(a["low"], b["low"]),
+            "fall": np.maximum.reduce([a["fall"], b["fall"], a["high"] - b["low"]]),
+            "first": a["first"], "last": b["last"], "steps": a["steps"] + 1 + b["steps"],
+            "head": np.where(up & (a["head"] == a["steps"]), middle, a["head"]),
+            "tail": np.where(up & (b["tail"] == b["steps"]), middle, b["tail"]),
+            "rise": np.maximum.reduce([a["rise"], b["rise"], middle])}
+
+
+PRICE_STATE = ", ".join(f"{c} bigint" for c in ("high", "low", "fall", "first", "last", "steps", "head", "tail", "rise"))
+
+
+def ticker_drawdown_watch(spark: SparkSession, source: str) -> DataFrame:
+    """With every tick: the highest price so far, the largest fall from an earlier high and the longest unbroken rise."""
+    ticks = read_table(spark, source, "ticks").select("symbol", "rowtime", "price").dropDuplicates(["symbol", "rowtime"])
+    folded = ordered_fold(ticks, ["symbol"], ["rowtime"], price_states, joined_prices, PRICE_STATE)
+    return folded.select("symbol", "rowtime", "price", F.col("high").alias("high_price"),
+                         F.col("fall").alias("max_drawdown"), F.col("rise").alias("longest_rise"))
+
+
+TICKER_DRAWDOWN_WATCH_SQL = """
+WITH t AS (SELECT DISTINCT symbol, price, epoch_us(rowtime) AS us FROM ticks),
+h AS (SELECT *, max(price) OVER w AS high, row_number() OVER w AS n, coalesce(price > lag(price) OVER w, false) AS up
+      FROM t WINDOW w AS (PARTITION BY symbol ORDER BY us)),
+r AS (SELECT *, n - max(CASE WHEN NOT up THEN n END) OVER (PARTITION BY symbol ORDER BY us) AS rise FROM h)
+SELECT symbol, make_timestamp(us) AS rowtime, price, high AS high_price,
+       max(high - price) OVER w AS max_drawdown, max(rise) OVER w AS longest_rise
+FROM r WINDOW w AS (PARTITION BY symbol ORDER BY us)"""

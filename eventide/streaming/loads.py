@@ -19,6 +19,7 @@ checkpoint continues after the last committed batch.
 
 from __future__ import annotations
 
+import inspect
 import uuid
 from typing import Callable
 
@@ -89,15 +90,18 @@ def write_once(spark: SparkSession, checkpoint: str, number: int, outputs: dict[
 
 def load_batches(stream: DataFrame, checkpoint: str,
                  outputs: Callable[[DataFrame], dict[str, DataFrame]], paths: dict[str, str],
-                 fmt: str = "parquet", trigger: str | None = None, max_records_per_file: int = 0) -> StreamingQuery:
+                 fmt: str = "parquet", trigger: str | None = None, max_records_per_file: int = 0,
+                 mode: str = "append") -> StreamingQuery:
     """Run ``outputs(batch)`` per micro-batch and write each result exactly once.
 
     ``outputs`` maps a batch to named DataFrames; each is written to a new
     attempt folder under ``paths[name]``, committed in ``checkpoint/_commits``
     when all are written.  The batch is persisted while its outputs are
     written and released after.  Files roll at ``max_records_per_file`` rows
-    (0: no limit) and at every micro-batch.
+    (0: no limit) and at every micro-batch.  An ``outputs`` with two parameters
+    also gets the batch id.
     """
+    numbered = len(inspect.signature(outputs).parameters) > 1
     commits = f"{checkpoint.rstrip('/')}/{COMMITS}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -106,11 +110,11 @@ def load_batches(stream: DataFrame, checkpoint: str,
             return
         batch.persist()
         try:
-            write_once(spark, checkpoint, batch_id, outputs(batch), paths, fmt, max_records_per_file)
+            write_once(spark, checkpoint, batch_id, outputs(batch, batch_id) if numbered else outputs(batch), paths, fmt, max_records_per_file)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()
 
 
