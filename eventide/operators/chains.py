@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from eventide.session import shared_dir
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write the rows to the shared checkpoint folder, so that what follows starts from there."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -35,16 +36,16 @@ def chain_members(pointers: DataFrame, heads: DataFrame, node: str = "node",
     ``pointers`` holds at most one row per node; nodes without a successor
     have no row (or a null ``nxt``).  Returns one column ``node``.
     """
-    level = _cut(pointers.where(F.col(nxt).isNotNull()).select(
+    level = cut_lineage(pointers.where(F.col(nxt).isNotNull()).select(
         F.col(node).alias("a"), F.col(nxt).alias("b")))
     levels = []
     while level.take(1):
         levels.append(level)
         first, second = level.alias("x"), level.alias("y")
-        level = _cut(first.join(second, F.col("x.b") == F.col("y.a"))
+        level = cut_lineage(first.join(second, F.col("x.b") == F.col("y.a"))
                      .select(F.col("x.a").alias("a"), F.col("y.b").alias("b")))
-    members = _cut(heads.select(F.col(node).alias("a")).distinct())
+    members = cut_lineage(heads.select(F.col(node).alias("a")).distinct())
     for jump in reversed(levels):
         reached = members.join(jump, on="a").select(F.col("b").alias("a"))
-        members = _cut(members.unionByName(reached).distinct())
+        members = cut_lineage(members.unionByName(reached).distinct())
     return members.select(F.col("a").alias(node))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.fold import States, ordered_fold
 from eventide.operators.patterns import v_shapes
+from eventide.operators.sequences import Step, match_rows, with_previous
 from eventide.sources.tables import read_table
 
 
@@ -95,3 +96,24 @@ r AS (SELECT *, n - max(CASE WHEN NOT up THEN n END) OVER (PARTITION BY symbol O
 SELECT symbol, make_timestamp(us) AS rowtime, price, high AS high_price,
        max(high - price) OVER w AS max_drawdown, max(rise) OVER w AS longest_rise
 FROM r WINDOW w AS (PARTITION BY symbol ORDER BY us)"""
+
+
+def ticker_double_bottoms(spark: SparkSession, source: str) -> DataFrame:
+    """W-shaped price moves: two falls, each followed by a rise, the second rise ending above the first.
+
+    Gives the start, both bottoms, the peak between them and the end.  The end
+    may start the next move.
+    """
+    ticks = read_table(spark, source, "ticks").select("symbol", "rowtime", "price").dropDuplicates(["symbol", "rowtime"])
+    steps = with_previous(ticks, ["symbol"], ["rowtime"], "price", 1)
+    falls, rises = F.col("price") < F.col("price_1"), F.col("price") > F.col("price_1")
+    rows = match_rows(steps, ["symbol"], ["rowtime"], [
+        Step("start", F.lit(True)), Step("fall", falls, True), Step("rise", rises, True), Step("second fall", falls, True),
+        Step("second rise", rises, True)], resume_at_last=True)
+    last = {s: F.max(F.when(F.col("step") == s, F.struct("rowtime", "price"))) for s in ("fall", "rise", "second fall", "second rise")}
+    moves = rows.groupBy("symbol", "match").agg(
+        F.min("rowtime").alias("start_at"), last["fall"].alias("low"), last["rise"].alias("peak"),
+        last["second fall"].alias("low2"), last["second rise"].alias("end"))
+    return moves.where("end.price > peak.price").select(
+        "symbol", "start_at", F.col("low.rowtime").alias("first_bottom_at"), F.col("peak.rowtime").alias("peak_at"),
+        F.col("low2.rowtime").alias("second_bottom_at"), F.col("end.rowtime").alias("end_at"))

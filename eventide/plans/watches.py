@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventide.plans.joins import INTERVAL_JOIN_CLICKS_SCORES_SQL
 from eventide.session import run_dir
 from eventide.sources.tables import stream_table
+from eventide.streaming.charts import chart_stays, current_stays
 from eventide.streaming.joins import interval_join_streams
 from eventide.streaming.keyed import bursts, keyed_state, open_bursts, running_top_n, timer_firings
 from eventide.streaming.loads import load_batches, load_files, read_batches
@@ -108,3 +109,23 @@ def streamed_click_score_pairs(spark: SparkSession, source: str) -> DataFrame:
 
 
 STREAMED_CLICK_SCORE_PAIRS_SQL = INTERVAL_JOIN_CLICKS_SCORES_SQL
+
+
+def category_chart_history_into(spark: SparkSession, source: str, base: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stays in the charts of all categories; those that last come from the state of the stopped stream."""
+    reports = stream_table(spark, source, "report_feed", max_files_per_trigger)
+    with keyed_state(spark):
+        load = load_files(chart_stays(reports, "category", "product_id", "sales", ("arrived_at", "seq"), 3),
+                          f"{base}/left", f"{base}/checkpoint")
+    load.awaitTermination()
+    left = spark.read.schema("category string, item string, entered_seq bigint, entered_us bigint, "
+                             "left_seq bigint, left_us bigint").parquet(f"{base}/left")
+    return left.union(current_stays(spark, f"{base}/checkpoint", "category")).select(
+        "category", F.col("item").alias("product_id"), "entered_seq", F.timestamp_micros("entered_us").alias("entered_at"),
+        "left_seq", F.timestamp_micros("left_us").alias("left_at"))
+
+
+def category_chart_history(spark: SparkSession, source: str) -> DataFrame:
+    """When each product entered and left the three with the highest total sales of its category."""
+    return category_chart_history_into(spark, source, run_dir(spark, "category_chart_history"))

@@ -27,6 +27,8 @@ SCHEMAS: dict[str, str] = {
     "ticks": "symbol string, price bigint, tax bigint, rowtime timestamp",
     "product_reports": "product_id string, category string, product_name string, "
                        "sales bigint, reported_at timestamp",
+    "report_feed": "seq bigint, product_id string, category string, product_name string, "
+                   "sales bigint, reported_at timestamp, arrived_at timestamp",
 }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of_duck, rows_of_spark
-from eventide.plans import joins, products, watches
+from eventide.plans import credits, joins, products, watches
 from eventide.sources.tables import SCHEMAS, read_table
 from tables import arrival
 
@@ -103,3 +103,40 @@ def test_bursts_of_counts(counts, expected):
     times = np.repeat(np.arange(len(counts)), counts)
     over, last = follow_bursts(times, 0, None, 10, 5)
     assert [*over, *([last] if last else [])] == expected
+
+
+def test_chart_history_across_restarts(spark, tmp_path):
+    source, base = str(tmp_path / "src"), str(tmp_path / "job")
+    # few products, so that charts change often, also by negative sales
+    reports = read_table(spark, data_dir("sf0.001"), "report_feed").withColumn(
+        "category", F.concat(F.lit("c"), F.col("seq") % 2)).withColumn("product_id", F.concat(F.lit("p"), F.hash("seq") % 7))
+    reports = reports.withColumn("sales", F.when(F.col("seq") % 5 == 0, -F.col("sales") * 3).otherwise(F.col("sales")))
+    for part in in_parts(reports, "arrived_at", 2):
+        add_file(part, source, "report_feed")
+        got = watches.category_chart_history_into(spark, source, base)
+    totals, charts, stays = {}, {}, {}
+    for r in reports.orderBy("arrived_at", "seq").collect():
+        if r["sales"] is None:
+            continue
+        own = totals.setdefault(r["category"], Counter())
+        own[r["product_id"]] += r["sales"]
+        best = sorted(own, key=lambda p: (-own[p], p))[:3]
+        chart = charts.setdefault(r["category"], {})
+        for p in [p for p in chart if p not in best]:
+            stays[r["category"], p, chart.pop(p)] = r["seq"]
+        for p in best:
+            chart.setdefault(p, r["seq"])
+    stays |= {(c, p, seq): None for c, chart in charts.items() for p, seq in chart.items()}
+    rows = got.collect()
+    assert {(r["category"], r["product_id"], r["entered_seq"]): r["left_seq"] for r in rows} == stays and len(rows) == len(stays)
+
+
+def test_scores_are_credited_to_late_clicks(spark, tmp_path):
+    source, base = str(tmp_path / "src"), str(tmp_path / "job")
+    tables = {n: read_table(spark, data_dir("odd"), n) for n in ("click_events", "user_scores")}
+    for part in range(2):  # in no order of time
+        for name, table in tables.items():
+            add_file(table.where(F.col("seq") % 2 == part), source, name)
+        got = credits.page_score_attribution_into(spark, source, base)
+    expected = credits.page_score_attribution(spark, data_dir("odd"))
+    assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(expected))
