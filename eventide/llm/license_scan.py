@@ -24,7 +24,7 @@ from eventide.llm.tables import read_corpus
 #: What licences are called after "under", "under the" and the like.
 NAMES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("Apache-2.0", ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0")),
-    ("MIT", ("MIT License", "MIT licence", "MIT")),
+    ("MIT", ("MIT License", "MIT licence")),
     ("BSD", ("BSD License", "BSD licence")),
     ("BSD-2-Clause", ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause")),
     ("BSD-3-Clause", ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License",
@@ -40,6 +40,9 @@ NAMES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("Zlib", ("zlib License",)),
     ("CC0-1.0", ("CC0 1.0", "Creative Commons Zero 1.0", "CC0 1.0 Universal")),
 )
+#: Names that mean other things as well, and the words before "under" that make them licences.
+INSTITUTIONS = ("MIT",)
+GRANTS = ("licensed", "released", "distributed", "available", "published", "provided", "shared")
 #: GNU licences: short and full name, and versions.
 GNU = (("GPL", "General Public License", ("2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
        ("AGPL", "Affero General Public License", ("3.0",)))
@@ -116,6 +119,7 @@ def _under(name: str) -> list[str]:
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *((license, text) for license, names in NAMES for name in names for text in _under(name)),
+    *((name, f"{grant} under {article}{name}") for name in INSTITUTIONS for grant in GRANTS for article in ("", "the ")),
     *_gnu_notices(), *_creative_commons_notices(), *HEADERS)
 LEAST = 0.8
 #: Words of a template that open a window: its first pair.

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read_corpus, staged
+from eventide.llm.tables import read_corpus, staged, with_row_ids
 from eventide.llm.text import LETTERS, Texts, Words, text_runs, words_of
 
 KINDS = ("email", "ip", "card", "phone")
@@ -200,12 +200,12 @@ def _term_spans(docs: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("places"))
 
 
-def _with_terms(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """All rows as ``_row``, with the places of revealing terms."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    terms = staged(_term_spans(texts), "term-spans")
-    rows = docs.select(F.col(id_col).alias("_id"), F.struct("*").alias("_row"))
-    return rows.join(terms, F.col("_id") == F.col("id"), "left")
+def _with_terms(docs: DataFrame, text_col: str) -> DataFrame:
+    """All rows as ``_row``, with the places of revealing terms in their own text."""
+    numbered = with_row_ids(docs, "_place")
+    terms = staged(_term_spans(numbered.select(F.col("_place").alias("id"), F.col(text_col).alias("text"))), "term-spans")
+    rows = numbered.select("_place", F.struct(*docs.columns).alias("_row"))
+    return rows.join(terms, F.col("_place") == F.col("id"), "left")
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,7 +215,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     addresses, card and phone numbers it holds, the SHA-256 of their spans and
     ``spans``: all spans as ``kind:start:end`` in code points, those of
     revealing terms (kind ``term``) last.  Null texts count as empty.  Rows
-    that repeat an id share the terms found under it.
+    may lack an id or repeat one.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
@@ -233,8 +233,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:4]), *(pa.array(c, pa.string()) for c in columns[4:])],
                 names=[id_col, *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
 
-    found = _with_terms(docs.select(id_col, text_col), id_col, text_col)
-    return found.select("_id", F.col("_row")[text_col].alias("text"), "places").mapInArrow(
+    found = _with_terms(docs.select(id_col, text_col), text_col)
+    return found.select(F.col("_row")[id_col].alias("_id"), F.col("_row")[text_col].alias("text"), "places").mapInArrow(
         report, f"`{id_col}` {kind}, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string")
 
 
@@ -251,7 +251,7 @@ def mask(text: str | None, places: list[dict] | None) -> str | None:
     return "".join([*out, text[done:]])
 
 
-def masked(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def masked(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents, all columns, with personal data in their texts generalised."""
 
     def hide(batches):
@@ -260,7 +260,7 @@ def masked(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
             hidden = map(mask, texts, batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array(hidden, pa.string()), batch.column(2)], names=["text", "_row"])
 
-    found = _with_terms(docs, id_col, text_col).select(F.col("_row")[text_col].alias("text"), "places", "_row")
+    found = _with_terms(docs, text_col).select(F.col("_row")[text_col].alias("text"), "places", "_row")
     # the text itself does not travel twice
     rest = [c for c in docs.columns if c != text_col]
     found = found.withColumn("_row", F.struct(*[F.col("_row")[c].alias(c) for c in rest]))

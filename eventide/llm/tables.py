@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.session import run_dir
 from eventide.sources.tables import table_path
@@ -23,3 +25,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_dir(spark, name)}/data"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_row_ids(df: DataFrame, name: str = "_row_id") -> DataFrame:
+    """Add a number that tells rows apart, whatever their own ids are.
+
+    It is a hash of the file and the place in it that a row is read from, so it
+    stays the same each time the rows are read.  Rows that do not come from files
+    are written first.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(name)
+    try:
+        return df.select("*", place)
+    except AnalysisException:
+        return staged(df, "rows").select("*", place)

@@ -101,16 +101,19 @@ def fit_chain(features: np.ndarray, labels: np.ndarray) -> Chain:
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-             label_col: str = "toxic", threshold: float = 0.4, training_rows: int = TRAINING_ROWS) -> DataFrame:
+             label_col: str = "toxic", threshold: float = 0.4, training_rows: int = TRAINING_ROWS,
+             row_col: str | None = None) -> DataFrame:
     """How likely each document is toxic and severely toxic.
 
     Terms and models are learned from at most ``training_rows`` labelled
     documents, drawn by a hash of their ids.  Returns one row per input row:
     the id, ``toxic_probability``, ``severe_probability`` and ``toxic``
-    (whether the first reaches ``threshold``).  Null and empty texts hold no
+    (whether the first reaches ``threshold``).  With ``row_col``, that column is
+    returned instead of the id, to tell rows with the same id apart.  Null and empty texts hold no
     terms; without toxic labels nothing is toxic.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    row_col = row_col or id_col
+    kind = docs.schema[row_col].dataType.simpleString()
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(
         F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label")).orderBy(
         F.xxhash64("id"), "id").limit(training_rows)
@@ -142,10 +145,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
             found = chain.probabilities(presence(terms_of(batch.column(1), known), known))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(found[:, 0] >= threshold)],
-                names=[id_col, "toxic_probability", "severe_probability", "toxic"])
+                names=[row_col, "toxic_probability", "severe_probability", "toxic"])
 
-    return docs.select(id_col, text_col).mapInArrow(
-        score, f"`{id_col}` {kind}, toxic_probability double, severe_probability double, toxic boolean")
+    return docs.select(row_col, text_col).mapInArrow(
+        score, f"`{row_col}` {kind}, toxic_probability double, severe_probability double, toxic boolean")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

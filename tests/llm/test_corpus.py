@@ -19,7 +19,7 @@ from eventide.llm.decontamination import benchmark_leaks
 from eventide.llm.language_model import language_scores
 from eventide.llm.license_scan import TEMPLATES, license_notices
 from eventide.llm.near_duplicates import BANDS, CLOSE, LONG, ROWS, SIMILARITY, near_duplicates
-from eventide.llm.personal_data import find_personal_data, mask, personal_data
+from eventide.llm.personal_data import find_personal_data, mask, masked, personal_data
 from eventide.llm.quality import quality_scores
 from eventide.llm.source_mix import mix_sources
 from eventide.llm.token_counts import token_counts
@@ -187,6 +187,17 @@ def test_terms_that_reveal_an_entity(spark):
     assert len(found) == 202 and terms == {"zorblatt"}
 
 
+def test_terms_stay_with_their_text_when_ids_repeat(spark):
+    rng = random.Random(12)
+    rows = [(7 if i < 2 else None if i < 4 else i, f"{'come here ' * i if i < 4 else ''}{sentence(rng, 12)} zorblatt ann@site.example")
+            for i in range(8)]
+    rows += [(7, "they want to stay where they are and say nothing at all"), (7, None)]
+    rows += [(100 + i, sentence(rng, 24)) for i in range(150)]
+    hidden = masked(spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, places string")).collect()
+    expected = [(i, t and t.replace("zorblatt ann@site.example", "<TERM> <EMAIL>"), "clash") for i, t in rows]
+    assert sorted(map(repr, map(tuple, hidden))) == sorted(map(repr, expected))
+
+
 def test_licenses(spark):
     rows = [(1, "some words\nReleased under the MIT License.\nmore"), (2, "licensed under CC-BY-NC 4.0"), (3, None),
             (4, "the license of the house"), (5, "")]
@@ -194,6 +205,13 @@ def test_licenses(spark):
     assert {r["doc_id"]: r["license"] for r in found} == {1: "MIT", 2: "CC-BY-NC-4.0", 3: None, 4: None, 5: None}
 
 
+def test_places_are_not_licenses(spark):
+    rows = [(1, "He did his doctorate under MIT professor Smith."), (2, "The study ran under the MIT energy programme."),
+            (3, "The tool is released under MIT."), (4, "The tool is available under the MIT licence.")]
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["license"] for r in found} == {1: None, 2: None, 3: "MIT", 4: "MIT"}
+
+
 def test_licenses_amid_other_words(spark):
     mit = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 200)
     rows = [(1, "The parser was written in 2019 and is released under the MIT License."),
