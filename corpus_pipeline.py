@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, folder), works on all documents that the one
 before it kept and returns documents with the same columns; the last one
 returns the mix.  Between stages the documents are written as Parquet, so a
-lost executor costs a reread.
+lost executor costs a reread.  Rows are told apart by where they are stored, so
+documents may lack an id or share one.
 """
 
 from __future__ import annotations
@@ -15,14 +16,17 @@ from eventide.llm.decontamination import benchmark_leaks
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.personal_data import masked
 from eventide.llm.source_mix import mixed
-from eventide.llm.tables import read_corpus, staged
+from eventide.llm.tables import read_corpus, staged, with_row_ids
 from eventide.llm.toxicity import toxicity
 
 
+ROW = "_row_id"
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not rejected; those without an id stay."""
-    gone = staged(rejected.select("doc_id").where("doc_id is not null").distinct(), "rejected")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The numbered documents but for the rejected rows."""
+    gone = staged(rejected.select(ROW).distinct(), "rejected")
+    return docs.join(gone, ROW, "left_anti").drop(ROW)
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -32,17 +36,20 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the toxicity classifiers reject."""
-    return _without(docs, toxicity(docs, read_corpus(spark, folder, "labels")).where("toxic"))
+    rows = with_row_ids(docs, ROW)
+    return _without(rows, toxicity(rows, read_corpus(spark, folder, "labels"), row_col=ROW).where("toxic"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of every group of near duplicates, and all texts without words."""
+    rows = with_row_ids(docs, ROW)
+    return _without(rows, near_duplicates(rows, ROW).where("not kept"))
 
 
 def reject_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    return _without(docs, benchmark_leaks(docs, read_corpus(spark, folder, "benchmark")))
+    rows = with_row_ids(docs, ROW)
+    return _without(rows, benchmark_leaks(rows, read_corpus(spark, folder, "benchmark"), ROW))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
