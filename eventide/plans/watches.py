@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.plans.joins import INTERVAL_JOIN_CLICKS_SCORES_SQL
+from eventide.plans.joins import BROADCAST_RULE_MATCH_SQL, INTERVAL_JOIN_CLICKS_SCORES_SQL
 from eventide.session import run_dir
 from eventide.sources.tables import stream_table
 from eventide.streaming.charts import chart_stays, current_stays
 from eventide.streaming.joins import interval_join_streams
-from eventide.streaming.keyed import bursts, keyed_state, open_bursts, running_top_n, timer_firings
+from eventide.streaming.keyed import (bursts, keyed_state, match_rules, open_bursts, running_top_n, timer_firings,
+                                      trailing_counts)
 from eventide.streaming.loads import load_batches, load_files, read_batches
 
 FLOOD_CLICKS, FLOOD_US = 10, 5_000_000
@@ -129,3 +130,46 @@ def category_chart_history_into(spark: SparkSession, source: str, base: str,
 def category_chart_history(spark: SparkSession, source: str) -> DataFrame:
     """When each product entered and left the three with the highest total sales of its category."""
     return category_chart_history_into(spark, source, run_dir(spark, "category_chart_history"))
+
+
+def matched_rules_into(spark: SparkSession, source: str, base: str, stored_rules: DataFrame | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clicks matched with the rules of their shape (the user handle) while both stream in."""
+    items = stream_table(spark, source, "click_events", max_files_per_trigger).select(
+        F.col("user").alias("shape"), "seq", F.col("url").alias("name"), "ts", "arrived_at")
+    rules = stream_table(spark, source, "rule_updates", max_files_per_trigger)
+    with keyed_state(spark):
+        load = load_files(match_rules(items, rules, "shape", stored_rules), f"{base}/matches", f"{base}/checkpoint")
+    load.awaitTermination()
+    found = spark.read.schema("shape string, seq bigint, name string, ts bigint, rule_id bigint, color string").parquet(f"{base}/matches")
+    return found.select(F.col("seq").alias("item_seq"), "shape", "name", "ts", "rule_id", "color")
+
+
+def streamed_rule_match(spark: SparkSession, source: str) -> DataFrame:
+    """The item before each click with the rule that is in force for its shape, from two streams."""
+    return matched_rules_into(spark, source, run_dir(spark, "streamed_rule_match"))
+
+
+STREAMED_RULE_MATCH_SQL = BROADCAST_RULE_MATCH_SQL
+
+
+def trailing_counts_into(spark: SparkSession, source: str, base: str, delay: str = "0 seconds",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clicks of the same user in the five seconds up to each click, as the watermark passes it."""
+    clicks = stream_table(spark, source, "click_events", max_files_per_trigger)
+    timed = clicks.select("user", "seq", "ts", "arrived_at", F.timestamp_millis("ts").alias("time")).withWatermark("time", delay)
+    with keyed_state(spark):
+        load = load_files(trailing_counts(timed, "user", "ts", 5000), f"{base}/counts", f"{base}/checkpoint")
+    load.awaitTermination()
+    return spark.read.schema("user string, seq bigint, ts bigint, cnt bigint").parquet(f"{base}/counts").select(
+        "seq", "user", "ts", "cnt")
+
+
+def streamed_trailing_counts(spark: SparkSession, source: str) -> DataFrame:
+    """How many clicks each user made in the five seconds up to every click, from a stream."""
+    return trailing_counts_into(spark, source, run_dir(spark, "streamed_trailing_counts"))
+
+
+STREAMED_TRAILING_COUNTS_SQL = """
+WITH k AS (SELECT "user", ts, arg_min(seq, (arrived_at, seq)) AS seq FROM click_events WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT seq, "user", ts, count(*) OVER (PARTITION BY "user" ORDER BY ts RANGE BETWEEN 5000 PRECEDING AND CURRENT ROW) AS cnt FROM k"""

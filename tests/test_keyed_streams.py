@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of_duck, rows_of_spark
-from eventide.plans import credits, joins, products, watches
+from eventide.plans import credits, joins, products, timers, watches
 from eventide.sources.tables import SCHEMAS, read_table
 from tables import arrival
 
@@ -140,3 +140,36 @@ def test_scores_are_credited_to_late_clicks(spark, tmp_path):
         got = credits.page_score_attribution_into(spark, source, base)
     expected = credits.page_score_attribution(spark, data_dir("odd"))
     assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(expected))
+
+
+def test_rules_and_items_survive_a_restart(spark, tmp_path):
+    source, base = str(tmp_path / "src"), str(tmp_path / "job")
+    tables = {n: read_table(spark, data_dir("sf0.001"), n) for n in ("click_events", "rule_updates")}
+    cut = tables["rule_updates"].agg(F.timestamp_seconds(F.avg(F.unix_seconds("arrived_at")))).first()[0]
+    for early in (True, False):
+        for name, table in tables.items():
+            add_file(table.where((F.col("arrived_at") < F.lit(cut)) == F.lit(early)), source, name)
+        got = watches.matched_rules_into(spark, source, base)
+    expected = joins.broadcast_rule_match(spark, source)
+    assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(expected)) and got.count()
+
+
+def test_stored_rules_are_in_force_from_the_start(spark, tmp_path):
+    source = str(tmp_path / "src")
+    add_file(spark.createDataFrame([(i, 1, "ann", f"/{i}", None, 0, arrival(i)) for i in range(3)], SCHEMAS["click_events"]), source, "click_events")
+    add_file(spark.createDataFrame([(9, "ann", "blue", arrival(2))], SCHEMAS["rule_updates"]), source, "rule_updates")
+    stored = spark.createDataFrame([(1, "ann", "green", arrival(0)), (2, "ann", "red", arrival(1))], SCHEMAS["rule_updates"])
+    got = watches.matched_rules_into(spark, source, str(tmp_path / "job"), stored)
+    assert {tuple(r) for r in got.collect()} == {(0, "ann", "/0", None, 2, "red"), (1, "ann", "/1", None, 9, "blue")}
+
+
+def test_trailing_counts_in_time_order(spark, tmp_path):
+    source, base = str(tmp_path / "src"), str(tmp_path / "job")
+    clicks = read_table(spark, data_dir("sf0.001"), "click_events").where("ts > 1700000000000").withColumn(
+        "arrived_at", F.timestamp_millis("ts"))
+    for part in in_parts(clicks, "ts", 2):
+        add_file(part, source, "click_events")
+        got = watches.trailing_counts_into(spark, source, base, delay="1 second")
+    reached = clicks.agg(F.max("ts")).first()[0] - 1000
+    expected = timers.trailing_5s_click_count(spark, source).where(F.col("ts") <= reached)
+    assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(expected)) and got.where("cnt > 1").count()
