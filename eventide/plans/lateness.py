@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.chains import cut_lineage
 from eventide.operators.lookup import successor
 from eventide.operators.watermarks import lateness_class, with_watermarks
 from eventide.operators.windows import tumble, window_columns
@@ -70,7 +71,8 @@ def late_drop_window_count(spark: SparkSession, source: str) -> DataFrame:
     past the window's last millisecond, found by a successor lookup over the
     watermark values; null when the input ends before the window closes.
     """
-    df = _user_windows(spark, source, 2 * SECOND, 5 * SECOND, 0)
+    df = cut_lineage(_user_windows(spark, source, 2 * SECOND, 5 * SECOND, 0).select(
+        "user", "_ws", "_we", "_class", "wm_after"))  # read more than once below
     counts = (df.where(F.col("_class") == "on_time")
               .groupBy("user", "_ws", "_we").agg(F.count(F.lit(1)).alias("cnt"))
               .withColumn("_last", F.col("_we") - F.lit(1)))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.chains import chain_members
+from eventide.operators.chains import chain_members, cut_lineage
 from eventide.operators.lookup import asof, successor
 from eventide.operators.scan import BEFORE, UPTO, ScanAgg, ordered_scan
-from eventide.operators.timers import fire_positions, with_advances
+from eventide.operators.timers import POS, fire_positions, with_advances
 from eventide.plans.windows import timed_clicks
 from eventide.session import shared_dir
 
@@ -24,7 +24,8 @@ def keyed_timers(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     every distinct (user, timer, firing row) is one firing; timers the
     watermark never reaches fire at the end of the input (null row).
     """
-    rows = with_advances(timed_clicks(spark, source), "ts", delay_ms=0, extra_ms=1)
+    clicks = timed_clicks(spark, source).select("user", "ts", *POS)
+    rows = cut_lineage(with_advances(clicks, "ts", delay_ms=0, extra_ms=1))  # read more than once below
     fired = fire_positions(rows, F.col("ts") + F.lit(1000),
                            bounds=timed_clicks(spark, source).select("ts"))
     return {"main": timed_clicks(spark, source),
@@ -95,7 +96,8 @@ def window_early_fire(spark: SparkSession, source: str, size_ms: int = 5000,
     (``fire_ms``), the firing position (``fired_after_seq``, null at end of
     input) and the count so far.
     """
-    rows = with_advances(timed_clicks(spark, source), "ts", delay_ms=0, extra_ms=1)
+    clicks = timed_clicks(spark, source).select("user", "ts", *POS)
+    rows = cut_lineage(with_advances(clicks, "ts", delay_ms=0, extra_ms=1))  # read more than once below
     rows = (rows.withColumn("_ws", F.col("ts") - F.pmod(F.col("ts"), F.lit(size_ms)))
             .withColumn("_we", F.col("_ws") + F.lit(size_ms)))
     kept = rows.where(F.col("wm_before").isNull() | (F.col("wm_before") < F.col("_we") - 1))
