@@ -109,11 +109,14 @@ def window_early_fire(spark: SparkSession, source: str, size_ms: int = 5000,
     timers = first.withColumn("_tick", F.explode(ticks))
     fired = fire_positions(timers, F.col("_tick"), inclusive=True, stream=rows,
                            bounds=timed_clicks(spark, source).select("ts"))
-    counted = (fired.alias("f")
-               .join(kept.select("user", "_ws", F.struct("arrived_at", "seq").alias("_pos")).alias("k"),
-                     on=["user", "_ws"])
-               .where(F.col("_fire").isNull() | (F.col("k._pos") <= F.col("_fire")))
-               .groupBy("user", "_ws", "_we", "_timer", "_fire").agg(F.count(F.lit(1)).alias("cnt")))
+    # clicks and firings of a window in one order: each firing counts the clicks before it
+    place = F.struct(F.col("_fire").isNull().alias("ends"), F.col("_fire.arrived_at").alias("at"), F.col("_fire.seq").alias("seq"))
+    firings = fired.select("user", "_ws", "_we", "_timer", "_fire", place.alias("_place"), F.lit(1).alias("_fires"))
+    clicked = F.struct(F.lit(False).alias("ends"), F.col("arrived_at").alias("at"), "seq")
+    both = firings.unionByName(kept.select("user", "_ws", "_we", clicked.alias("_place"), F.lit(0).alias("_fires")),
+                               allowMissingColumns=True)
+    before = Window.partitionBy("user", "_ws").orderBy("_place", "_fires").rowsBetween(Window.unboundedPreceding, 0)
+    counted = both.withColumn("cnt", F.count_if(F.col("_fires") == 0).over(before)).where("_fires = 1")
     return counted.select("user", F.timestamp_millis("_ws").alias("window_start"),
                           F.timestamp_millis("_we").alias("window_end"),
                           F.col("_timer").alias("fire_ms"), F.col("_fire.seq").alias("fired_after_seq"),
