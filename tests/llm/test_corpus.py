@@ -9,12 +9,15 @@ import math
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from eventide.llm import log_bilinear
 from eventide.llm.decontamination import benchmark_leaks
 from eventide.llm.language_model import language_scores
 from eventide.llm.license_scan import TEMPLATES, license_notices
@@ -261,10 +264,40 @@ def test_classifiers_on_unseen_documents(spark):
 
 
 def test_language_scores(docs):
+    """Counts and the base score equal a plain computation."""
+    texts = [(r["doc_id"], re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r["text"] or "")) + [None])
+             for r in docs.collect()]
+    counts = Counter(word for i, words in texts if zlib.crc32(str(i).encode()) % 10 or i is None for word in words)
+    total = sum(counts.values())
+    expected = sorted((i is not None and zlib.crc32(str(i).encode()) % 10 == 0, len(words), sum(counts[w] > 0 for w in words), total,
+                       round(sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words), 4))
+                      for i, words in texts)
     rows = language_scores(docs).collect()
-    assert len(rows) == docs.count()
-    assert all(r["score"] < 0 and r["base_score"] < 0 and r["n_known"] <= r["n_tokens"] for r in rows)
-    assert {r["n_tokens"] for r in rows if r["doc_id"] in (85, 86, 87)} == {1}
+    assert expected == sorted((r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 4))
+                              for r in rows)
+    assert all(r["score"] < 0 for r in rows)
+
+
+def test_words_are_scored_by_what_stands_before_them(spark):
+    """Made-up texts in which each of 60 words has its own successor: unseen texts in that order are likelier."""
+    rows = [(i, " ".join(f"w{(i + k * 7) % 60}" for k in range(300))) for i in range(400)]
+    rows.append((1000, " ".join(f"w{k * 11 % 60}" for k in range(300))))
+    scores = {r["doc_id"]: r for r in language_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    unseen = [r for r in scores.values() if r["held_out"]]
+    assert unseen and all(r["score"] > 0.6 * r["base_score"] for r in unseen)
+    assert scores[1000]["score"] < min(r["score"] for r in unseen)
+
+
+def test_model_chances_add_up_to_one():
+    """Over the whole vocabulary, after any words."""
+    counts = np.arange(50, 0, -1)
+    vocabulary = log_bilinear.Vocabulary.of(counts)
+    text = np.arange(200) * 7 % 50, np.array([0, 120, 200])
+    model = log_bilinear.model_of(log_bilinear.train(
+        log_bilinear.untrained(vocabulary), vocabulary, [text] * 20, 1, 1.0, 0), vocabulary)
+    texts = np.column_stack([np.tile([4, 8, 15], (50, 1)), np.arange(50)]).ravel()
+    chances = log_bilinear.log_chances(model, vocabulary, texts, np.arange(0, 201, 4), 1)[3::4]
+    assert (10 ** chances).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_empty_tables(spark, docs):
