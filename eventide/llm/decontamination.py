@@ -15,6 +15,7 @@ small enough.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,8 @@ WALKS = 4
 EDITS = 0.15
 #: Bytes of items that tasks hold at a time. More items are searched in as many passes as needed.
 GROUP_BYTES = 8 << 20
+#: Candidates, and words of candidates, that are compared at a time.
+BLOCK = 1 << 20
 
 
 def walk_keys(hashes: np.ndarray, walk: int, steps: set[int]) -> dict[int, np.ndarray]:
@@ -104,33 +107,76 @@ def index_items(ids: list, texts: list[str]) -> Items:
         found = words_of(run)
         words += [found.hashes[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
     ids, words = [i for i, w in zip(ids, words, strict=True) if len(w)], [w for w in words if len(w)]
-    lengths = [steps_for(len(w)) for w in words]
+    lengths = np.array([steps_for(len(w)) for w in words])
     keys = {}
-    for steps in set(lengths):
+    for steps in set(lengths.tolist()):
+        chosen = np.flatnonzero(lengths == steps)
+        sizes = np.array([len(words[i]) for i in chosen])
+        item, offset = np.repeat(chosen, sizes), _counting(sizes)
+        # all items are read as one sequence; walks that could run into the next item are left out
+        inside = np.flatnonzero(offset + steps <= np.repeat(sizes, sizes))
+        sequence = np.concatenate([words[i] for i in chosen])
         for walk in range(WALKS):
-            own = [(i, walk_keys(w, walk, {steps})[steps]) for i, (w, s) in enumerate(zip(words, lengths, strict=True))
-                   if s == steps]
-            flat = np.concatenate([k for _, k in own])
+            flat = walk_keys(sequence, walk, {steps})[steps][inside]
             order = np.argsort(flat)
             present = np.zeros(32 << len(flat).bit_length(), dtype=bool)
             present[flat & np.uint64(len(present) - 1)] = True
-            keys[walk, steps] = (flat[order], np.concatenate([np.full(len(k), i) for i, k in own])[order],
-                                 np.concatenate([np.arange(len(k)) for _, k in own])[order], present)
-    return Items(ids, words, set(lengths), keys)
+            keys[walk, steps] = flat[order], item[inside][order], offset[inside][order], present
+    return Items(ids, words, set(lengths.tolist()), keys)
 
 
-def _candidates(items: Items, hashes: np.ndarray) -> np.ndarray:
-    """Pairs (item, word at which it would begin) whose walks agree somewhere."""
-    found = [np.zeros((0, 2), dtype=np.int64)]
+def _counting(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on up to each size in turn."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _blocks(sizes: np.ndarray, most: int = BLOCK) -> Iterator[tuple[int, int]]:
+    """Cut a sequence so that the sizes in a part add up to about ``most``, or to a single larger one."""
+    total = np.cumsum(sizes)
+    first = 0
+    while first < len(sizes):
+        reached = total[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(total, reached + most, side="right")))
+        yield first, last
+        first = last
+
+
+def _candidates(items: Items, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Items and words at which they would begin, where walks agree somewhere; in parts of bounded size."""
+    hits, per_word = [], np.zeros(len(hashes), dtype=np.int64)
     for walk in range(WALKS):
         for steps, keys in walk_keys(hashes, walk, items.steps).items():
             known, item, offset, present = items.keys[walk, steps]
             at = np.flatnonzero(present[keys & np.uint64(len(present) - 1)])
             low, high = (np.searchsorted(known, keys[at], side=side) for side in ("left", "right"))
             at, low, count = at[high > low], low[high > low], (high - low)[high > low]
-            hit = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            found.append(np.stack([item[hit], np.repeat(at, count) - offset[hit]], axis=1))
-    return np.unique(np.concatenate(found), axis=0)
+            per_word[at] += count
+            hits.append((at, low, count, item, offset))
+    width = 2 * len(hashes) + max(map(len, items.words))
+    for first, last in _blocks(per_word) if per_word.any() else ():
+        found = []
+        for at, low, count, item, offset in hits:
+            part = slice(*np.searchsorted(at, (first, last)))
+            hit = np.repeat(low[part], count[part]) + _counting(count[part])
+            found.append(item[hit] * width + np.repeat(at[part], count[part]) - offset[hit] + width // 2)
+        item, start = np.divmod(np.unique(np.concatenate(found)), width)
+        yield item, start - width // 2
+
+
+class Places:
+    """Where each word of a sequence occurs."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.words, number = np.unique(hashes, return_inverse=True)
+        self.width = len(hashes) + 1
+        self.places = np.sort(number * self.width + np.arange(len(hashes)))
+
+    def between(self, words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Whether each word occurs from ``first`` on and before ``last``."""
+        number = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        at = np.searchsorted(self.places, number * self.width + first)
+        following = self.places[np.minimum(at, len(self.places) - 1)]
+        return (self.words[number] == words) & (at < len(self.places)) & (following < number * self.width + last)
 
 
 def find_items(items: Items, hashes: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
@@ -139,28 +185,45 @@ def find_items(items: Items, hashes: np.ndarray, bounds: np.ndarray) -> list[tup
     if not len(hashes) or not items.ids:
         return []
     checked: dict[tuple[int, int], int] = {}
-    for item, start in _candidates(items, hashes).tolist():
-        words = items.words[item]
-        allowed = math.floor(EDITS * len(words))
+    sizes = np.array([len(w) for w in items.words])
+    sequence, begins = np.concatenate(items.words), np.cumsum(sizes) - sizes
+    places = None
+    for item, start in _candidates(items, hashes):
+        places = places or Places(hashes)
+        size = sizes[item]
+        allowed = np.floor(EDITS * size).astype(np.int64)
         # the text that most of the stretch lies in
-        text = int(np.searchsorted(bounds, min(max(start + len(words) // 2, 0), len(hashes) - 1), side="right")) - 1
-        if best.get((text, item), (allowed + 1,))[0] == 0 or checked.get((text, item), -1) >= start:
-            continue
-        first, last = max(start - allowed, int(bounds[text])), min(start + len(words) + 2 * allowed, int(bounds[text + 1]))
-        checked[text, item] = start + allowed // 2
-        if np.array_equal(hashes[max(start, first):start + len(words)], words) and start + len(words) <= last:
-            result = 0, start, start + len(words)
-        elif np.isin(words, hashes[first:last], invert=True).sum() > allowed:
-            continue  # each word that the region lacks costs an edit
-        else:
-            edits, a, b = best_alignment(words, hashes[first:last])
-            result = edits, first + a, first + b
-        if result[0] <= allowed and result < best.get((text, item), (allowed + 1, 0, 0)):
-            best[text, item] = result
+        text = np.searchsorted(bounds, np.clip(start + size // 2, 0, len(hashes) - 1), side="right") - 1
+        first, last = np.maximum(start - allowed, bounds[text]), np.minimum(start + size + 2 * allowed, bounds[text + 1])
+        # each word that the region lacks costs an edit
+        lacking = np.concatenate([np.add.reduceat(~places.between(
+            sequence[np.repeat(begins[item[a:b]], size[a:b]) + _counting(size[a:b])],
+            np.repeat(first[a:b], size[a:b]), np.repeat(last[a:b], size[a:b])), np.cumsum(size[a:b]) - size[a:b], dtype=np.int64)
+            for a, b in _blocks(size)])
+        able = lacking <= allowed
+        for one in zip(*(x[able].tolist() for x in (text, item, start, allowed, first, last)), strict=True):
+            _align(items, hashes, one, best, checked)
     return [(text, item, a - int(bounds[text]), b - int(bounds[text]), edits)
             for (text, item), (edits, a, b) in sorted(best.items())]
 
 
+def _align(items: Items, hashes: np.ndarray, candidate: tuple[int, ...], best: dict, checked: dict) -> None:
+    """Align a candidate with its region and keep it if it is the best of its text and item so far."""
+    text, item, start, allowed, first, last = candidate
+    words, pair = items.words[item], (text, item)
+    near = pair in checked and abs(start - checked[pair]) <= allowed // 2
+    if near or best.get(pair, (allowed + 1,))[0] == 0 and start >= best[pair][1]:
+        return
+    checked[pair] = start
+    if start >= first and start + len(words) <= last and np.array_equal(hashes[start:start + len(words)], words):
+        result = 0, start, start + len(words)
+    else:
+        edits, a, b = best_alignment(words, hashes[first:last])
+        result = edits, first + a, first + b
+    if result[0] <= allowed and result < best.get(pair, (allowed + 1, 0, 0)):
+        best[pair] = result
+
+
 def _search(docs: DataFrame, items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = items.collect()
     index = docs.sparkSession.sparkContext.broadcast(([r[0] for r in rows], [r[1] for r in rows]))

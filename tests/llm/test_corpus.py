@@ -9,22 +9,25 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventide.llm import log_bilinear
-from eventide.llm.decontamination import benchmark_leaks
+from eventide.llm.decontamination import benchmark_leaks, find_items, index_items
 from eventide.llm.language_model import language_scores
 from eventide.llm.license_scan import TEMPLATES, license_notices
 from eventide.llm.near_duplicates import BANDS, CLOSE, LONG, ROWS, SIMILARITY, near_duplicates
 from eventide.llm.personal_data import find_personal_data, mask, masked, personal_data
 from eventide.llm.quality import quality_scores
 from eventide.llm.source_mix import mix_sources
+from eventide.llm.text import text_runs, words_of
 from eventide.llm.token_counts import token_counts
 from eventide.llm.toxicity import toxicity
 from eventide.llm.vector_search import nearest_by_product
@@ -263,6 +266,22 @@ def test_classifiers_on_unseen_documents(spark):
     assert all(quality[i] == int(i % 5 != 0) for i in range(600))
 
 
+def test_items_that_share_a_sentence():
+    """Made-up items with the same 15 words: a text that repeats them holds none, and the right one is found at once."""
+    rng = random.Random(4)
+    shared = [f"common{k}" for k in range(15)]
+    items = [" ".join([f"{rng.random()}" for _ in range(10)] + shared + [f"{rng.random()}" for _ in range(10)])
+             for _ in range(2000)]
+    texts = [" ".join(shared * 40), " ".join(shared * 10 + items[7].split()[:20] + ["other"] + items[7].split()[21:]),
+             "before " + items[1234] + " after"]
+    run = next(text_runs(pa.array(texts)))
+    words = words_of(run)
+    started = time.perf_counter()
+    found = find_items(index_items(list(range(len(items))), items), words.hashes, words.bounds)
+    assert found == [(1, 7, 150, 185, 1), (2, 1234, 1, 36, 0)]
+    assert time.perf_counter() - started < 5
+
+
 def test_language_scores(docs):
     """Counts and the base score equal a plain computation."""
     texts = [(r["doc_id"], re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r["text"] or "")) + [None])
