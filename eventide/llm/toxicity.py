@@ -1,11 +1,12 @@
 """Finding toxic documents with a chain of linear classifiers.
 
 A document is the set of its words and word stems.  Terms that labelled toxic
-documents hold far more often than others are the features.  The chain asks
-for two categories in turn: whether a text is toxic, and whether it is
-severely so (several different toxic terms).  The second model also reads the
-first one's probability.  For training, that probability comes from models
-that have not seen the document, as it will when new texts are scored.
+documents hold far more often than others are the features.  Terms that occur
+together form families, such as the forms of one insult.  The chain asks for
+the categories in turn: toxic by each family, severely toxic (several
+different toxic terms), and at last toxic at all.  Every model also reads the
+probabilities of the categories before it.  For training, these come from
+models that have not seen the document, as they will when new texts are scored.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ TRAINING_ROWS, TERMS = 20_000, 400
 #: Bytes of a word's start that count as a stem; None is the whole word.
 STEMS = (4, 6, None)
 FOLDS = 5
-SEVERE_TERMS = 3
+FAMILIES, SEVERE_TERMS = 3, 3
 
 
 def terms_of(column: pa.Array, known: np.ndarray | None = None) -> list[np.ndarray]:
@@ -100,6 +101,28 @@ def fit_chain(features: np.ndarray, labels: np.ndarray) -> Chain:
     return Chain(weights)
 
 
+def term_families(features: np.ndarray, many: int = FAMILIES) -> np.ndarray:
+    """The family of every term (column), by the terms that it shares documents with.
+
+    A family begins with the term that most documents without the terms
+    before it hold; every term joins the one that it overlaps with most.
+    """
+    left, first = features.astype(bool), []
+    for _ in range(min(many, features.shape[1])):
+        first.append(int(left.sum(axis=0).argmax()))
+        left = left & ~left[:, first[-1]][:, None]
+    together = features.T @ features[:, first]
+    held = features.sum(axis=0)
+    return (together / np.maximum(held[:, None] + held[first] - together, 1)).argmax(axis=1) if first else np.zeros(0, int)
+
+
+def categories(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Labels of all categories in the order of the chain; the last is ``toxic`` itself."""
+    families = term_families(features[toxic > 0])
+    held = [features[:, families == family].any(axis=1) for family in range(FAMILIES)]
+    return np.column_stack([*(toxic * h for h in held), toxic * (features.sum(axis=1) >= SEVERE_TERMS), toxic])
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              label_col: str = "toxic", threshold: float = 0.4, training_rows: int = TRAINING_ROWS,
              row_col: str | None = None) -> DataFrame:
@@ -108,7 +131,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     Terms and models are learned from at most ``training_rows`` labelled
     documents, drawn by a hash of their ids.  Returns one row per input row:
     the id, ``toxic_probability``, ``severe_probability`` and ``toxic``
-    (whether the first reaches ``threshold``).  With ``row_col``, that column is
+    (whether the first, which the chain predicts last, reaches ``threshold``).  With ``row_col``, that column is
     returned instead of the id, to tell rows with the same id apart.  Null and empty texts hold no
     terms; without toxic labels nothing is toxic.
     """
@@ -138,13 +161,13 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     rows = sample.select("label", F.array_intersect("terms", listed).alias("terms")).collect()
     features = presence([np.array(r["terms"], dtype=np.int64).view(np.uint64) for r in rows], known)
     toxic = np.array([r["label"] for r in rows], dtype=np.float64)
-    chain = fit_chain(features, np.column_stack([toxic, toxic * (features.sum(axis=1) >= SEVERE_TERMS)]))
+    chain = fit_chain(features, categories(features, toxic))
 
     def score(batches):
         for batch in batches:
             found = chain.probabilities(presence(terms_of(batch.column(1), known), known))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(found[:, 0] >= threshold)],
+                [batch.column(0), pa.array(found[:, -1]), pa.array(found[:, -2]), pa.array(found[:, -1] >= threshold)],
                 names=[row_col, "toxic_probability", "severe_probability", "toxic"])
 
     return docs.select(row_col, text_col).mapInArrow(

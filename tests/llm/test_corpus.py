@@ -29,7 +29,7 @@ from eventide.llm.quality import quality_scores
 from eventide.llm.source_mix import mix_sources
 from eventide.llm.text import text_runs, words_of
 from eventide.llm.token_counts import token_counts
-from eventide.llm.toxicity import toxicity
+from eventide.llm.toxicity import categories, fit_chain, term_families, toxicity
 from eventide.llm.vector_search import nearest_by_product
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "ru", "so", "ta", "vi") for b in ("den", "fer", "gam", "hil", "jot")]
@@ -325,3 +325,18 @@ def test_empty_tables(spark, docs):
     for result in (near_duplicates(none), mix_sources(none), toxicity(none, labels), quality_scores(none, labels),
                    language_scores(none), personal_data(none), benchmark_leaks(none, items), license_notices(none)):
         assert result.count() == 0
+
+
+def test_toxicity_is_predicted_from_earlier_categories():
+    """The last model gives another probability if those before it do, and terms of a kind form a family."""
+    rng = np.random.default_rng(5)
+    kind = rng.integers(0, 4, 800)  # 3: not toxic
+    features = np.column_stack([(kind == k) & (rng.random(800) < 0.8) for k in (0, 0, 1, 1, 2, 2)]).astype(np.float32)
+    toxic = (features.sum(axis=1) > 0).astype(np.float64)
+    families = term_families(features[toxic > 0])
+    assert all(families[k] == families[k + 1] for k in (0, 2, 4)) and len(set(families.tolist())) == 3
+    chain = fit_chain(features, categories(features, toxic))
+    usual = chain.probabilities(features)[:, -1]
+    assert ((usual > 0.5) == (toxic > 0)).all()
+    chain.weights[0][-1] -= 5  # the first family is found less likely
+    assert (chain.probabilities(features)[:, -1] < usual - 1e-4).any()
