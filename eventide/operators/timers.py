@@ -5,14 +5,15 @@ A timer registered by a row fires at the first later row whose watermark
 the timer).  Rows where the watermark grows ("advance rows") have strictly
 increasing watermarks, so for a timer ``T`` set by row ``q``:
 
-* ``a(T)``: the first advance row with watermark >= ``T`` is a successor
-  lookup on the watermark value;
-* if ``a(T)`` comes after ``q`` the timer fires there; otherwise the
-  watermark had already passed ``T`` when ``q`` arrived, and the timer fires
-  at the next advance row after ``q``.
+* it fires at the first advance row with a watermark >= ``T`` if the
+  watermark after ``q`` is still below ``T``;
+* otherwise it fires at the next advance row after ``q``, which is the first
+  one with a watermark above that after ``q``.
 
-Both lookups are sliced scans, so neither the shared watermark nor a hot key
-is ever processed in a single task.
+Either way that is the first advance row at or past one value, so timers and
+advance rows are merged once in the order of these values.  The merge is a
+sliced scan: neither the shared watermark nor a hot key is ever processed in a
+single task.
 """
 
 from __future__ import annotations
@@ -22,53 +23,45 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.lookup import successor
-from eventide.operators.scan import AFTER, FROM, ScanAgg, ordered_scan
+from eventide.operators.scan import FROM, SLICE_COL, ScanAgg, ordered_scan
 from eventide.operators.watermarks import with_watermarks
 
 POS = ("arrived_at", "seq")
 
 
 def with_advances(df: DataFrame, ts: str = "ts", delay_ms: int = 0, extra_ms: int = 1,
-                  order: Sequence[str] = POS, sliced: bool = False) -> DataFrame:
-    """Rows with ``wm_before``, ``wm_after``, ``_adv`` (the watermark grew after this
-    row), ``_next_adv`` (position of the first advance row after it) and
-    ``_adv_from`` (the same, counting the row itself)."""
-    marked = with_watermarks(df, ts, delay_ms=delay_ms, extra_ms=extra_ms, order=order, sliced=sliced)
+                  order: Sequence[str] = POS) -> DataFrame:
+    """Rows with ``wm_before``, ``wm_after`` and ``_adv_from``: the position of the
+    first row, from this one on, after which the watermark grew."""
+    marked = with_watermarks(df, ts, delay_ms=delay_ms, extra_ms=extra_ms, order=order)
     adv = F.col("wm_after").isNotNull() & (
         F.col("wm_before").isNull() | (F.col("wm_after") > F.col("wm_before")))
-    marked = marked.withColumn("_adv", adv)
-    pos = F.struct(*[F.col(c) for c in order])
     return ordered_scan(marked, list(order), [
-        ScanAgg("_next_adv", "min", F.when(F.col("_adv"), pos), AFTER),
-        ScanAgg("_adv_from", "min", F.when(F.col("_adv"), pos), FROM)], sliced=True)
+        ScanAgg("_adv_from", "min", F.when(adv, F.struct(*order)), FROM)], sliced=True)
 
 
 def fire_positions(rows: DataFrame, timer: Column, order: Sequence[str] = POS,
-                   inclusive: bool = False, stream: DataFrame | None = None,
                    bounds: DataFrame | None = None) -> DataFrame:
-    """Add ``_timer`` and ``_fire``: the position (struct of ``order``) of the row
-    whose watermark advance fires the timer set by each row; null when the
-    input ends first.  ``rows`` must come from :func:`with_advances`.
+    """The rows that set a timer, with ``_timer`` and ``_fire``: the position (struct
+    of ``order``) of the row whose watermark advance fires it; null when the input
+    ends first.  ``rows`` must come from
+    :func:`eventide.operators.watermarks.with_watermarks`.
 
-    With ``inclusive`` the setting row's own advance can fire the timer (a
-    timer set while handling a row fires on the watermark that follows it).
-    ``stream`` is the full input from :func:`with_advances` when ``rows``
-    holds only the timer-setting rows.  ``bounds`` is a cheap stand-in for
-    timer and watermark values (such as the raw event-time column) used to
-    cut the lookup into slices without computing ``rows`` twice.
+    ``bounds`` is a cheap stand-in for timer and watermark values (such as the raw
+    event-time column) used to cut the lookup into slices without computing
+    ``rows`` twice.
     """
-    rows = rows.withColumn("_timer", timer)
-    pos_fields = [F.col(c) for c in order]
-    advances = (rows if stream is None else stream).where(F.col("_adv")).select(
-        F.col("wm_after"), *[F.col(c).alias(f"_p_{c}") for c in order])
-    crossing = successor(rows.where(F.col("_timer").isNotNull()), "_timer", advances, "wm_after",
-                         payload=[f"_p_{c}" for c in order], out="_cross", bounds=bounds)
-    joined = rows.join(crossing, on="_timer", how="left")
-    cross_pos = F.struct(*[F.col(f"_cross._p_{c}").alias(c) for c in order])
-    own = F.struct(*pos_fields)
-    later = (cross_pos >= own) if inclusive else (cross_pos > own)
-    fire = (F.when(F.col("_cross").isNull(), F.lit(None))
-            .when(later, cross_pos)
-            .otherwise(F.col("_adv_from" if inclusive else "_next_adv")))
-    return joined.withColumn("_fire", fire).drop("_cross")
+    names = [c for c in rows.columns if c not in (SLICE_COL, "wm_before", "wm_after", "_timer")]
+    sets, advance = F.lit(0), F.lit(1)
+    advances = F.col("wm_after").isNotNull() & (
+        F.col("wm_before").isNull() | (F.col("wm_after") > F.col("wm_before")))
+    # every row asks, and the rows where the watermark grows also answer
+    both = rows.withColumn("_timer", timer).withColumn("_kind", F.explode(F.array_compact(F.array(
+        F.when(F.col("_timer").isNotNull(), sets), F.when(advances, advance)))))
+    asks = F.col("_kind") == sets
+    merged = both.select(
+        "_kind", F.when(asks, F.greatest("_timer", F.col("wm_after") + 1)).otherwise(F.col("wm_after")).alias("_x"),
+        F.when(~asks, F.struct(*order)).alias("_at"),
+        *[F.when(asks, F.col(c)).alias(c) for c in (*names, "_timer")])
+    fired = ordered_scan(merged, ["_x", "_kind"], [ScanAgg("_fire", "min", F.col("_at"), FROM)], bounds=bounds)
+    return fired.where(asks).select(*names, "_timer", "_fire")

@@ -6,15 +6,15 @@ is shared by all users and advances after every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.chains import chain_members, cut_lineage
-from eventide.operators.lookup import asof, successor
-from eventide.operators.scan import BEFORE, UPTO, ScanAgg, ordered_scan
+from eventide.operators.chains import PIECE, pending_timers
+from eventide.operators.lookup import successor
+from eventide.operators.scan import BEFORE, FROM, UPTO, ScanAgg, ordered_scan
 from eventide.operators.timers import POS, fire_positions, with_advances
+from eventide.operators.watermarks import with_watermarks
 from eventide.plans.windows import timed_clicks
-from eventide.session import shared_dir
 
 
 def keyed_timers(spark: SparkSession, source: str) -> dict[str, DataFrame]:
@@ -25,8 +25,7 @@ def keyed_timers(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     watermark never reaches fire at the end of the input (null row).
     """
     clicks = timed_clicks(spark, source).select("user", "ts", *POS)
-    rows = cut_lineage(with_advances(clicks, "ts", delay_ms=0, extra_ms=1))  # read more than once below
-    fired = fire_positions(rows, F.col("ts") + F.lit(1000),
+    fired = fire_positions(with_watermarks(clicks, "ts", delay_ms=0, extra_ms=1), F.col("ts") + F.lit(1000),
                            bounds=timed_clicks(spark, source).select("ts"))
     return {"main": timed_clicks(spark, source),
             "firings": fired.select("user", F.col("_timer").alias("timer_ms"),
@@ -97,30 +96,47 @@ def window_early_fire(spark: SparkSession, source: str, size_ms: int = 5000,
     input) and the count so far.
     """
     clicks = timed_clicks(spark, source).select("user", "ts", *POS)
-    rows = cut_lineage(with_advances(clicks, "ts", delay_ms=0, extra_ms=1))  # read more than once below
-    rows = (rows.withColumn("_ws", F.col("ts") - F.pmod(F.col("ts"), F.lit(size_ms)))
-            .withColumn("_we", F.col("_ws") + F.lit(size_ms)))
-    kept = rows.where(F.col("wm_before").isNull() | (F.col("wm_before") < F.col("_we") - 1))
-    first = kept.groupBy("user", "_ws", "_we").agg(F.min_by(
-        F.struct("arrived_at", "seq", "_next_adv", "_adv_from", "wm_after", "_adv"),
-        F.struct("arrived_at", "seq")).alias("_f")).select("user", "_ws", "_we", "_f.*")
-    ticks = F.array(*[F.col("_ws") + F.lit(i) for i in range(0, size_ms, every_ms)],
-                    F.col("_we") - F.lit(1))
-    timers = first.withColumn("_tick", F.explode(ticks))
-    fired = fire_positions(timers, F.col("_tick"), inclusive=True, stream=rows,
-                           bounds=timed_clicks(spark, source).select("ts"))
-    # clicks and firings of a window in one order: each firing counts the clicks before it
-    place = F.struct(F.col("_fire").isNull().alias("ends"), F.col("_fire.arrived_at").alias("at"), F.col("_fire.seq").alias("seq"))
-    firings = fired.select("user", "_ws", "_we", "_timer", "_fire", place.alias("_place"), F.lit(1).alias("_fires"))
-    clicked = F.struct(F.lit(False).alias("ends"), F.col("arrived_at").alias("at"), "seq")
-    both = firings.unionByName(kept.select("user", "_ws", "_we", clicked.alias("_place"), F.lit(0).alias("_fires")),
-                               allowMissingColumns=True)
-    before = Window.partitionBy("user", "_ws").orderBy("_place", "_fires").rowsBetween(Window.unboundedPreceding, 0)
-    counted = both.withColumn("cnt", F.count_if(F.col("_fires") == 0).over(before)).where("_fires = 1")
+    start = F.col("ts") - F.pmod(F.col("ts"), F.lit(size_ms))
+    offsets = [*range(0, size_ms, every_ms), size_ms - 1]
+    reached = _ticks_reached(clicks, start, size_ms, every_ms, offsets)
+    rows = with_advances(clicks, "ts", delay_ms=0, extra_ms=1).withColumn("_ws", start)
+    kept = rows.where(F.col("wm_before").isNull() | (F.col("wm_before") < F.col("_ws") + F.lit(size_ms - 1)))
+    # a window's clicks of all users lie together, so that its ticks are joined where they are
+    at = F.struct("arrived_at", "seq")
+    same = Window.partitionBy("_ws", "user")
+    kept = (kept.select("_ws", "user", at.alias("_at"), "_adv_from").repartition("_ws")
+            .withColumn("_first", F.min(F.struct("_at", "_adv_from")).over(same)))
+    # a tick that passed before the first click fires with the next advance
+    fires = [F.when(F.col(f"_reached.t{i}").isNull() | (F.col(f"_reached.t{i}") >= F.col("_first._at")),
+                    F.col(f"_reached.t{i}")).otherwise(F.col("_first._adv_from")) for i in range(len(offsets))]
+    counted = kept.join(reached, "_ws").groupBy("_ws", "user").agg(*[F.struct(
+        (F.col("_ws") + F.lit(offset)).alias("fire_ms"), F.first(fire.getField("seq")).alias("fired_after_seq"),
+        F.count_if(fire.isNull() | (F.col("_at") <= fire)).alias("cnt")).alias(f"_f{i}")
+        for i, (offset, fire) in enumerate(zip(offsets, fires, strict=True))])
     return counted.select("user", F.timestamp_millis("_ws").alias("window_start"),
-                          F.timestamp_millis("_we").alias("window_end"),
-                          F.col("_timer").alias("fire_ms"), F.col("_fire.seq").alias("fired_after_seq"),
-                          "cnt")
+                          F.timestamp_millis(F.col("_ws") + F.lit(size_ms)).alias("window_end"),
+                          F.inline(F.array(*[F.col(f"_f{i}") for i in range(len(offsets))])))
+
+
+def _ticks_reached(clicks: DataFrame, start: Column, size_ms: int, every_ms: int, offsets: list[int]) -> DataFrame:
+    """For every window (``_ws``) the positions ``_reached.t0``, ``t1``, ...: the first click that moves the watermark to each tick.
+
+    Only the first click between two ticks matters, so this grows with the time
+    that the clicks span and not with their number.
+    """
+    mark = F.col("ts") - 1
+    within = F.pmod(mark, F.lit(size_ms))
+    tick = F.when(within == size_ms - 1, mark).otherwise(mark - F.pmod(within, F.lit(every_ms)))
+    firsts = clicks.groupBy(tick.alias("_tick")).agg(F.min(F.struct(*POS)).alias("_own"))
+    # a click for a later tick may arrive first, and then it reaches this one as well
+    firsts = ordered_scan(firsts, ["_tick"], [ScanAgg("_at", "min", F.col("_own"), FROM)], bounds=clicks.select("ts"))
+    ticks = clicks.select(start.alias("_ws")).distinct().select(
+        F.explode(F.array(*[F.col("_ws") + F.lit(offset) for offset in offsets])).alias("_tick"))
+    found = successor(ticks, "_tick", firsts, "_tick", payload=["_at"], out="_next", bounds=clicks.select("ts"))
+    begins = F.col("_tick") - F.pmod("_tick", F.lit(size_ms))
+    return found.groupBy(begins.alias("_ws")).agg(F.struct(*[
+        F.min(F.when(F.col("_tick") - begins == offset, F.col("_next._at"))).alias(f"t{i}")
+        for i, offset in enumerate(offsets)]).alias("_reached"))
 
 
 WINDOW_EARLY_FIRE_SQL = """
@@ -142,7 +158,7 @@ SELECT z."user", make_timestamp(z.ws * 1000) AS window_start, make_timestamp((z.
 FROM z"""
 
 
-def periodic_count(spark: SparkSession, source: str, delay_ms: int = 3000) -> DataFrame:
+def periodic_count(spark: SparkSession, source: str, delay_ms: int = 3000, piece: int = PIECE) -> DataFrame:
     """Per-user click count reported by a timer set 3 s after a row when none is pending.
 
     The count never resets.  A row finding no pending timer for its user
@@ -150,41 +166,17 @@ def periodic_count(spark: SparkSession, source: str, delay_ms: int = 3000) -> Da
     advance that reaches it, after that row is counted, and reports the
     user's count then.  Timers left at the end of the input fire then.
 
-    Which rows set timers is a chain per user (the next setter is the
-    user's first row after the previous timer fired), resolved with pointer
-    doubling (:func:`eventide.operators.chains.chain_members`).
+    Which rows set timers is a chain per user: the next setter is the user's
+    first row after the previous timer fired
+    (:func:`eventide.operators.chains.pending_timers`).
     """
-    clicks = timed_clicks(spark, source).select("seq", "user", "ts", "arrived_at")
-    # positions in arrival order; the arrival slices stay valid for every later
-    # scan in position order, so they are cut once
-    numbered = ordered_scan(clicks, ["arrived_at", "seq"], [
-        ScanAgg("pos", "count", F.lit(1), UPTO)])
-    numbered = ordered_scan(numbered, ["pos"], [
-        ScanAgg("_user_count", "count", F.lit(1), UPTO)], keys=["user"], sliced=True)
-    rows = with_advances(numbered, "ts", delay_ms=0, extra_ms=1, order=("pos",), sliced=True)
-    fired = fire_positions(rows, F.col("ts") + F.lit(delay_ms), order=("pos",),
-                           bounds=clicks.select("ts"))
-    # read several times below: computed once and kept in the shared folder
-    shared_dir(spark)
-    fired = fired.select("user", "pos", "ts", "_user_count",
-                         F.col("_fire.pos").alias("_fpos")).checkpoint(eager=True)
-    # the user's first row after the firing sets the next timer
-    asks = fired.where(F.col("_fpos").isNotNull()).withColumn("_after", F.col("_fpos") + 1)
-    # positions run 1..n evenly, so a plain range stands in for cutting slices
-    positions = spark.range(1, clicks.count() + 1)
-    following = successor(asks, "_after", fired, "pos", keys=["user"], out="_next", bounds=positions)
-    pointers = (asks.join(following, on=["user", "_after"], how="left")
-                .select(F.col("pos").alias("node"), F.col("_next.pos").alias("nxt")))
-    heads = fired.groupBy("user").agg(F.min("pos").alias("node"))
-    setters = chain_members(pointers, heads)
-    timers = fired.join(setters.withColumnRenamed("node", "pos"), on="pos")
-    # the count at firing: the user's rows up to the firing position
-    counted = asof(timers.withColumn("_at", F.coalesce("_fpos", F.lit(2**62))), "_at",
-                   fired.select("user", "pos", "_user_count"), "pos", ["user"], ["_user_count"],
-                   out="_c", bounds=positions)
-    out = counted.select("user", (F.col("ts") + F.lit(delay_ms)).alias("timer_ms"),
-                         F.col("_c._user_count").alias("cnt"))
-    return out
+    clicks = timed_clicks(spark, source).select("user", "ts", *POS)
+    mark = F.col("ts") - 1
+    rows = ordered_scan(clicks, list(POS), [
+        ScanAgg("pos", "count", F.lit(1), UPTO), ScanAgg("wm_before", "max", mark, BEFORE), ScanAgg("wm_after", "max", mark, UPTO)])
+    fired = fire_positions(rows.drop(*POS), F.col("ts") + F.lit(delay_ms), order=("pos",), bounds=clicks.select("ts"))
+    return pending_timers(fired.select("user", "pos", F.col("_timer").alias("timer_ms"), F.col("_fire.pos").alias("fire")),
+                          "user", clicks.select("user"), piece)
 
 
 PERIODIC_COUNT_SQL = """
