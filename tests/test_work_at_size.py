@@ -25,3 +25,9 @@ def source(spark, tmp_path_factory):
 def test_busy_users_are_counted_in_pieces(spark, source, piece):
     whole = sorted(map(tuple, timers.periodic_count(spark, source).collect()))
     assert sorted(map(tuple, timers.periodic_count(spark, source, piece=piece).collect())) == whole
+
+
+@pytest.mark.parametrize("job", [timers.keyed_timer_firings])
+def test_timers_keep_no_copy_of_the_clicks(spark, source, job):
+    plan = job(spark, source)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan
