@@ -27,7 +27,7 @@ def test_busy_users_are_counted_in_pieces(spark, source, piece):
     assert sorted(map(tuple, timers.periodic_count(spark, source, piece=piece).collect())) == whole
 
 
-@pytest.mark.parametrize("job", [timers.keyed_timer_firings])
+@pytest.mark.parametrize("job", [timers.keyed_timer_firings, timers.window_early_fire])
 def test_timers_keep_no_copy_of_the_clicks(spark, source, job):
     plan = job(spark, source)._jdf.queryExecution().optimizedPlan().toString()
     assert "LogicalRDD" not in plan
