@@ -53,7 +53,8 @@ def page_score_attribution_into(spark: SparkSession, source: str, base: str,
             out["credits"] = _credited(new_scores, stored.union(new_clicks))
         for low, high in [(r["low"], r["high"]) for r in ends if r["clicked"]]:
             stored = read_batches(spark, paths["scores"], SCORE, checkpoint).where(F.col("ts").between(low, high + HALF_HOUR_MS))
-            out["credits"] = out["credits"].union(_credited(stored, new_clicks).where("click is not null"))
+            if stored.take(1):  # otherwise all new clicks would be sorted again for no score
+                out["credits"] = out["credits"].union(_credited(stored, new_clicks).where("click is not null"))
         return out
 
     load_batches(clicks.union(scores), checkpoint, credits, paths).awaitTermination()

@@ -31,3 +31,10 @@ def test_busy_users_are_counted_in_pieces(spark, source, piece):
 def test_timers_keep_no_copy_of_the_clicks(spark, source, job):
     plan = job(spark, source)._jdf.queryExecution().optimizedPlan().toString()
     assert "LogicalRDD" not in plan
+
+
+def test_clicks_are_matched_once_when_no_scores_are_stored(spark, source, monkeypatch):
+    calls, credited = [], credits._credited
+    monkeypatch.setattr(credits, "_credited", lambda *tables: calls.append(1) or credited(*tables))
+    assert sum(r["scores"] for r in credits.page_score_attribution(spark, source).collect()) in (0, 2)
+    assert len(calls) <= 1
