@@ -38,3 +38,15 @@ def test_clicks_are_matched_once_when_no_scores_are_stored(spark, source, monkey
     monkeypatch.setattr(credits, "_credited", lambda *tables: calls.append(1) or credited(*tables))
     assert sum(r["scores"] for r in credits.page_score_attribution(spark, source).collect()) in (0, 2)
     assert len(calls) <= 1
+
+
+def test_bucketed_rows_are_written_without_a_sort(spark, source, monkeypatch):
+    writers, insert = [], DataFrameWriter.insertInto
+
+    def spy(self, *args, **options):
+        writers.append(int(self._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return insert(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", spy)
+    assert storage.bucketed_click_table(spark, source).count() == 300
+    assert writers and min(writers) > 2
