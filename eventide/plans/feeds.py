@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventide.operators.partitioning import copy_to_partitions, partition_custom
+from eventide.operators.partitioning import copy_to_partitions
 from eventide.sources.files import show_rows
 from eventide.sources.generators import generated_clicks, sequence_texts
 from eventide.sources.tables import read_table
@@ -19,9 +18,8 @@ def synthetic_click_feed(spark: SparkSession, source: str, seed: int = 42, start
                          partitions: int = 4) -> DataFrame:
     """As many random clicks as click_events has rows, one a second, placed by bucket; prints the first ones."""
     n = read_table(spark, source, "click_events").count()
-    clicks = generated_clicks(spark, n, USERS, URLS, seed=seed, start_ms=start_ms)
-    show_rows(clicks)
-    return partition_custom(clicks, partitions, F.col("bucket") % partitions)
+    show_rows(generated_clicks(spark, n, USERS, URLS, seed=seed, start_ms=start_ms))
+    return generated_clicks(spark, n, USERS, URLS, seed=seed, start_ms=start_ms, partitions=partitions)
 
 
 def sequence_text_feed(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:

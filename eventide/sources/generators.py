@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.partitioning import partition_custom
+
 # Characters of generated strings: digits, upper- and lower-case letters.
 ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
@@ -48,17 +50,21 @@ def choice(row_id: Column, seed: int, field: str, values: list[str]) -> Column:
 
 
 def generated_clicks(spark: SparkSession, n: int, users: list[str], urls: list[str], buckets: int = 4,
-                     seed: int = 42, start_ms: int = 0, step_ms: int = 1000) -> DataFrame:
+                     seed: int = 42, start_ms: int = 0, step_ms: int = 1000, partitions: int | None = None) -> DataFrame:
     """Click rows 1 to ``n`` (seq, user, url, ts, bucket) drawn from the given users and urls.
 
     Event times advance by ``step_ms`` per row from ``start_ms``; the bucket
-    is drawn from ``[0, buckets)``.
+    is drawn from ``[0, buckets)``.  With ``partitions``, rows are placed in
+    partition ``bucket`` modulo that number.  Only their numbers are sent there;
+    the other fields follow from the number and are drawn in place.
     """
-    seq = F.col("id")
-    return spark.range(1, n + 1).select(
+    seq, ids = F.col("id"), spark.range(1, n + 1)
+    bucket = bounded_int(seq, seed, "bucket", 0, buckets - 1)
+    if partitions:
+        ids = partition_custom(ids, partitions, bucket % partitions)
+    return ids.select(
         seq.alias("seq"), choice(seq, seed, "user", users).alias("user"), choice(seq, seed, "url", urls).alias("url"),
-        (F.lit(start_ms) + (seq - 1) * F.lit(step_ms)).cast("long").alias("ts"),
-        bounded_int(seq, seed, "bucket", 0, buckets - 1).alias("bucket"))
+        (F.lit(start_ms) + (seq - 1) * F.lit(step_ms)).cast("long").alias("ts"), bucket.alias("bucket"))
 
 
 def sequence_texts(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:

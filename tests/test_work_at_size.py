@@ -50,3 +50,9 @@ def test_bucketed_rows_are_written_without_a_sort(spark, source, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "insertInto", spy)
     assert storage.bucketed_click_table(spark, source).count() == 300
     assert writers and min(writers) > 2
+
+
+def test_only_row_numbers_are_sent_to_their_partition(spark, source):
+    plan = feeds.synthetic_click_feed(spark, source)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Repartition", 1)
+    assert "Mary" in above and "Mary" not in below
