@@ -98,8 +98,10 @@ def click_score_pairs_into(spark: SparkSession, source: str, base: str, delay: s
     scores = stream_table(spark, source, "user_scores", max_files_per_trigger).select(
         F.col("seq").alias("score_seq"), "user", F.col("ts").alias("score_ts"))
     pairs = interval_join_streams(scores, clicks, "user", "score_ts", "click_ts", 5000, delay)
-    load_files(pairs.select("click_seq", "score_seq", "user", "click_ts", "score_ts"), f"{base}/pairs",
-               f"{base}/checkpoint").awaitTermination()
+    with keyed_state(spark):  # the rows that wait for partners need not fit into memory
+        load = load_files(pairs.select("click_seq", "score_seq", "user", "click_ts", "score_ts"), f"{base}/pairs",
+                          f"{base}/checkpoint")
+    load.awaitTermination()
     return spark.read.schema("click_seq bigint, score_seq bigint, user string, click_ts bigint, score_ts bigint").parquet(
         f"{base}/pairs")
 

@@ -68,6 +68,18 @@ def test_pairs_of_two_streams(spark, tmp_path):
     assert kept.count() < tables["user_scores"].count() / 10  # scores of the last seconds
 
 
+def test_rows_that_wait_for_partners_are_kept_together_outside_memory(spark, tmp_path):
+    source, base = str(tmp_path / "src"), str(tmp_path / "job")
+    clicks = [(i, 1, "ann", "/", 1_780_000_000_000 + i * 50, 0, arrival(i)) for i in range(100)]
+    add_file(spark.createDataFrame(clicks, SCHEMAS["click_events"]), source, "click_events")
+    scores = [(1, "ann", 5, 1, 1_780_000_002_000, arrival(1)), (2, None, 5, 1, 1_780_000_002_000, arrival(1))]
+    add_file(spark.createDataFrame(scores, SCHEMAS["user_scores"]), source, "user_scores")
+    assert watches.click_score_pairs_into(spark, source, base, delay="1 hour").count() == 100
+    kept = spark.read.format("statestore").option("path", f"{base}/checkpoint").option("joinSide", "right").load()
+    assert 0 < kept.count() < 10
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
+
+
 def test_timers_fire_once_across_restarts(spark, tmp_path):
     source, base = str(tmp_path / "src"), str(tmp_path / "job")
     clicks = read_table(spark, data_dir("sf0.001"), "click_events").where("ts > 1700000000000")
