@@ -185,3 +185,16 @@ def test_trailing_counts_in_time_order(spark, tmp_path):
     reached = clicks.agg(F.max("ts")).first()[0] - 1000
     expected = timers.trailing_5s_click_count(spark, source).where(F.col("ts") <= reached)
     assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(expected)) and got.where("cnt > 1").count()
+
+
+def one_busy_user(spark, source: str) -> None:
+    clicks = [(i, 1, "ann", "/", 1_780_000_000_000 + i * 600_000, 0, arrival(i)) for i in range(30)]
+    add_file(spark.createDataFrame(clicks, SCHEMAS["click_events"]), source, "click_events")
+
+
+def test_timers_of_a_busy_user_are_spread(spark, tmp_path):
+    source, base = str(tmp_path / "src"), str(tmp_path / "job")
+    one_busy_user(spark, source)
+    assert not watches.fired_timers_into(spark, source, base, delay="1 day").count()
+    state = spark.read.format("statestore").option("path", f"{base}/checkpoint").option("stateVarName", "pending").load()
+    assert state.count() > 4
