@@ -198,3 +198,11 @@ def test_timers_of_a_busy_user_are_spread(spark, tmp_path):
     assert not watches.fired_timers_into(spark, source, base, delay="1 day").count()
     state = spark.read.format("statestore").option("path", f"{base}/checkpoint").option("stateVarName", "pending").load()
     assert state.count() > 4
+
+
+def test_counts_of_a_busy_user_are_spread(spark, tmp_path):
+    source, base = str(tmp_path / "src"), str(tmp_path / "job")
+    one_busy_user(spark, source)
+    assert not watches.trailing_counts_into(spark, source, base, delay="1 day").count()
+    state = spark.read.format("statestore").option("path", f"{base}/checkpoint").option("stateVarName", "held").load()
+    assert state.count() > 4
