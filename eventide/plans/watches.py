@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.plans.joins import BROADCAST_RULE_MATCH_SQL, INTERVAL_JOIN_CLICKS_SCORES_SQL
+from eventide.plans.joins import BROADCAST_RULE_MATCH_SQL, INTERVAL_JOIN_CLICKS_SCORES_SQL, matched_rules
 from eventide.session import run_dir
 from eventide.sources.tables import stream_table
 from eventide.streaming.charts import chart_stays, current_stays
 from eventide.streaming.joins import interval_join_streams
-from eventide.streaming.keyed import (bursts, keyed_state, match_rules, open_bursts, running_top_n, timer_firings,
-                                      trailing_counts)
+from eventide.streaming.keyed import bursts, keyed_state, open_bursts, running_top_n, timer_firings, trailing_counts
 from eventide.streaming.loads import load_batches, load_files, read_batches
 
 FLOOD_CLICKS, FLOOD_US = 10, 5_000_000
@@ -134,17 +133,46 @@ def category_chart_history(spark: SparkSession, source: str) -> DataFrame:
     return category_chart_history_into(spark, source, run_dir(spark, "category_chart_history"))
 
 
+MATCH = "item_seq bigint, shape string, name string, ts bigint, rule_id bigint, color string"
+LATEST = ("batch_id bigint, shape string, rule struct<arrived_at:timestamp,rule_id:bigint,color:string>, "
+          "item struct<arrived_at:timestamp,seq:bigint,name:string,ts:bigint>")
+
+
 def matched_rules_into(spark: SparkSession, source: str, base: str, stored_rules: DataFrame | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Clicks matched with the rules of their shape (the user handle) while both stream in."""
+    """Clicks matched with the rules of their shape (the user handle) while both stream in.
+
+    Every batch stores the latest rule and item of the shapes that it changes.
+    The next one takes them as its first rows, so a busy shape is matched by
+    many tasks.  Within a batch, rows count in order of arrival.
+    ``stored_rules`` are in force when the stream first starts.
+    """
+    paths, checkpoint = {n: f"{base}/{n}" for n in ("matches", "latest")}, f"{base}/checkpoint"
+    rule = F.struct("arrived_at", "rule_id", "color")
+    none, before = F.lit(None), F.timestamp_seconds(F.lit(-62_135_596_800))  # the first day of year 1
     items = stream_table(spark, source, "click_events", max_files_per_trigger).select(
-        F.col("user").alias("shape"), "seq", F.col("url").alias("name"), "ts", "arrived_at")
-    rules = stream_table(spark, source, "rule_updates", max_files_per_trigger)
-    with keyed_state(spark):
-        load = load_files(match_rules(items, rules, "shape", stored_rules), f"{base}/matches", f"{base}/checkpoint")
-    load.awaitTermination()
-    found = spark.read.schema("shape string, seq bigint, name string, ts bigint, rule_id bigint, color string").parquet(f"{base}/matches")
-    return found.select(F.col("seq").alias("item_seq"), "shape", "name", "ts", "rule_id", "color")
+        F.col("user").alias("shape"), none.alias("rule"), F.struct("arrived_at", "seq", F.col("url").alias("name"), "ts").alias("item"))
+    rules = stream_table(spark, source, "rule_updates", max_files_per_trigger).select("shape", rule.alias("rule"), none.alias("item"))
+
+    def match(batch: DataFrame, number: int) -> dict[str, DataFrame]:
+        known = read_batches(spark, paths["latest"], LATEST, checkpoint).groupBy("shape").agg(
+            F.max_by(F.struct("rule", "item"), "batch_id").alias("last")).select("shape", "last.*")
+        if stored_rules and not number:
+            known = stored_rules.where("shape is not null").groupBy("shape").agg(F.max(rule).alias("rule")).withColumn("item", none)
+        known = known.select("shape", F.col("rule").withField("arrived_at", before).alias("rule"),
+                             F.col("item").cast(batch.schema["item"].dataType).withField("arrived_at", before).alias("item"))
+        rows = batch.where("shape is not null").union(known)
+        latest = rows.groupBy("shape").agg(F.max("rule").alias("rule"), F.max("item").alias("item"),
+                                           F.min("rule.arrived_at").alias("since")).where("rule is not null")
+        changed = F.lit(not number) | (F.col("rule.arrived_at") > before) | (F.col("item.arrived_at") > before)
+        return {"matches": matched_rules(rows.where("item is not null").select("shape", "item.*"),
+                                         rows.where("rule is not null").select("shape", "rule.*")),
+                "latest": latest.where(changed).select(  # an item from before the first rule is not stored
+                    F.lit(number).cast("bigint").alias("batch_id"), "shape", "rule",
+                    F.when(F.col("item.arrived_at") >= F.col("since"), F.col("item")).alias("item"))}
+
+    load_batches(items.union(rules), checkpoint, match, paths).awaitTermination()
+    return read_batches(spark, paths["matches"], MATCH, checkpoint)
 
 
 def streamed_rule_match(spark: SparkSession, source: str) -> DataFrame:

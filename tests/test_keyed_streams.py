@@ -206,3 +206,15 @@ def test_counts_of_a_busy_user_are_spread(spark, tmp_path):
     assert not watches.trailing_counts_into(spark, source, base, delay="1 day").count()
     state = spark.read.format("statestore").option("path", f"{base}/checkpoint").option("stateVarName", "held").load()
     assert state.count() > 4
+
+
+def test_items_of_a_busy_shape_are_matched_by_many_tasks(spark, tmp_path):
+    source, base = str(tmp_path / "src"), str(tmp_path / "job")
+    one_busy_user(spark, source)
+    add_file(spark.createDataFrame([(9, "ann", "blue", arrival(0))], SCHEMAS["rule_updates"]), source, "rule_updates")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = watches.matched_rules_into(spark, source, base)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found.count() == 29 and found.select(F.input_file_name()).distinct().count() > 1
