@@ -4,9 +4,9 @@ The model predicts every word of its vocabulary, which grows with the corpus,
 from the words before it (see ``log_bilinear``).  All other words together are
 one more word of the vocabulary; within it a word has its share by count.
 
-Training runs where the texts are: each task learns from a share of the tokens
-that it reads, all starting from the same model, and the models are averaged
-after each pass.
+Training runs where the texts are, in passes that each learn from their own part
+of the tokens, so that every token is learned from once.  The tasks of a pass
+start from the same model, and what they learned is averaged after it.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from eventide.llm.text import text_runs, words_of
 
 #: Words whose counts every task holds, at least; the counts of the others are joined.
 HELD_COUNTS = 1 << 18
-#: Passes over the corpus, and the share of all tokens that each learns from.
-PASSES, SHARE = 2, 1 / 16
+#: Passes over the corpus.
+PASSES = 2
 #: Tokens that a training task reads in a pass, at least.
 TASK_TOKENS = 1 << 23
 #: Numbers of a model that are averaged together.
@@ -85,7 +85,7 @@ def fit(texts: DataFrame, vocabulary: Vocabulary, numbers: Numbers, tokens: int)
         def learn(batches, shared=shared, number=number):
             flat, vocabulary, numbers = shared.value
             runs = (tokens_of(run) for batch in batches for run in text_runs(batch.column(0)))
-            learned = train(flat, vocabulary, ((numbers(own), bounds) for own, bounds in runs), end, SHARE, number)
+            learned = train(flat, vocabulary, ((numbers(own), bounds) for own, bounds in runs), end, PASSES, number)
             for first in range(0, len(learned), SLICE):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([first]), pa.array([learned[first:first + SLICE]], pa.list_(pa.float32()))], names=["first", "learned"])

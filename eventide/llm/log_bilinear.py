@@ -6,8 +6,8 @@ level, the products of the prediction with the vectors of all siblings,
 normalised, give the chance of the branch that leads to the token.  A
 vocabulary of V words thus costs about 3 * V ** (1/3) products a token, not V.
 
-Every level is trained by noise-contrastive estimation: the model learns to
-tell the branch that was taken from siblings drawn by frequency alone.
+Tokens with the same parent at a level are learned from together, so that a step
+is a few products of small matrices and all tokens of a corpus can be used.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from eventide.llm.text import mix
+
 VECTOR, PLACES, LEVELS = 24, 4, 3
-#: Siblings drawn as noise for a token at each level.
-NOISE = 5
-BATCH, RATE = 1024, 0.1
+#: Tokens learned from together for each parent of words, on average, and tokens at most that move its branches at once.
+TOGETHER, STEP, RATE = 128, 1 << 10, 0.1
 #: Tokens whose products are held at a time.
 CHUNK = 1 << 12
 
@@ -81,53 +82,69 @@ def words_before(numbers: np.ndarray, bounds: np.ndarray, at: np.ndarray, end: i
     return np.where(places >= first[:, None], numbers[np.maximum(places, 0)], end)
 
 
-def _climb(values: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
-    """Move each of ``rows`` along its summed gradient, in steps that shrink as it gets more of them."""
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    total, rows = np.add.reduceat(gradients[order], starts, axis=0), rows[starts]
-    squares[rows] += (total * total).mean(axis=1)
-    values[rows] += RATE * total / np.sqrt(squares[rows])[:, None]
+def _climb(values: np.ndarray, squares: np.ndarray, total: np.ndarray) -> None:
+    """Move each row along its summed gradient, in steps that shrink as it gets more of them."""
+    squares += np.einsum("ij,ij->i", total, total) / total.shape[1]
+    values += RATE * total / np.sqrt(squares)[:, None]
+
+
+def _grouped(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal ``keys`` (below ``limit``) together, where each group starts, and its key."""
+    order = np.argsort(keys.astype(np.min_scalar_type(limit)), kind="stable")
+    keys = np.take(keys, order)
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return order, starts, keys[starts]
+
+
+def _learn_branches(branches: np.ndarray, squares: np.ndarray, taken: np.ndarray, side: int, predicted: np.ndarray) -> np.ndarray:
+    """Teach a level which branches were taken; returns how each prediction should have been different."""
+    order, starts, parents = _grouped(taken // side, len(branches))
+    given, chosen, number = np.take(predicted, order, axis=0), np.take(taken % side, order), np.arange(STEP)
+    pull = np.empty_like(given)
+    for low, high, parent in zip(starts.tolist(), [*starts[1:].tolist(), len(order)], parents.tolist(), strict=True):
+        own = slice(parent * side, parent * side + side)
+        siblings, seen = branches[own], squares[own]
+        for a in range(low, high, STEP):
+            b = min(a + STEP, high)
+            error = siblings @ given[a:b].T
+            error -= error.max(axis=0)
+            np.exp(error, out=error)
+            error /= -error.sum(axis=0)
+            error[chosen[a:b], number[:b - a]] += 1
+            np.matmul(error.T, siblings, out=pull[a:b])
+            _climb(siblings, seen, error @ given[a:b])
+    back = np.empty_like(pull)
+    back[order] = pull
+    return back
 
 
 def train(flat: np.ndarray, vocabulary: Vocabulary, texts: Iterable[tuple[np.ndarray, np.ndarray]], end: int,
-          share: float, seed: int) -> np.ndarray:
-    """The model after learning from a ``share`` of all tokens of ``texts`` (word numbers and bounds of texts)."""
-    flat, rng = flat.copy(), np.random.default_rng(seed)
+          parts: int, part: int) -> np.ndarray:
+    """The model after learning from one of the ``parts`` of ``texts`` (word numbers and bounds of texts).
+
+    Each token belongs to exactly one part, chosen by its place in its text.
+    """
+    flat, rng = flat.copy(), np.random.default_rng(part)
     model, side = model_of(flat, vocabulary), vocabulary.side
-    squares = [np.ones(len(part), dtype=np.float32) for part in (model.context, model.places, *model.levels)]
-    reached = np.append(0.0, np.cumsum(vocabulary.chances))
-    log_noise = [np.log(NOISE * np.maximum(_shares(vocabulary, level), 1e-30)).astype(np.float32)
-                 for level in range(1, LEVELS + 1)]
+    squares = [np.ones(len(rows), dtype=np.float32) for rows in (model.context, model.places, *model.levels)]
+    batch = TOGETHER * side ** (LEVELS - 1)
     for numbers, bounds in texts:
-        drawn = rng.permutation(len(numbers))[:int(np.ceil(len(numbers) * share))]
-        for at in np.split(drawn, range(BATCH, len(drawn), BATCH)):
+        places = np.arange(len(numbers)) - np.repeat(bounds[:-1], np.diff(bounds))
+        drawn = rng.permutation(np.flatnonzero(mix(places.astype(np.uint64) + np.uint64(1)) % np.uint64(parts) == part))
+        for at in np.array_split(drawn, max(1, round(len(drawn) / batch))) if len(drawn) else ():
             before, real = words_before(numbers, bounds, at, end), numbers[at]
-            vectors = model.context[before]
+            vectors = [np.take(model.context, words, axis=0) for words in before.T]
             predicted = np.ones((len(at), VECTOR + 1), dtype=np.float32)
-            predicted[:, :-1] = (vectors * model.places).sum(axis=1)
-            pull = np.zeros_like(predicted)
-            for level, (branches, noise) in enumerate(zip(model.levels, log_noise, strict=True), 1):
-                below = side ** (LEVELS - level)  # words of a branch
-                first = real // (below * side) * side  # the first of the siblings
-                low, high = reached[first * below], reached[(first + side) * below]
-                others = np.searchsorted(reached, low[:, None] + rng.random((len(at), NOISE)) * (high - low)[:, None],
-                                         side="right") - 1
-                others = np.clip(others // below, first[:, None], first[:, None] + side - 1)
-                tried = np.column_stack([real // below, others])
-                chosen = branches[tried]
-                # how likely each is real and not noise
-                scores = np.matmul(chosen, predicted[:, :, None])[:, :, 0] - noise[tried]
-                error = -1 / (1 + np.exp(-np.clip(scores, -30, 30)))
-                error[:, 0] += 1
-                pull += np.matmul(error[:, None, :], chosen)[:, 0]
-                _climb(branches, squares[level + 1], tried.ravel(),
-                       (error[:, :, None] * predicted[:, None, :]).reshape(-1, VECTOR + 1))
-            pull = pull[:, None, :-1]
-            of_places = (vectors * pull).sum(axis=0)
-            _climb(model.context, squares[0], before.ravel(), (pull * model.places).reshape(-1, VECTOR))
-            _climb(model.places, squares[1], np.arange(PLACES), of_places)
+            predicted[:, :-1] = sum(v * place for v, place in zip(vectors, model.places, strict=True))
+            pull = sum(_learn_branches(branches, squares[level + 1], real // side ** (LEVELS - level), side, predicted)
+                       for level, branches in enumerate(model.levels, 1))[:, :-1]
+            of_places = np.stack([np.einsum("ij,ij->j", v, pull) for v in vectors])
+            of_words = np.zeros_like(model.context)
+            for words, place in zip(before.T, model.places, strict=True):
+                order, starts, found = _grouped(words, len(of_words))
+                of_words[found] += np.add.reduceat(np.take(pull, order, axis=0), starts, axis=0) * place
+            _climb(model.context, squares[0], of_words)
+            _climb(model.places, squares[1], of_places)
     return flat
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from eventide.llm import log_bilinear
 from eventide.llm.decontamination import benchmark_leaks, find_items, index_items
-from eventide.llm.language_model import language_scores
+from eventide.llm.language_model import Numbers, fit, language_scores, tokens_of
 from eventide.llm.license_scan import TEMPLATES, license_notices
 from eventide.llm.near_duplicates import BANDS, CLOSE, LONG, ROWS, SIMILARITY, near_duplicates
 from eventide.llm.personal_data import find_personal_data, mask, masked, personal_data
@@ -307,6 +307,25 @@ def test_words_are_scored_by_what_stands_before_them(spark):
     assert scores[1000]["score"] < min(r["score"] for r in unseen)
 
 
+def test_model_learns_from_every_token(spark):
+    """In a text of 5000 different words, each of them changes what the model knows about it."""
+    text = " ".join(f"w{i}" for i in range(5000))
+    (run,) = text_runs(pa.array([text]))
+    tokens = tokens_of(run)[0]
+    vocabulary, numbers = log_bilinear.Vocabulary.of(np.ones(len(tokens) + 1)), Numbers.of(tokens)
+    learned = fit(spark.createDataFrame([(text,)], "text string"), vocabulary, numbers, len(tokens))
+    before, after = (log_bilinear.model_of(flat, vocabulary).levels[-1] for flat in (log_bilinear.untrained(vocabulary), learned))
+    assert (before != after).any(axis=1)[numbers(tokens)].all()
+
+
+def test_parts_of_a_text_hold_every_token_once():
+    """A part moves the vector of the only word in a text of one token; the other parts leave the model as it was."""
+    vocabulary = log_bilinear.Vocabulary.of(np.ones(8))
+    flat, one = log_bilinear.untrained(vocabulary), (np.array([3]), np.array([0, 1]))
+    moved = [(log_bilinear.train(flat, vocabulary, [one], 1, 3, part) != flat).any() for part in range(3)]
+    assert sum(moved) == 1
+
+
 def test_model_chances_add_up_to_one():
     """Over the whole vocabulary, after any words."""
     counts = np.arange(50, 0, -1)
