@@ -17,6 +17,10 @@ slice holds about the same number of rows.  It then
    the slices of a key (a table with at most keys x slices rows), and
 3. joins that carry back and combines it with the in-slice result.
 
+The number of tasks is that of Spark's shuffle partitions.  For inputs of any
+length, pass ``tasks`` from :func:`tasks_for`: each task then gets about
+``TASK_ROWS`` rows, so its memory does not grow with the input.
+
 Only decomposable aggregates are allowed (max, min, sum, count), which is
 what makes step 2 exact.  The windows have already placed the rows by key and
 slice, so the carry joins them where they are.
@@ -24,6 +28,7 @@ slice, so the carry joins them where they are.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Iterable, Sequence
 
@@ -38,6 +43,9 @@ UPTO = "upto"       # all earlier rows and the current one
 AFTER = "after"     # all later rows
 FROM = "from"       # the current row and all later rows
 
+#: Rows of a task, on average, where the number of tasks follows that of the rows.
+TASK_ROWS = 1 << 19
+
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count}
 
 
@@ -56,6 +64,17 @@ def default_slices(spark) -> int:
     return max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(df: DataFrame) -> int | None:
+    """Tasks that ``df`` needs at ``TASK_ROWS`` rows each; None if Spark's shuffle partitions are enough."""
+    tasks = math.ceil(df.count() / TASK_ROWS)
+    return tasks if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def spread(df: DataFrame, tasks: int | None, *cols: str) -> DataFrame:
+    """Rows with equal ``cols`` placed together, in so many ``tasks`` or, if None, as Spark is set."""
+    return df.repartition(tasks, *cols) if tasks else df.repartition(*cols)
+
+
 def _numeric(col: Column, dtype: str) -> Column:
     if dtype.startswith("timestamp"):
         return F.unix_micros(col.cast("timestamp")).cast("double")
@@ -136,14 +155,15 @@ def _combine(func: str, carry: Column, local: Column) -> Column:
 def ordered_scan(df: DataFrame, order: Sequence[str], aggs: Iterable[ScanAgg],
                  keys: Sequence[str] = (), lead: str | None = None,
                  n_slices: int | None = None, sliced: bool = False,
-                 bounds: DataFrame | None = None) -> DataFrame:
+                 bounds: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Add running aggregates over ``order`` (optionally per ``keys``).
 
     ``order`` names the columns of an ascending order (nulls first); slices
     are cut on ``lead``, by default the first of them.  Pass ``sliced=True`` when ``df``
     already carries ``_slice`` from :func:`add_slices`, to reuse it across
     several scans, or ``bounds`` to cut slices from a cheap stand-in column
-    (see :func:`add_slices`).
+    (see :func:`add_slices`).  ``tasks`` (see :func:`tasks_for`) spreads the rows
+    over that many tasks; rows that are already sliced stay where they are.
     """
     aggs = list(aggs)
     if not all(isinstance(c, str) for c in order):
@@ -151,7 +171,7 @@ def ordered_scan(df: DataFrame, order: Sequence[str], aggs: Iterable[ScanAgg],
     forward_order = [F.col(c).asc_nulls_first() for c in order]
     backward_order = [F.col(c).desc_nulls_last() for c in order]
     if not sliced:
-        df = add_slices(df, lead or order[0], n_slices, bounds)
+        df = add_slices(df, lead or order[0], n_slices or (tasks and 4 * tasks), bounds)
     keys = list(keys)
     if keys:
         # one struct key: never null itself, equal when all fields are equal
@@ -165,6 +185,8 @@ def ordered_scan(df: DataFrame, order: Sequence[str], aggs: Iterable[ScanAgg],
     # per-slice totals read the same column.
     tmp = {a.name: f"_v_{a.name}" for a in aggs}
     df = df.withColumns({tmp[a.name]: a.value for a in aggs})
+    if tasks and not sliced:
+        df = spread(df, tasks, *part)
     forward = Window.partitionBy(*part).orderBy(*forward_order)
     backward = Window.partitionBy(*part).orderBy(*backward_order)
     local = df.withColumns({

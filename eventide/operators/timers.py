@@ -30,10 +30,10 @@ POS = ("arrived_at", "seq")
 
 
 def with_advances(df: DataFrame, ts: str = "ts", delay_ms: int = 0, extra_ms: int = 1,
-                  order: Sequence[str] = POS) -> DataFrame:
+                  order: Sequence[str] = POS, tasks: int | None = None) -> DataFrame:
     """Rows with ``wm_before``, ``wm_after`` and ``_adv_from``: the position of the
     first row, from this one on, after which the watermark grew."""
-    marked = with_watermarks(df, ts, delay_ms=delay_ms, extra_ms=extra_ms, order=order)
+    marked = with_watermarks(df, ts, delay_ms=delay_ms, extra_ms=extra_ms, order=order, tasks=tasks)
     adv = F.col("wm_after").isNotNull() & (
         F.col("wm_before").isNull() | (F.col("wm_after") > F.col("wm_before")))
     return ordered_scan(marked, list(order), [
@@ -41,7 +41,7 @@ def with_advances(df: DataFrame, ts: str = "ts", delay_ms: int = 0, extra_ms: in
 
 
 def fire_positions(rows: DataFrame, timer: Column, order: Sequence[str] = POS,
-                   bounds: DataFrame | None = None) -> DataFrame:
+                   bounds: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """The rows that set a timer, with ``_timer`` and ``_fire``: the position (struct
     of ``order``) of the row whose watermark advance fires it; null when the input
     ends first.  ``rows`` must come from
@@ -49,7 +49,7 @@ def fire_positions(rows: DataFrame, timer: Column, order: Sequence[str] = POS,
 
     ``bounds`` is a cheap stand-in for timer and watermark values (such as the raw
     event-time column) used to cut the lookup into slices without computing
-    ``rows`` twice.
+    ``rows`` twice.  ``tasks`` is passed on to :func:`eventide.operators.scan.ordered_scan`.
     """
     names = [c for c in rows.columns if c not in (SLICE_COL, "wm_before", "wm_after", "_timer")]
     sets, advance = F.lit(0), F.lit(1)
@@ -63,5 +63,5 @@ def fire_positions(rows: DataFrame, timer: Column, order: Sequence[str] = POS,
         "_kind", F.when(asks, F.greatest("_timer", F.col("wm_after") + 1)).otherwise(F.col("wm_after")).alias("_x"),
         F.when(~asks, F.struct(*order)).alias("_at"),
         *[F.when(asks, F.col(c)).alias(c) for c in (*names, "_timer")])
-    fired = ordered_scan(merged, ["_x", "_kind"], [ScanAgg("_fire", "min", F.col("_at"), FROM)], bounds=bounds)
+    fired = ordered_scan(merged, ["_x", "_kind"], [ScanAgg("_fire", "min", F.col("_at"), FROM)], bounds=bounds, tasks=tasks)
     return fired.where(asks).select(*names, "_timer", "_fire")

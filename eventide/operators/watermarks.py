@@ -46,20 +46,21 @@ def with_watermarks(df: DataFrame, ts: str | Column = "ts", delay_ms: int = 0,
                     extra_ms: int = 1, marker: Column | None = None,
                     order: Sequence[str] = ARRIVAL, n_slices: int | None = None,
                     before: str = "wm_before", after: str | None = "wm_after",
-                    sliced: bool = False) -> DataFrame:
+                    sliced: bool = False, tasks: int | None = None) -> DataFrame:
     """Add the shared watermark before and after every row, in ``order``.
 
     ``ts`` is event time in epoch milliseconds; a null ``ts`` (or a non-marker
     row for punctuated watermarks) leaves the watermark unchanged.  The
     output keeps the ``_slice`` column, so later scans in the same order can
-    reuse it (``sliced=True``) without cutting and shuffling again.
+    reuse it (``sliced=True``) without cutting and shuffling again.  ``tasks`` is
+    passed on to :func:`eventide.operators.scan.ordered_scan`.
     """
     ts_col = F.col(ts) if isinstance(ts, str) else ts
     value = watermark_value(ts_col, delay_ms, extra_ms, marker)
     aggs = [ScanAgg(before, "max", value, BEFORE)]
     if after:
         aggs.append(ScanAgg(after, "max", value, UPTO))
-    return ordered_scan(df, list(order), aggs, n_slices=n_slices, sliced=sliced)
+    return ordered_scan(df, list(order), aggs, n_slices=n_slices, sliced=sliced, tasks=tasks)
 
 
 def epoch_ms_window(ts_ms: Column, size_ms: int, offset_ms: int = 0) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.chains import PIECE, pending_timers
 from eventide.operators.lookup import successor
-from eventide.operators.scan import BEFORE, FROM, UPTO, ScanAgg, ordered_scan
+from eventide.operators.scan import BEFORE, FROM, UPTO, ScanAgg, ordered_scan, spread, tasks_for
 from eventide.operators.timers import POS, fire_positions, with_advances
 from eventide.operators.watermarks import with_watermarks
 from eventide.plans.windows import timed_clicks
@@ -25,11 +25,13 @@ def keyed_timers(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     watermark never reaches fire at the end of the input (null row).
     """
     clicks = timed_clicks(spark, source).select("user", "ts", *POS)
-    fired = fire_positions(with_watermarks(clicks, "ts", delay_ms=0, extra_ms=1), F.col("ts") + F.lit(1000),
-                           bounds=timed_clicks(spark, source).select("ts"))
-    return {"main": timed_clicks(spark, source),
-            "firings": fired.select("user", F.col("_timer").alias("timer_ms"),
-                                    F.col("_fire.seq").alias("fired_after_seq")).distinct()}
+    tasks = tasks_for(clicks)
+    fired = fire_positions(with_watermarks(clicks, "ts", delay_ms=0, extra_ms=1, tasks=tasks), F.col("ts") + F.lit(1000),
+                           bounds=timed_clicks(spark, source).select("ts"), tasks=tasks)
+    firings = fired.select("user", F.col("_timer").alias("timer_ms"), F.col("_fire.seq").alias("fired_after_seq"))
+    if tasks:
+        firings = spread(firings, tasks, *firings.columns)
+    return {"main": timed_clicks(spark, source), "firings": firings.distinct()}
 
 
 def keyed_timer_firings(spark: SparkSession, source: str) -> DataFrame:

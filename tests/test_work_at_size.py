@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from eventide.operators import scan
 from eventide.plans import credits, feeds, storage, timers
 from tables import arrival, clicks, write_tables
 
@@ -33,6 +35,17 @@ def test_timers_keep_no_copy_of_the_clicks(spark, source, job):
     assert "LogicalRDD" not in plan
 
 
+@pytest.mark.parametrize("job", [timers.keyed_timer_firings])
+def test_more_clicks_take_more_tasks(spark, source, job, monkeypatch):
+    """With 20 rows a task, the 300 clicks are spread over 15 tasks in every large shuffle, and the result stays."""
+    whole = sorted(map(str, job(spark, source).collect()))
+    monkeypatch.setattr(scan, "TASK_ROWS", 20)
+    spread = job(spark, source)
+    plan = spread._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"RepartitionByExpression .*, 15$", plan, re.MULTILINE)) >= 2
+    assert sorted(map(str, spread.collect())) == whole
+
+
 def test_clicks_are_matched_once_when_no_scores_are_stored(spark, source, monkeypatch):
     calls, credited = [], credits._credited
     monkeypatch.setattr(credits, "_credited", lambda *tables: calls.append(1) or credited(*tables))
