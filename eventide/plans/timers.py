@@ -101,12 +101,13 @@ def window_early_fire(spark: SparkSession, source: str, size_ms: int = 5000,
     start = F.col("ts") - F.pmod(F.col("ts"), F.lit(size_ms))
     offsets = [*range(0, size_ms, every_ms), size_ms - 1]
     reached = _ticks_reached(clicks, start, size_ms, every_ms, offsets)
-    rows = with_advances(clicks, "ts", delay_ms=0, extra_ms=1).withColumn("_ws", start)
+    tasks = tasks_for(clicks)
+    rows = with_advances(clicks, "ts", delay_ms=0, extra_ms=1, tasks=tasks).withColumn("_ws", start)
     kept = rows.where(F.col("wm_before").isNull() | (F.col("wm_before") < F.col("_ws") + F.lit(size_ms - 1)))
     # a window's clicks of all users lie together, so that its ticks are joined where they are
     at = F.struct("arrived_at", "seq")
     same = Window.partitionBy("_ws", "user")
-    kept = (kept.select("_ws", "user", at.alias("_at"), "_adv_from").repartition("_ws")
+    kept = (spread(kept.select("_ws", "user", at.alias("_at"), "_adv_from"), tasks, "_ws")
             .withColumn("_first", F.min(F.struct("_at", "_adv_from")).over(same)))
     # a tick that passed before the first click fires with the next advance
     fires = [F.when(F.col(f"_reached.t{i}").isNull() | (F.col(f"_reached.t{i}") >= F.col("_first._at")),
