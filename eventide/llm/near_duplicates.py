@@ -8,13 +8,15 @@ signature is long, and the ranks a shingle needs lie side by side in memory.
 
 Documents with equal sets are one node.  Nodes that share a band of their
 signatures are candidates.  Each is first compared with the smallest node of
-the band; what is connected after that needs no further comparison.  Only
-nodes that are still apart are then paired, inside blocks of bounded size, if
-their signatures are close.  Links are confirmed on the full shingle sets.
+the band; what is connected after that needs no further comparison.  Nodes
+that are still apart but have close signatures are then compared inside blocks
+of bounded size, which return only the links that connect something new.
+Links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -35,8 +37,8 @@ SIMILARITY = (75, 100)
 #: similarity that makes a link, so that this loses fewer links than the bands do.
 LONG = 512
 CLOSE = 0.66
-#: Nodes of one band that are paired within one task at a time.
-BLOCK = 2048
+#: Nodes of one band that are compared within one task at a time, and shingles that they hold.
+BLOCK, BLOCK_SHINGLES = 2048, 1 << 19
 _SLICE = 256
 
 
@@ -97,15 +99,17 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         sketch, f"doc {kind}, n_shingles bigint, set_sum bigint, set_mix bigint, bands array<bigint>")
 
 
-def _signatures(texts: DataFrame) -> DataFrame:
-    """The long signatures of texts with words, two bytes a coordinate."""
+def _of_sets(texts: DataFrame, name: str, value: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The bytes of a value of every shingle set; an id has one row per set, and none without words."""
 
-    def sign(batches):
+    def values(batches):
         for batch in batches:
-            signed = [signature(s, LONG).astype(np.uint16).tobytes() for s in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signed, pa.binary())], names=["doc", "signature"])
+            found = [value(s).tobytes() if len(s) else None for s in shingle_sets(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["doc", name])
 
-    return texts.select("doc", "text").mapInArrow(sign, f"doc {texts.schema['doc'].dataType.simpleString()}, signature binary")
+    kind = texts.schema["doc"].dataType.simpleString()
+    return texts.select("doc", "text").mapInArrow(values, f"doc {kind}, {name} binary").where(
+        F.col(name).isNotNull()).distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -127,18 +131,60 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         confirm, f"a {kind}, b {kind}").distinct()
 
 
-def _apart(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Pairs of close nodes that share a band but not yet a label.
+def new_links(sets: list[np.ndarray], labels: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar sets that join all labels that links can join.
 
-    ``members`` holds ``key``, ``band``, ``doc`` and ``label``.
+    Sets of one label are connected already.  There are fewer links than
+    labels, however many pairs of sets are similar.
+    """
+    part, whole = SIMILARITY
+    sizes = np.array([len(s) for s in sets])
+    shingles, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    numbers = np.split(numbers, np.cumsum(sizes)[:-1])
+    held = np.zeros(len(shingles), dtype=bool)
+    apart = np.ones(len(sets), dtype=bool)
+    links = []
+    while apart.any():
+        reached = np.flatnonzero(labels == labels[apart.argmax()]).tolist()
+        apart[reached] = False
+        changed = True
+        while reached and apart.any():
+            if changed:
+                rest = np.flatnonzero(apart)
+                others = np.concatenate([numbers[j] for j in rest])
+                starts = np.cumsum(sizes[rest]) - sizes[rest]
+            i = reached.pop()
+            held[numbers[i]] = True
+            shared = np.add.reduceat(held[others], starts, dtype=np.int64)
+            held[numbers[i]] = False
+            similar = rest[whole * shared >= part * (sizes[i] + sizes[rest] - shared)]
+            changed = len(similar) > 0
+            for j in similar.tolist():
+                if apart[j]:
+                    links.append((i, j))
+                    joined = np.flatnonzero(labels == labels[j])
+                    apart[joined] = False
+                    reached += joined.tolist()
+    return links
+
+
+def _close(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Nodes that share a band with a close node of another label.
+
+    ``members`` holds ``key``, ``band``, ``doc``, ``n_shingles`` and ``label``.
     A large band is dealt to cells of two blocks each, so no task holds all of
-    it.  A pair comes from the first band that it shares.
+    it.  Returns ``key``, the cell (``low``, ``high``), ``doc`` and ``label``.  A
+    pair counts in the first band that it shares.
     """
-    mixed = members.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("least"),
-                                       F.max("label").alias("most")).where("least <> most").select("key", "n")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = members.join(mixed, "key").join(signatures, "doc").withColumn("block", F.pmod(F.xxhash64("doc"), blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    mixed = members.groupBy("key").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
+        F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("key", "blocks")
+    members = staged(members.join(mixed, "key"), "members")
+    signatures = _of_sets(texts.join(members.select("doc").distinct(), "doc", "left_semi"), "signature",
+                          lambda s: signature(s, LONG).astype(np.uint16))
+    dealt = members.join(signatures, "doc").withColumn(
+        "block", F.pmod(F.xxhash64("doc"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = dealt.groupBy("key", "band", F.least("block", "other").alias("low"),
                           F.greatest("block", "other").alias("high")).agg(
         F.collect_list(F.struct("doc", "label", "signature", "block")).alias("members"))
@@ -146,30 +192,48 @@ def _apart(members: DataFrame, signatures: DataFrame) -> DataFrame:
 
     def compare(batches):
         for batch in batches:
-            lists, bands = batch.column(3), batch.column(0).to_numpy()
-            within = (batch.column(1).to_numpy() == batch.column(2).to_numpy())
+            lists, bands = batch.column(4), batch.column(1).to_numpy()
+            within = (batch.column(2).to_numpy() == batch.column(3).to_numpy())
             fields = lists.flatten().flatten()
             labels, blocks = fields[1].to_numpy(zero_copy_only=False), fields[3].to_numpy()
             signatures = np.frombuffer(b"".join(fields[2].to_pylist()), dtype=np.uint16).reshape(-1, LONG)
-            cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-            left, right = [], []
+            sizes = lists.value_lengths().to_numpy()
+            cuts = np.concatenate([[0], np.cumsum(sizes)])
+            close = np.zeros(len(labels), dtype=bool)
             for cell, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                own, label, block = signatures[a:b], labels[a:b], blocks[a:b]
+                own, label, block, known = signatures[a:b], labels[a:b], blocks[a:b], close[a:b]
                 for i in range(b - a - 1):
-                    others = i + 1 + np.flatnonzero((label[i + 1:] != label[i])
+                    others = i + 1 + np.flatnonzero((label[i + 1:] != label[i]) & ~(known[i + 1:] & known[i])
                                                     & (within[cell] | (block[i + 1:] != block[i])))
                     if len(others):
                         banded = own[others, :ROWS * BANDS] == own[i, :ROWS * BANDS]
                         shared = banded.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
                         near = others[shared == bands[cell]]
                         near = near[(own[near] == own[i]).mean(axis=1) >= CLOSE]
-                        left.append(np.full(len(near), a + i))
-                        right.append(a + near)
-            left, right = (np.concatenate([np.zeros(0, dtype=np.int64), *x]) for x in (left, right))
-            yield pa.RecordBatch.from_arrays([fields[0].take(pa.array(left)), fields[0].take(pa.array(right))],
-                                             names=["a", "b"])
+                        known[near] = True
+                        known[i] |= len(near) > 0
+            rows, cell = pa.array(np.flatnonzero(close)), pa.array(np.repeat(np.arange(len(sizes)), sizes)[close])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(cell) for c in (0, 2, 3)),
+                                              fields[0].take(rows), fields[1].take(rows)],
+                                             names=["key", "low", "high", "doc", "label"])
+
+    return cells.select("key", "band", "low", "high", "members").mapInArrow(
+        compare, f"key bigint, low int, high int, doc {kind}, label {kind}")
+
+
+def _joining(close: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between close nodes, as many as it takes to join their labels."""
+    sets = _of_sets(texts.join(close.select("doc").distinct(), "doc", "left_semi"), "shingles", lambda s: s)
+    kind = close.schema["doc"].dataType.simpleString()
+
+    def join(cell: pa.Table) -> pa.Table:
+        docs = cell.column("doc").combine_chunks()
+        links = new_links([np.frombuffer(s, dtype=np.uint64) for s in cell.column("shingles").to_pylist()],
+                          cell.column("label").to_numpy())
+        ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": docs.take(pa.array(ends[:, 0])), "b": docs.take(pa.array(ends[:, 1]))})
 
-    return cells.select("band", "low", "high", "members").mapInArrow(compare, f"a {kind}, b {kind}")
+    return close.join(sets, "doc").groupBy("key", "low", "high").applyInArrow(join, f"a {kind}, b {kind}").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,7 +253,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = staged(sketch.select("doc", *same_set).join(sets, same_set), "sets").select("doc", "node").distinct()
     nodes = sketch.join(sets.select("node", *same_set), same_set).where("doc = node")
 
-    bands = nodes.select("doc", F.posexplode("bands").alias("band", "key"))
+    bands = nodes.select("doc", "n_shingles", F.posexplode("bands").alias("band", "key"))
     shared = bands.groupBy("key").agg(F.min("doc").alias("hub"), F.count("*").alias("n")).where("n > 1")
     bands = staged(bands.join(shared.select("key", "hub"), "key"), "bands")
     wanted = bands.select("doc").distinct()
@@ -199,9 +263,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = staged(_confirmed(stars, texts), "links")
     labels = smallest_reachable(links)
     label = F.coalesce("label", "doc").alias("label")
-    members = bands.join(labels, F.col("doc") == F.col("node"), "left").select("key", "band", "doc", label)
-    signatures = _signatures(texts).dropDuplicates(["doc"])
-    more = staged(_confirmed(_apart(members, signatures), texts), "links")
+    members = bands.join(labels, F.col("doc") == F.col("node"), "left").select(
+        "key", "band", "doc", "n_shingles", label)
+    more = staged(_joining(staged(_close(members, texts), "close"), texts), "links")
     if more.take(1):
         labels = smallest_reachable(links.union(more))
 

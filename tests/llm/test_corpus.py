@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventide.llm import log_bilinear
+from eventide.llm import near_duplicates as duplicates
+from eventide.llm.components import smallest_reachable
 from eventide.llm.decontamination import benchmark_leaks, find_items, index_items
 from eventide.llm.language_model import Numbers, fit, language_scores, tokens_of
 from eventide.llm.license_scan import TEMPLATES, license_notices
@@ -27,6 +29,7 @@ from eventide.llm.near_duplicates import BANDS, CLOSE, LONG, ROWS, SIMILARITY, n
 from eventide.llm.personal_data import find_personal_data, mask, masked, personal_data
 from eventide.llm.quality import quality_scores
 from eventide.llm.source_mix import mix_sources
+from eventide.llm.tables import staged
 from eventide.llm.text import text_runs, words_of
 from eventide.llm.token_counts import token_counts
 from eventide.llm.toxicity import categories, fit_chain, term_families, toxicity
@@ -67,6 +70,29 @@ def test_near_duplicates(docs):
     assert {(r[0], r[1], r[2], r[3]) for r in got} == {(i, len(s), label[i], label[i] == i) for i, s in sets.items()}
 
 
+def test_a_large_group_is_joined_by_few_links(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*words[:i % 60], f"other{i}", *words[i % 60 + 1:]]) for i in range(1200)]
+    links, labelled = [], []
+
+    def counted(df, name):
+        out = staged(df, name)
+        if name == "links":
+            links.append(out.count())
+        return out
+
+    def late(edges):
+        """Leaves all texts apart at first, so that all of them are compared."""
+        labelled.append(edges)
+        return smallest_reachable(edges if len(labelled) > 1 else edges.limit(0))
+
+    monkeypatch.setattr(duplicates, "staged", counted)
+    monkeypatch.setattr(duplicates, "smallest_reachable", late)
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in got} == {0}
+    assert links[-1] < BANDS * len(texts)
+
+
 def test_long_signatures_lose_fewer_links_than_bands():
     alike = SIMILARITY[0] / SIMILARITY[1]
     lost = sum(math.comb(LONG, k) * alike ** k * (1 - alike) ** (LONG - k) for k in range(math.ceil(CLOSE * LONG)))
