@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.joins import versioned_lookup
+from eventide.operators.scan import tasks_for
 from eventide.plans.visits import HALF_HOUR_MS
 from eventide.plans.windows import DAY
 from eventide.session import run_dir
@@ -25,7 +26,9 @@ CREDIT = "seq bigint, score bigint, click struct<click_ts:bigint,click_at:timest
 def _credited(scores: DataFrame, clicks: DataFrame) -> DataFrame:
     """Each score with its user's latest click in the half hour up to it, or null."""
     fields = ["click_ts", "click_at", "click_seq", "url"]
-    found = versioned_lookup(scores, "ts", clicks.select("user", *fields), "user", "click_ts", ["click_at", "click_seq"], fields, how="left")
+    tasks = tasks_for(scores.select("ts").union(clicks.select("click_ts")))
+    found = versioned_lookup(scores, "ts", clicks.select("user", *fields), "user", "click_ts", ["click_at", "click_seq"], fields,
+                             how="left", tasks=tasks)
     return found.select("seq", "score", F.when(F.col("click_ts") >= F.col("ts") - HALF_HOUR_MS, F.struct(*fields)).alias("click"))
 
 

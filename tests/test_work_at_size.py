@@ -7,9 +7,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from eventide.operators import scan
+from eventide.operators.lookup import asof
 from eventide.plans import credits, feeds, storage, timers
+from eventide.sources.tables import read_table
 from tables import arrival, clicks, write_tables
 
 
@@ -53,6 +56,30 @@ def test_clicks_are_matched_once_when_no_scores_are_stored(spark, source, monkey
     assert len(calls) <= 1
 
 
+def test_more_clicks_and_scores_are_matched_in_more_tasks(spark, source, monkeypatch):
+    """With 20 rows a task, 300 clicks and 2 scores are sorted in 16 tasks, and the result stays."""
+    clicked = read_table(spark, source, "click_events").select(
+        "user", F.col("ts").alias("click_ts"), F.col("arrived_at").alias("click_at"), F.col("seq").alias("click_seq"), "url")
+    scored = read_table(spark, source, "user_scores").select("user", "ts", "seq", "score")
+    whole = sorted(map(str, credits._credited(scored, clicked).collect()))
+    monkeypatch.setattr(scan, "TASK_ROWS", 20)
+    spread = credits._credited(scored, clicked)
+    plan = spread._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"RepartitionByExpression .*, 16$", plan, re.MULTILINE)
+    assert sorted(map(str, spread.collect())) == whole and len(whole) == 2
+
+
+@pytest.mark.parametrize("inclusive,expected", [(True, [None, 7, 9, 9, 1]), (False, [None, None, 7, 9, None])])
+def test_of_versions_at_one_time_the_last_counts(spark, inclusive, expected):
+    """Versions that come twice, with a null value or for no key count like others."""
+    versions = spark.createDataFrame([("a", 1, 1, 7), ("a", 2, 1, None), ("a", 2, 2, 9), ("a", 2, 2, 9), (None, 1, 1, 1)],
+                                     "k string, at int, n int, v int")
+    facts = spark.createDataFrame([(0, "a", 0), (1, "a", 1), (2, "a", 2), (3, "a", 3), (4, None, 1)], "i int, k string, t bigint")
+    found = asof(facts, "t", versions, "at", ["k"], ["v", "at"], tie=["n"], inclusive=inclusive).orderBy("i").collect()
+    assert [r["version"] and r["version"]["v"] for r in found] == expected
+    assert "_v" not in found[0].asDict() and found[3]["version"].asDict() == {"v": 9, "at": 2}
+
+
 def test_bucketed_rows_are_written_without_a_sort(spark, source, monkeypatch):
     writers, insert = [], DataFrameWriter.insertInto
 
