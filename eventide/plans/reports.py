hourly_url_report_table: count the visits of a batch once

Symptom: Each batch of clicks was stored as a whole, read again for every part of the report, and grouped by hour, url and user three times.
Evidence: 5 million clicks (0.07 GB) took 596 CPU seconds per GB and 236 MB of shuffle: the written visits and the counts per url each shuffled all visits anew, and storing the clicks was the slowest stage.
Fix: The visits are counted once and kept while the batch is written; visits and report are both made from them. The clicks are read once and no longer stored.
Effect: at 1 GB of input CPU 521 -> 366 s, shuffle 2.63 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 3.75 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 856 -> 268 MB; at 6 GB of input CPU 2560 -> 1255 s, shuffle 16.91 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 42.29 -> 24.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 755 -> 302 MB; with hot keys, at 1 GB of input CPU 514 -> 367 s, shuffle 2.35 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 3.53 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 789 -> 268 MB.

@@ -75,7 +75,7 @@ def hourly_url_report_into(spark: SparkSession, source: str, base: str,
             "window_start", "url", "clicks", "visitors", "hour_clicks")}
 
     stream = stream_table(spark, source, "click_events", max_files_per_trigger)
-    load_batches(stream, checkpoint, corrected_hours, paths).awaitTermination()
+    load_batches(stream, checkpoint, corrected_hours, paths, shared="visits").awaitTermination()
     return latest_report(read_batches(spark, paths["report"], REPORT_SCHEMA, checkpoint))
 
 

@@ -91,13 +91,14 @@ def write_once(spark: SparkSession, checkpoint: str, number: int, outputs: dict[
 def load_batches(stream: DataFrame, checkpoint: str,
                  outputs: Callable[[DataFrame], dict[str, DataFrame]], paths: dict[str, str],
                  fmt: str = "parquet", trigger: str | None = None, max_records_per_file: int = 0,
-                 mode: str = "append") -> StreamingQuery:
+                 mode: str = "append", shared: str | None = None) -> StreamingQuery:
     """Run ``outputs(batch)`` per micro-batch and write each result exactly once.
 
     ``outputs`` maps a batch to named DataFrames; each is written to a new
     attempt folder under ``paths[name]``, committed in ``checkpoint/_commits``
     when all are written.  The batch is persisted while its outputs are
-    written and released after.  Files roll at ``max_records_per_file`` rows
+    written and released after; if all others are made from the output named
+    ``shared``, that one is persisted instead, and the batch is read once.  Files roll at ``max_records_per_file`` rows
     (0: no limit) and at every micro-batch.  An ``outputs`` with two parameters
     also gets the batch id.
     """
@@ -108,11 +109,16 @@ def load_batches(stream: DataFrame, checkpoint: str,
         spark = batch.sparkSession
         if committed_attempt(spark, commits, batch_id) is not None:
             return
-        batch.persist()
+        kept = batch
+        if not shared:
+            batch.persist()
         try:
-            write_once(spark, checkpoint, batch_id, outputs(batch, batch_id) if numbered else outputs(batch), paths, fmt, max_records_per_file)
+            made = outputs(batch, batch_id) if numbered else outputs(batch)
+            if shared:
+                kept = made[shared].persist()
+            write_once(spark, checkpoint, batch_id, made, paths, fmt, max_records_per_file)
         finally:
-            batch.unpersist()
+            kept.unpersist()
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()

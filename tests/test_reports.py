@@ -5,11 +5,14 @@ All rows written here are made up for the tests.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, rows_of_spark
 from eventide.plans import archive, feeds, reports, scores, visits
 from eventide.sources.tables import read_table
+from eventide.streaming import loads
 from tables import ARRIVAL0, BASE_MS, arrival, clicks, write_tables
 from test_stream_forms import split_by_arrival
 
@@ -25,6 +28,25 @@ def test_click_tables_do_not_depend_on_batches_or_restarts(spark, tmp_path):
     assert len(list((tmp_path / "table").glob("batch_id=*"))) == 3
 
 
+def test_reports_are_made_from_visits_that_are_counted_once(spark, tmp_path, monkeypatch):
+    relations, write = [], loads.write_once
+
+    def spy(spark, checkpoint, number, outputs, *args):
+        plan = outputs["report"]._jdf.queryExecution().withCachedData().toString()
+        relations.extend(re.findall(r"InMemoryRelation \[(.*?)\]", plan))
+        write(spark, checkpoint, number, outputs, *args)
+
+    monkeypatch.setattr(loads, "write_once", spy)
+    hour = 3_600_000
+    # one click comes twice, and some have no user, url or time
+    events = [("ann", "/a", 0), ("ann", "/a", 0), ("bo", "/a", 1), ("", "/a", 2), (None, "/a", 3), ("ann", "/b", hour), ("ann", None, 4)]
+    rows = [(i, 1, user, url, BASE_MS // hour * hour + ms, 0, arrival(i)) for i, (user, url, ms) in enumerate(events)]
+    folder = write_tables(spark, str(tmp_path), click_events=[*rows, (9, 1, "ann", "/a", None, 0, arrival(9))])
+    report = reports.hourly_url_report_table(spark, folder).orderBy("window_start").collect()
+    assert [(r["url"], r["clicks"], r["visitors"]) for r in report] == [("/a", 5, 4), ("/b", 1, 1)]
+    assert relations and all(re.sub(r"#\w+", "", r) == "window_start, url, user, clicks" for r in relations)
+
+
 def test_archive_keeps_carriage_returns_inside_lines_and_replays_as_a_stream(spark, tmp_path):
     texts = ["a\rb", "c\r", "d\r\r", "", "e\n\nf", " g ", "g \r", "g \r"]
     folder = write_tables(spark, str(tmp_path), raw_lines=[(i, "words", arrival(i), t) for i, t in enumerate(texts)])
